@@ -1,0 +1,90 @@
+"""The import pipeline: documents in, staging, registry append and divergence report out.
+
+Writes happen in a fixed order (staging, then the report, then the registry
+append), one writer at a time, and every step can be repeated: rerunning an
+import that stopped anywhere finishes it without losing or duplicating an
+animal, because the append only adds keys that the registry lacks.
+"""
+
+from __future__ import annotations
+
+import logging
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from herdbook.operators.cleaning import clean_records
+from herdbook.operators.hierarchy import ORDER, flat_animal_records, pedigree_flatten, prune_repeats
+from herdbook.operators.reconcile import divergence_rows
+from herdbook.session import materialize, new_run_id
+from herdbook.sources import schemas
+from herdbook.sources.documents import accepted_roots, warn_rejected
+from herdbook.sources.sinks import master_append, report_sink, staging_overwrite
+
+log = logging.getLogger(__name__)
+
+
+def flatten_documents(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Every node occurrence of the accepted documents (see :func:`pedigree_flatten`)."""
+    return pedigree_flatten(accepted_roots(docs, carry), carry)
+
+
+def flat_records_from_documents(docs: DataFrame, per_file: bool = False) -> DataFrame:
+    """Flat rows kept by the first-visit rule with subtree pruning, in ORDER columns."""
+    occ = flatten_documents(docs)
+    return flat_animal_records(occ, prune_repeats(occ, per_file=per_file))
+
+
+def stage_documents(docs: DataFrame, warn: bool = True, keep_order: bool = False) -> DataFrame:
+    """Staging rows of one import of ``docs``: flatten, prune, clean and deduplicate."""
+    return clean_records(flat_records_from_documents(docs), ORDER, warn=warn, keep_order=keep_order)
+
+
+@dataclass
+class ImportResult:
+    run_id: str
+    staging: DataFrame
+    divergences: DataFrame
+    added: int
+    rejected: list
+
+
+def import_and_reconcile(docs: DataFrame, registry_path: str, staging_root: str, report_dir: str,
+                         run_id: str | None = None) -> ImportResult:
+    """Import ``docs`` in one run and reconcile them with the registry at ``registry_path``.
+
+    Files with a bad name or an invalid element are listed and skipped. The
+    staged rows replace the staging table, the divergences are written as a
+    report, and new animals are appended to the registry. Running it again
+    appends nothing and returns the same divergences.
+    """
+    spark = docs.sparkSession
+    run_id = run_id or new_run_id()
+    rejected = warn_rejected(docs)
+    staging = staging_overwrite(stage_documents(docs), staging_root, run_id)
+    registry = spark.read.schema(schemas.REGISTRY).parquet(registry_path)
+    divergences = materialize(divergence_rows(staging, registry), "divergences")
+    report_sink(divergences, report_dir, run_id)
+    added = master_append(staging, registry_path)
+    return ImportResult(run_id, staging, divergences, added, rejected)
+
+
+def reconcile_flat_batch(flat: DataFrame, registry: DataFrame, warn: bool = True) -> DataFrame:
+    """Clean flat batches in (batch_file, line_no) order and reconcile them with the registry."""
+    order = ["batch_file", "line_no"]
+    deduped = flat.dropDuplicates(order)
+    staged = clean_records(deduped, order, warn=warn)
+    return divergence_rows(staged, registry)
+
+
+def stage_documents_per_file(docs: DataFrame, files: DataFrame) -> DataFrame:
+    """Staging rows of one run per file, computed for all files at once.
+
+    Each file gets its own traversal, pruning and deduplication, exactly as if
+    it were imported alone; ``files`` (``batch_file``) restricts the input.
+    Rows carry ``batch_file``.
+    """
+    chosen = docs.join(files.select("batch_file"), "batch_file", "left_semi")
+    flat = flat_records_from_documents(chosen, per_file=True)
+    return clean_records(flat, ORDER, warn=False, scope=("batch_file",))
