@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdbook.functions.identifiers import resolve_identifier
-from herdbook.session import materialize
-from herdbook.sources.documents import is_node
+from herdbook.session import materialize, materialize_observed, spread
+from herdbook.sources.documents import file_verdicts, is_node, parse_elements
 
 log = logging.getLogger(__name__)
 
@@ -81,19 +81,31 @@ def _parent_id(node: Column, key: str) -> Column:
     return node_identifier(F.try_variant_get(node, f"$.{key}", "variant"))
 
 
-def _unroll(anchors: DataFrame, rels: list[str], depth: int, carry: tuple[str, ...]) -> DataFrame:
-    """Expand each anchor's nodes at the given relative paths into rows."""
+def _unroll(anchors: DataFrame, rels: list[str], depth: int, carry: tuple[str, ...],
+            with_status: bool = False) -> DataFrame:
+    """Expand each anchor's nodes at the given relative paths into rows.
+
+    With ``with_status`` every anchor (a document element) also yields one
+    row with a null ``path`` and its element ``status``, so that element
+    classes and file verdicts come from the same single parse.
+    """
     candidates = F.array(*[
         F.struct(F.lit(r).alias("rel"), F.try_variant_get(F.col("node"), _json_path(r), "variant").alias("n"))
         for r in rels])
     present = F.filter(candidates, lambda x: is_node(x["n"]))
-    exploded = anchors.select("batch_file", "root_pos", *carry, "prefix", F.inline(present))
+    if with_status:
+        status_row = F.array(F.struct(F.lit(None).cast("string").alias("rel"),
+                                      F.lit(None).cast("variant").alias("n")))
+        present = F.concat(status_row, present)
+    exploded = anchors.select("batch_file", "root_pos", *carry, "prefix", *(["status"] if with_status else []),
+                              F.inline(present))
     n = F.col("n")
     has_parents = is_node(F.try_variant_get(n, "$.Pai", "variant")) | is_node(
         F.try_variant_get(n, "$.Mae", "variant"))
     path = F.concat(F.col("prefix"), F.col("rel"))
     return exploded.select(
         "batch_file", "root_pos", *carry,
+        *([F.when(F.col("rel").isNull(), F.col("status")).alias("status")] if with_status else []),
         path.alias("path"),
         F.length(path).alias("depth"),
         *[_text(n, f).alias(f) for f in NODE_FIELDS],
@@ -104,6 +116,21 @@ def _unroll(anchors: DataFrame, rels: list[str], depth: int, carry: tuple[str, .
     )
 
 
+def _deeper_passes(first: DataFrame, deeper: int, carry: tuple[str, ...], generations: int) -> list[DataFrame]:
+    """Further passes for nodes below the first ``generations`` generations."""
+    parts = []
+    chunk, pending = first, deeper
+    while pending:
+        anchors = chunk.where(F.col("cont").isNotNull()).select(
+            "batch_file", "root_pos", *carry, F.col("path").alias("prefix"),
+            F.parse_json(F.col("cont")).alias("node"))
+        rows = _unroll(anchors, _paths(1, generations), generations, carry).dropDuplicates(ORDER)
+        chunk, metrics = materialize_observed(rows, "occurrences", deeper=F.count_if(F.col("cont").isNotNull()))
+        parts.append(chunk.drop("cont"))
+        pending = metrics["deeper"]
+    return parts
+
+
 def pedigree_flatten(roots: DataFrame, carry: tuple[str, ...] = (), generations_per_pass: int = 4) -> DataFrame:
     """Every node reached from each root, one row per occurrence, without deduplication of animals.
 
@@ -116,24 +143,37 @@ def pedigree_flatten(roots: DataFrame, carry: tuple[str, ...] = (), generations_
     that still have parents seed the next pass.
     """
     anchors = roots.select("batch_file", "root_pos", *carry, F.lit("").alias("prefix"), "node")
-    rels = _paths(0, generations_per_pass)
-    parts = []
-    passes = 0
-    while True:
-        passes += 1
-        chunk = _unroll(anchors, rels, generations_per_pass, carry).dropDuplicates(ORDER)
-        chunk = materialize(chunk, "occurrences")
-        parts.append(chunk.drop("cont"))
-        anchors = chunk.where(F.col("cont").isNotNull()).select(
-            "batch_file", "root_pos", *carry, F.col("path").alias("prefix"),
-            F.parse_json(F.col("cont")).alias("node"))
-        if anchors.isEmpty():
-            break
-        rels = _paths(1, generations_per_pass)
-    log.info("pedigree_flatten: %d pass(es)", passes)
+    rows = _unroll(anchors, _paths(0, generations_per_pass), generations_per_pass, carry).dropDuplicates(ORDER)
+    first, metrics = materialize_observed(rows, "occurrences", deeper=F.count_if(F.col("cont").isNotNull()))
+    parts = [first.drop("cont"), *_deeper_passes(first, metrics["deeper"], carry, generations_per_pass)]
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def flatten_documents(docs: DataFrame, carry: tuple[str, ...] = (), generations_per_pass: int = 4,
+                      accepted_only: bool = True) -> DataFrame:
+    """Node occurrences of the object elements of accepted files, parsing each document once.
+
+    ``docs`` has the document table's shape (``batch_file, root_pos, doc``
+    and any ``carry`` columns). The first pass writes the element classes
+    alongside the nodes; the file verdicts are aggregated from that narrow
+    table, so the JSON text is never parsed or shuffled twice.
+    """
+    parsed = parse_elements(spread(docs.select("batch_file", "root_pos", *carry, "doc")))
+    anchors = parsed.select("batch_file", "root_pos", *carry, "status", F.lit("").alias("prefix"), "node")
+    rows = (_unroll(anchors, _paths(0, generations_per_pass), generations_per_pass, carry, with_status=True)
+            .dropDuplicates(ORDER))
+    first, metrics = materialize_observed(rows, "occurrences", deeper=F.count_if(F.col("cont").isNotNull()))
+    nodes = first.where(F.col("path").isNotNull())
+    parts = [nodes.drop("cont", "status"),
+             *_deeper_passes(nodes, metrics["deeper"], carry, generations_per_pass)]
+    occurrences = reduce(lambda a, b: a.unionByName(b), parts)
+    if not accepted_only:
+        return occurrences
+    statuses = first.where(F.col("path").isNull()).select("batch_file", "status")
+    accepted = file_verdicts(statuses).where("file_accepted").select("batch_file")
+    return occurrences.join(accepted, "batch_file", "left_semi")
+
+
 def parent_path(path: Column) -> Column:
     """Path of the enclosing occurrence; null for a root."""
     return F.when(F.length(path) > 0, F.expr("substring(path, 1, length(path) - 1)"))
@@ -160,11 +200,12 @@ def prune_repeats(occ: DataFrame, per_file: bool = False, max_rounds: int = 10_0
     occurrence hides its subtree but claims no key. Computed as a fixed point:
     winners are the first occurrence per key among the reachable ones, and the
     reachable ones are the roots plus the children of winners. Each round is
-    one partial aggregate and one join; winners are written each round, so the
-    lineage stays one round long. Returns ``batch_file, root_pos, path, visit_key``.
+    one job (a join, a partial aggregate, and a comparison with the previous
+    winners whose count of changes is observed during the write), and the
+    winners are written every round so the lineage stays one round long.
+    Returns ``batch_file, root_pos, path, visit_key``.
     """
-    positions = materialize(
-        occ.select(*ORDER, "visit_key", parent_path(F.col("path")).alias("parent_path")), "positions")
+    positions = occ.select(*ORDER, "visit_key", parent_path(F.col("path")).alias("parent_path"))
     winners = materialize(first_occurrence(positions, per_file), "winners")
     same_group = ["visit_key"] + (["batch_file"] if per_file else [])
     for rounds in range(1, max_rounds + 1):
@@ -175,12 +216,15 @@ def prune_repeats(occ: DataFrame, per_file: bool = False, max_rounds: int = 10_0
             & (positions.parent_path == w.w_path), "left")
             .where(F.col("parent_path").isNull() | F.col("w_path").isNotNull())
             .select(*ORDER, "visit_key"))
-        nxt = materialize(first_occurrence(reachable, per_file), "winners")
-        changed = (nxt.alias("n").join(winners.alias("o"), same_group, "full_outer")
-                   .where(~F.struct("n.root_pos", "n.path").eqNullSafe(F.struct("o.root_pos", "o.path"))
-                          | ~F.col("n.batch_file").eqNullSafe(F.col("o.batch_file"))))
-        winners = nxt
-        if changed.isEmpty():
+        nxt = first_occurrence(reachable, per_file)
+        old = winners.select(*same_group, F.struct(*ORDER).alias("_old"))
+        compared = nxt.join(old, same_group, "full_outer")
+        moved = ~F.struct(*ORDER).eqNullSafe(F.col("_old"))
+        winners, metrics = materialize_observed(
+            compared.select("visit_key", *ORDER, moved.alias("_moved")), "winners",
+            keep=F.col("root_pos").isNotNull(), changed=F.count_if(F.col("_moved")))
+        winners = winners.drop("_moved")
+        if metrics["changed"] == 0:
             log.info("prune_repeats: fixed point after %d round(s)", rounds)
             return winners.select(*ORDER, "visit_key")
     raise RuntimeError(f"prune_repeats did not reach a fixed point in {max_rounds} rounds")

@@ -93,10 +93,12 @@ def divergent_fields(divergences: DataFrame) -> DataFrame:
                                   divergent_fields_label(F.col("date_flag"), F.col("sex_flag")))
 
 
-def divergence_rows(staged: DataFrame, registry: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def divergence_rows(staged: DataFrame, registry: DataFrame, extra: tuple[str, ...] = (),
+                    with_animal_id: bool = False) -> DataFrame:
     """The reconciliation result: both sides' dates and sexes, the two flags and the label.
 
-    ``extra`` names staged columns (such as ``batch_file``) to carry along.
+    ``extra`` names staged columns (such as ``batch_file``) to carry along;
+    ``with_animal_id`` keeps the registry row's id.
     """
     right = _registry_side(registry)
     left = staged.select(*KEY, *extra, F.col("dataNascimento").alias("dataNascimento_import"),
@@ -113,7 +115,7 @@ def divergence_rows(staged: DataFrame, registry: DataFrame, extra: tuple[str, ..
         F.col("date_flag").alias("Divergencia_DataNascimento"),
         F.col("sex_flag").alias("Divergencia_Sexo"),
         divergent_fields_label(F.col("date_flag"), F.col("sex_flag")).alias("CamposDivergentes"),
-        *extra)
+        *extra, *(["animal_id"] if with_animal_id else []))
 
 
 def select_divergence_columns(df: DataFrame) -> DataFrame:

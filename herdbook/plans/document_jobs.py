@@ -15,6 +15,31 @@ from herdbook.operators.hierarchy import ORDER
 from herdbook.plans import pipeline
 from herdbook.sources import documents, tables
 
+# Reference SQL (DuckDB) for the jobs below that need no JSON traversal.
+DISTINCT_DOCUMENTS_SQL = "SELECT DISTINCT * FROM pedigree_docs"
+LATE_ELEMENTS_SQL = (
+    "SELECT d.batch_file, d.root_pos, m.submitted_at, d.received_at, "
+    "CAST(floor(epoch_us(d.received_at - m.submitted_at) / 1000000) AS BIGINT) AS delay_seconds "
+    "FROM (SELECT DISTINCT batch_file, root_pos, received_at FROM pedigree_docs) d "
+    "JOIN batch_manifest m ON d.batch_file = m.batch_file "
+    "WHERE epoch_us(d.received_at - m.submitted_at) > 172800000000")
+MANIFEST_GAPS_SQL = (
+    "SELECT coalesce(d.batch_file, m.batch_file) AS batch_file, "
+    "CASE WHEN d.batch_file IS NULL THEN 'no_documents' ELSE 'not_in_manifest' END AS gap, "
+    "CAST(coalesce(d.n, 0) AS BIGINT) AS rows FROM (SELECT batch_file, count(*) AS n FROM pedigree_docs GROUP BY 1) d "
+    "FULL OUTER JOIN batch_manifest m ON d.batch_file = m.batch_file WHERE d.batch_file IS NULL OR m.batch_file IS NULL")
+ELEMENT_CLASSES_SQL = """
+WITH e AS (SELECT DISTINCT batch_file, root_pos, doc FROM pedigree_docs),
+c AS (SELECT batch_file, root_pos,
+        CASE WHEN NOT json_valid(doc) THEN 'malformed'
+             WHEN json_type(doc) = 'OBJECT' AND json_array_length(json_keys(doc)) > 0 THEN 'object'
+             WHEN json_type(doc) IN ('OBJECT', 'NULL') THEN 'empty'
+             ELSE 'other' END AS status FROM e)
+SELECT batch_file, root_pos, status,
+       bool_and(status <> 'malformed') OVER (PARTITION BY batch_file) AND suffix(batch_file, '.json') AS file_accepted
+FROM c
+"""
+
 
 def _docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.pedigree_docs(spark, tables_dir)

@@ -11,12 +11,65 @@ from pyspark.sql import functions as F
 from herdbook.functions import (
     empty_to_null as _empty_to_null, fill_missing as _fill_missing, normalize_text as _normalize_text,
     parse_date as _parse_date, resolve_identifier as _resolve_identifier, shift_year as _shift_year)
+from herdbook.functions import duckdb_sql as sql
 from herdbook.operators import cleaning
 from herdbook.plans import pipeline
 from herdbook.sources import tables
 
 KEY = ["batch_file", "line_no"]
 
+# Reference SQL (DuckDB) for each job below, over the table views.
+_FLAT = "(SELECT DISTINCT * FROM flat_records)"
+_IDENT = sql.identifier()
+
+NORMALIZED_TEXT_SQL = (f"SELECT batch_file, line_no, {sql.normalize('nome')} AS nome_norm, "
+                       f"{sql.normalize('sexo')} AS sexo_norm FROM {_FLAT}")
+PARSED_DATES_SQL = f"SELECT batch_file, line_no, {sql.parse_date('dataNascimento')} AS parsed FROM {_FLAT}"
+EMPTY_RGD_AS_NULL_SQL = f"SELECT batch_file, line_no, nullif(RGD, '') AS RGD, RGN FROM {_FLAT}"
+FILLED_VALUES_SQL = (f"SELECT batch_file, line_no, {_IDENT} AS identificador, coalesce(nome, '') AS nome_filled, "
+                     f"coalesce(sexo, '') AS sexo_filled FROM {_FLAT}")
+SHIFTED_DATES_SQL = (f"SELECT batch_file, line_no, CASE WHEN strftime(p, '%m-%d') = '02-29' THEN NULL "
+                     f"ELSE p + INTERVAL 2 YEAR END AS shifted FROM (SELECT batch_file, line_no, "
+                     f"{sql.parse_date('dataNascimento')} AS p FROM {_FLAT})")
+RESOLVED_IDENTIFIERS_SQL = f"SELECT batch_file, line_no, {_IDENT} AS identificador FROM {_FLAT}"
+IDENTIFIED_ROWS_SQL = (f"SELECT batch_file, line_no, {_IDENT} AS identificador, RGN, RGD, nome, sexo, "
+                       f"dataNascimento FROM {_FLAT} WHERE {_IDENT} IS NOT NULL")
+DATED_ROWS_SQL = (f"SELECT batch_file, line_no, {_IDENT} AS identificador, "
+                  f"{sql.parse_date('dataNascimento')} AS dataNascimento FROM {_FLAT} "
+                  f"WHERE {_IDENT} IS NOT NULL AND {sql.parse_date('dataNascimento')} IS NOT NULL")
+INVALID_DATE_COUNT_SQL = (f"SELECT CAST(count(*) AS BIGINT) AS invalid_dates FROM {_FLAT} "
+                          f"WHERE {_IDENT} IS NOT NULL AND {sql.parse_date('dataNascimento')} IS NULL")
+WITHOUT_SENTINEL_SQL = (f"SELECT batch_file, line_no, {_IDENT} AS identificador FROM {_FLAT} "
+                        f"WHERE {_IDENT} IS DISTINCT FROM 'nan'")
+FIRST_PER_BUSINESS_KEY_SQL = (
+    f"SELECT identificador, nome, batch_file, line_no FROM (SELECT {_IDENT} AS identificador, "
+    f"{sql.normalize('nome')} AS nome, batch_file, line_no, row_number() OVER (PARTITION BY {_IDENT}, "
+    f"{sql.normalize('nome')} ORDER BY batch_file, line_no) AS rn FROM {_FLAT} WHERE {_IDENT} IS NOT NULL) "
+    f"WHERE rn = 1")
+FLAT_DIVERGENCES_SQL = f"""
+WITH staged AS (
+  SELECT * FROM (
+    SELECT {sql.identifier("nullif(RGD, '')", 'RGN')} AS identificador, {sql.normalize('nome')} AS nome,
+           {sql.normalize('sexo')} AS sexo, {sql.parse_date('dataNascimento')} AS born,
+           row_number() OVER (PARTITION BY {sql.identifier("nullif(RGD, '')", 'RGN')}, {sql.normalize('nome')}
+                              ORDER BY batch_file, line_no) AS rn
+    FROM {_FLAT}
+    WHERE {_IDENT} IS NOT NULL AND {sql.parse_date('dataNascimento')} IS NOT NULL)
+  WHERE rn = 1 AND identificador <> 'nan'),
+registry AS (
+  SELECT {_IDENT} AS identificador, {sql.normalize('nome')} AS nome, {sql.normalize('sexo')} AS sexo,
+         CAST(dataNascimento AS DATE) AS born FROM registry_animals),
+flagged AS (
+  SELECT s.identificador AS Identificador, s.nome, r.born AS DataNascimento_Banco, r.sexo AS Sexo_Banco,
+         CAST(s.born AS DATE) AS DataNascimento_Importacao, s.sexo AS Sexo_Importacao,
+         CASE WHEN r.born IS NOT DISTINCT FROM CAST(s.born AS DATE) THEN 0 ELSE 1 END AS Divergencia_DataNascimento,
+         CASE WHEN r.sexo = s.sexo THEN 0 ELSE 1 END AS Divergencia_Sexo
+  FROM staged s JOIN registry r ON s.identificador = r.identificador AND s.nome = r.nome)
+SELECT *, concat_ws('; ', CASE WHEN Divergencia_DataNascimento = 1 THEN 'DataNascimento' END,
+                     CASE WHEN Divergencia_Sexo = 1 THEN 'Sexo' END) AS CamposDivergentes
+FROM flagged WHERE Divergencia_DataNascimento = 1 OR Divergencia_Sexo = 1
+"""
+
 
 def _flat(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.flat_records(spark, tables_dir).dropDuplicates(KEY)

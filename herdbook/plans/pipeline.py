@@ -15,19 +15,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from herdbook.operators.cleaning import clean_records
-from herdbook.operators.hierarchy import ORDER, flat_animal_records, pedigree_flatten, prune_repeats
+from herdbook.operators import hierarchy
+from herdbook.operators.hierarchy import ORDER, flat_animal_records, prune_repeats
 from herdbook.operators.reconcile import divergence_rows
 from herdbook.session import materialize, new_run_id
 from herdbook.sources import schemas
-from herdbook.sources.documents import accepted_roots, warn_rejected
+from herdbook.sources.documents import warn_rejected
 from herdbook.sources.sinks import master_append, report_sink, staging_overwrite
 
 log = logging.getLogger(__name__)
 
 
 def flatten_documents(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Every node occurrence of the accepted documents (see :func:`pedigree_flatten`)."""
-    return pedigree_flatten(accepted_roots(docs, carry), carry)
+    """Every node occurrence of the accepted documents, each document parsed once."""
+    return hierarchy.flatten_documents(docs, carry)
 
 
 def flat_records_from_documents(docs: DataFrame, per_file: bool = False) -> DataFrame:

@@ -6,8 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from herdbook.functions.dates import format_date_br, format_date_iso
 from herdbook.operators import graph, profiling, reconcile
+from herdbook.functions import duckdb_sql as sql
 from herdbook.sources import tables
 
+# Reference SQL (DuckDB) for the jobs below, over the table views.
+REGISTRY_SCAN_SQL = (f"SELECT animal_id, {sql.identifier()} AS identificador, {sql.normalize('nome')} AS nome, "
+                     f"{sql.normalize('sexo')} AS sexo, CAST(dataNascimento AS DATE) AS dataNascimento, paiId, maeId "
+                     f"FROM registry_animals")
+DUPLICATE_KEYS_SQL = (f"SELECT identificador, nome, CAST(count(*) AS BIGINT) AS rows, list_sort(list(animal_id)) AS animal_ids "
+                      f"FROM ({REGISTRY_SCAN_SQL}) WHERE identificador IS NOT NULL GROUP BY identificador, nome "
+                      f"HAVING count(*) >= 2")
+TOP_SIRES_SQL = ("SELECT CAST(row_number() OVER (ORDER BY progeny DESC, paiId) AS INT) AS rank, paiId, progeny FROM "
+                 "(SELECT paiId, CAST(count(*) AS BIGINT) AS progeny FROM registry_animals "
+                 "WHERE paiId IS NOT NULL AND paiId <> '' GROUP BY paiId) ORDER BY progeny DESC, paiId LIMIT 20")
+FORMATTED_DATES_SQL = ("SELECT animal_id, strftime(dataNascimento, '%d/%m/%Y') AS date_br, "
+                       "strftime(dataNascimento, '%Y-%m-%dT%H:%M:%S') AS date_iso FROM registry_animals")
+
 
 def _registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.registry_animals(spark, tables_dir)

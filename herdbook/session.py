@@ -12,7 +12,7 @@ import os
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "herdbook",
@@ -30,6 +30,7 @@ def build_session(master: str | None = None, app_name: str = "herdbook",
         builder = builder.master(master)
     conf = {
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -93,6 +94,34 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
+def materialize_observed(df: DataFrame, name: str, keep: Column | None = None,
+                         **metrics: Column) -> tuple[DataFrame, dict]:
+    """Like :func:`materialize`, also returning aggregate metrics computed during the write.
+
+    The metrics (such as how many rows changed in an iteration) ride along
+    with the write job, so a loop needs no extra job to decide whether to
+    stop. They see every row of ``df``; ``keep`` then filters what is written.
+    """
+    observation = Observation(f"{name}-{uuid.uuid4().hex[:8]}")
+    observed = df.observe(observation, *[expr.alias(key) for key, expr in metrics.items()])
+    if keep is not None:
+        observed = observed.where(keep)
+    written = materialize(observed, name)
+    return written, observation.get
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer partitions than the cluster's parallelism.
+
+    A large input already arrives in many splits and is left as it is; a
+    small file stored as one row group would otherwise be parsed by one task.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of one Parquet table inside a folder of tables."""
     return os.path.join(tables_dir, f"{name}.parquet")
