@@ -158,7 +158,7 @@ def flatten_documents(docs: DataFrame, carry: tuple[str, ...] = (), generations_
     alongside the nodes; the file verdicts are aggregated from that narrow
     table, so the JSON text is never parsed or shuffled twice.
     """
-    parsed = parse_elements(spread(docs.select("batch_file", "root_pos", *carry, "doc")))
+    parsed = parse_elements(spread(docs.select("batch_file", "root_pos", *carry, "doc"), "batch_file", "root_pos"))
     anchors = parsed.select("batch_file", "root_pos", *carry, "status", F.lit("").alias("prefix"), "node")
     rows = (_unroll(anchors, _paths(0, generations_per_pass), generations_per_pass, carry, with_status=True)
             .dropDuplicates(ORDER))
@@ -205,7 +205,8 @@ def prune_repeats(occ: DataFrame, per_file: bool = False, max_rounds: int = 10_0
     winners are written every round so the lineage stays one round long.
     Returns ``batch_file, root_pos, path, visit_key``.
     """
-    positions = occ.select(*ORDER, "visit_key", parent_path(F.col("path")).alias("parent_path"))
+    positions = materialize(occ.select(*ORDER, "visit_key", parent_path(F.col("path")).alias("parent_path")),
+                            "positions")
     winners = materialize(first_occurrence(positions, per_file), "winners")
     same_group = ["visit_key"] + (["batch_file"] if per_file else [])
     for rounds in range(1, max_rounds + 1):

@@ -71,6 +71,16 @@ def import_and_reconcile(docs: DataFrame, registry_path: str, staging_root: str,
     return ImportResult(run_id, staging, divergences, added, rejected)
 
 
+def resume_import(docs: DataFrame, registry_path: str, staging_root: str, report_dir: str) -> ImportResult:
+    """Finish an import that stopped part-way (after staging, during the append or the report).
+
+    Rerunning is the recovery: staging is rewritten, the report is written
+    again under a new run id, and the append adds only the keys the registry
+    still lacks, so no animal is lost or added twice.
+    """
+    return import_and_reconcile(docs, registry_path, staging_root, report_dir)
+
+
 def reconcile_flat_batch(flat: DataFrame, registry: DataFrame, warn: bool = True) -> DataFrame:
     """Clean flat batches in (batch_file, line_no) order and reconcile them with the registry."""
     order = ["batch_file", "line_no"]

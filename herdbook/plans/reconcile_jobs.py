@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdbook.functions.text import strip_separator as remove_separator
-from herdbook.operators import profiling, reconcile, report
-from herdbook.plans import pipeline
+from herdbook.operators import inference, profiling, reconcile, report
+from herdbook.plans import pipeline, sequential
 from herdbook.session import new_run_id, shared_dir
 from herdbook.sources import schemas, sinks, tables
 
@@ -157,3 +157,16 @@ def import_and_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     result = pipeline.import_and_reconcile(tables.pedigree_docs(spark, tables_dir), ws["registry"],
                                            ws["staging"], ws["reports"])
     return result.divergences.select(*schemas.DIVERGENCE_COLUMNS)
+
+
+def missing_sex_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged animals with an empty or unknown sex, with the sex inferred from pedigree and name."""
+    return inference.infer_missing_sex(_staged(spark, tables_dir), _registry(spark, tables_dir))
+
+
+def sequential_batch_import(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Import the accepted, announced files one run per file in submission order; the appended rows."""
+    ws = workspace(spark, tables_dir, "sequential_batch_import")
+    return sequential.sequential_batch_import(tables.pedigree_docs(spark, tables_dir),
+                                              tables.batch_manifest(spark, tables_dir), ws["registry"],
+                                              f"{ws['root']}/state", ws["reports"])

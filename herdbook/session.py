@@ -110,15 +110,17 @@ def materialize_observed(df: DataFrame, name: str, keep: Column | None = None,
     return written, observation.get
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Spread a scan over all cores when it has fewer partitions than the cluster's parallelism.
 
     A large input already arrives in many splits and is left as it is; a
     small file stored as one row group would otherwise be parsed by one task.
+    Hashing by ``keys`` also lets a later deduplication on those keys reuse
+    the partitioning instead of shuffling again.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
+        return df.repartition(parallelism, *keys) if keys else df.repartition(parallelism)
     return df
 
 

@@ -63,10 +63,27 @@ def master_append(staged: DataFrame, registry_path: str) -> int:
     return added
 
 
-def _with_labels(df: DataFrame) -> DataFrame:
+def with_display_labels(df: DataFrame) -> DataFrame:
+    """Rename report columns to their display labels for writing."""
     return df.select(*[F.col(f.name).alias(f.metadata.get(LABEL, f.name)) for f in df.schema.fields])
 
 
+def write_report_tables(divergences: DataFrame, folder: str, by: tuple[str, ...] = ()) -> None:
+    """Write the detail, summary and statistics tables under ``folder``.
+
+    With ``by`` (such as a run column) each table is written partitioned by
+    it, one sub-folder per value, in a single job per table.
+    """
+    detail = report_detail(divergences, keep=by)
+    summary = summary_table(divergence_totals(divergences, by=by), keep=by)
+    stats = divergence_frequency(detail, by=by)
+    for name, table in ((DETAIL_SHEET, detail), (SUMMARY_SHEET, summary), (STATISTICS_SHEET, stats)):
+        writer = with_display_labels(table).write.mode("errorifexists").option("header", "true")
+        if by:
+            writer = writer.partitionBy(*by)
+        writer.option("encoding", "UTF-8").csv(f"{folder}/{name}")
+
+
 def report_sink(divergences: DataFrame, out_dir: str, run_id: str | None = None) -> DataFrame:
     """Write the report tables of one run; return the summary rows.
 
@@ -80,12 +97,7 @@ def report_sink(divergences: DataFrame, out_dir: str, run_id: str | None = None)
         log.info("no divergences found; no report written")
         return spark.createDataFrame([], "Metrica string, Valor bigint")
     folder = f"{out_dir.rstrip('/')}/{REPORT_PREFIX}{run_id or new_run_id()}"
-    detail = report_detail(divergences)
-    summary = summary_table(divergence_totals(divergences))
-    stats = divergence_frequency(detail)
-    for name, table in ((DETAIL_SHEET, detail), (SUMMARY_SHEET, summary), (STATISTICS_SHEET, stats)):
-        (_with_labels(table).write.mode("errorifexists").option("header", "true")
-         .option("encoding", "UTF-8").csv(f"{folder}/{name}"))
+    write_report_tables(divergences, folder)
     log.info("report written to %s", folder)
     return spark.read.option("header", "true").schema("Metrica string, Valor bigint").csv(
         f"{folder}/{SUMMARY_SHEET}")
