@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from herdbook.functions.dates import parse_date
@@ -81,20 +81,24 @@ def dedup_business_key(df: DataFrame, order: list[str], keys=("identificador", "
 
 
 def clean_records(flat: DataFrame, order: list[str], warn: bool = True, keep_order: bool = False,
-                  scope: tuple[str, ...] = ()) -> DataFrame:
+                  scope: tuple[str, ...] = (), observation: Observation | None = None) -> DataFrame:
     """Turn flat animal rows into staging rows.
 
     ``flat`` holds the seven record fields (dates as raw text) and the
     ``order`` columns that give the visit order. The result has the staging
     columns (and the order columns with ``keep_order``). With ``warn`` the
-    identified rows dropped for their date are counted and logged. ``scope``
+    identified rows dropped for their date are counted and logged; with an
+    ``observation`` they are counted as ``invalid_dates`` by whatever action
+    later runs the result, at no extra job. ``scope``
     columns (such as ``batch_file``) are added to the deduplication key, so
     each scope is cleaned as if on its own.
     """
     df = (flat.select(*scope, *[c for c in order if c not in scope], *RECORD_FIELDS)
           .withColumn("RGD", F.nullif(F.col("RGD"), F.lit(""))))
     identified = require_identifier(df)
-    if warn:
+    if observation is not None:
+        identified = identified.observe(observation, F.count_if(invalid_date_flag()).alias("invalid_dates"))
+    elif warn:
         warn_invalid_dates(identified)
     dated = require_valid_date(identified).withColumn("nome", normalize_text("nome"))
     scoped = [F.col(c).alias(f"_scope_{c}") for c in scope]

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import itertools
 import logging
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -149,14 +150,29 @@ def pedigree_flatten(roots: DataFrame, carry: tuple[str, ...] = (), generations_
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def flatten_documents(docs: DataFrame, carry: tuple[str, ...] = (), generations_per_pass: int = 4,
-                      accepted_only: bool = True) -> DataFrame:
-    """Node occurrences of the object elements of accepted files, parsing each document once.
+@dataclass
+class DocumentScan:
+    """What one parse of the documents yields: node occurrences and element classes."""
+
+    occurrences: DataFrame
+    elements: DataFrame
+
+    def verdicts(self) -> DataFrame:
+        """Per file: ``batch_file, file_accepted, reason``."""
+        return file_verdicts(self.elements.select("batch_file", "status"))
+
+    def accepted_occurrences(self) -> DataFrame:
+        accepted = self.verdicts().where("file_accepted").select("batch_file")
+        return self.occurrences.join(accepted, "batch_file", "left_semi")
+
+
+def scan_documents(docs: DataFrame, carry: tuple[str, ...] = (), generations_per_pass: int = 4) -> DocumentScan:
+    """Parse every document once into node occurrences and element classes.
 
     ``docs`` has the document table's shape (``batch_file, root_pos, doc``
     and any ``carry`` columns). The first pass writes the element classes
-    alongside the nodes; the file verdicts are aggregated from that narrow
-    table, so the JSON text is never parsed or shuffled twice.
+    alongside the nodes, so file verdicts are aggregated from that narrow
+    table and the JSON text is never parsed or shuffled twice.
     """
     parsed = parse_elements(spread(docs.select("batch_file", "root_pos", *carry, "doc"), "batch_file", "root_pos"))
     anchors = parsed.select("batch_file", "root_pos", *carry, "status", F.lit("").alias("prefix"), "node")
@@ -166,12 +182,13 @@ def flatten_documents(docs: DataFrame, carry: tuple[str, ...] = (), generations_
     nodes = first.where(F.col("path").isNotNull())
     parts = [nodes.drop("cont", "status"),
              *_deeper_passes(nodes, metrics["deeper"], carry, generations_per_pass)]
-    occurrences = reduce(lambda a, b: a.unionByName(b), parts)
-    if not accepted_only:
-        return occurrences
-    statuses = first.where(F.col("path").isNull()).select("batch_file", "status")
-    accepted = file_verdicts(statuses).where("file_accepted").select("batch_file")
-    return occurrences.join(accepted, "batch_file", "left_semi")
+    elements = first.where(F.col("path").isNull()).select("batch_file", "root_pos", "status")
+    return DocumentScan(reduce(lambda x, y: x.unionByName(y), parts), elements)
+
+
+def flatten_documents(docs: DataFrame, carry: tuple[str, ...] = (), generations_per_pass: int = 4) -> DataFrame:
+    """Node occurrences of the object elements of accepted files, each document parsed once."""
+    return scan_documents(docs, carry, generations_per_pass).accepted_occurrences()
 
 
 def parent_path(path: Column) -> Column:

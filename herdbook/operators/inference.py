@@ -4,8 +4,10 @@ Two kinds of evidence, both computed with joins and grouped aggregates:
 
 * pedigree position: an animal named as some row's father is male, as some
   row's mother female (when it is named as both, this evidence is dropped);
-* name: a multinomial naive Bayes model over the upper-cased name tokens,
-  trained on registry rows whose sex is 'M' or 'F', with add-one smoothing.
+* name: a multinomial naive Bayes model over the upper-cased name tokens and
+  the last one and two letters of the first name (endings carry most of the
+  signal in Portuguese names), trained on registry rows whose sex is 'M' or
+  'F', with add-one smoothing.
   The model is a table of per-token log-likelihoods, so it is joined, never
   collected.
 """
@@ -22,7 +24,12 @@ TOKEN_SPLIT = r"\s+"
 
 
 def _tokens(name_col) -> F.Column:
-    return F.array_distinct(F.filter(F.split(normalize_text(name_col), TOKEN_SPLIT), lambda t: t != F.lit("")))
+    """Name features: the distinct words, and the endings of the first word marked as such."""
+    words = F.filter(F.split(normalize_text(name_col), TOKEN_SPLIT), lambda t: t != F.lit(""))
+    first = F.element_at(words, 1)
+    endings = F.array(F.concat(F.lit("~1:"), F.substring(first, -1, 1)),
+                      F.concat(F.lit("~2:"), F.substring(first, -2, 2)))
+    return F.array_distinct(F.concat(words, F.filter(endings, lambda t: t.isNotNull())))
 
 
 def train_name_model(registry: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from herdbook.operators.cleaning import clean_records
@@ -20,7 +20,6 @@ from herdbook.operators.hierarchy import ORDER, flat_animal_records, prune_repea
 from herdbook.operators.reconcile import divergence_rows
 from herdbook.session import materialize, new_run_id
 from herdbook.sources import schemas
-from herdbook.sources.documents import warn_rejected
 from herdbook.sources.sinks import master_append, report_sink, staging_overwrite
 
 log = logging.getLogger(__name__)
@@ -31,15 +30,18 @@ def flatten_documents(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame
     return hierarchy.flatten_documents(docs, carry)
 
 
-def flat_records_from_documents(docs: DataFrame, per_file: bool = False) -> DataFrame:
+def flat_records_from_documents(docs: DataFrame, per_file: bool = False,
+                                scan: hierarchy.DocumentScan | None = None) -> DataFrame:
     """Flat rows kept by the first-visit rule with subtree pruning, in ORDER columns."""
-    occ = flatten_documents(docs)
+    occ = (scan or hierarchy.scan_documents(docs)).accepted_occurrences()
     return flat_animal_records(occ, prune_repeats(occ, per_file=per_file))
 
 
-def stage_documents(docs: DataFrame, warn: bool = True, keep_order: bool = False) -> DataFrame:
+def stage_documents(docs: DataFrame, warn: bool = True, keep_order: bool = False,
+                    scan: hierarchy.DocumentScan | None = None, observation: Observation | None = None) -> DataFrame:
     """Staging rows of one import of ``docs``: flatten, prune, clean and deduplicate."""
-    return clean_records(flat_records_from_documents(docs), ORDER, warn=warn, keep_order=keep_order)
+    return clean_records(flat_records_from_documents(docs, scan=scan), ORDER, warn=warn, keep_order=keep_order,
+                         observation=observation)
 
 
 @dataclass
@@ -48,7 +50,19 @@ class ImportResult:
     staging: DataFrame
     divergences: DataFrame
     added: int
-    rejected: list
+    rejected: DataFrame
+    invalid_dates: int
+
+
+def log_rejected(verdicts: DataFrame, shown: int = 100) -> DataFrame:
+    """Log the rejected files (the first ``shown`` by name, and how many in all); return them all."""
+    rejected = verdicts.where(~F.col("file_accepted")).select("batch_file", "reason")
+    listed = rejected.orderBy("batch_file").limit(shown + 1).collect()
+    for row in listed[:shown]:
+        log.warning("rejected file %s: %s", row["batch_file"], row["reason"])
+    if len(listed) > shown:
+        log.warning("%d files rejected in all", rejected.count())
+    return rejected
 
 
 def import_and_reconcile(docs: DataFrame, registry_path: str, staging_root: str, report_dir: str,
@@ -62,13 +76,18 @@ def import_and_reconcile(docs: DataFrame, registry_path: str, staging_root: str,
     """
     spark = docs.sparkSession
     run_id = run_id or new_run_id()
-    rejected = warn_rejected(docs)
-    staging = staging_overwrite(stage_documents(docs), staging_root, run_id)
+    scan = hierarchy.scan_documents(docs)
+    rejected = log_rejected(scan.verdicts())
+    invalid = Observation(f"invalid_dates_{run_id}")
+    staging = staging_overwrite(stage_documents(docs, scan=scan, observation=invalid), staging_root, run_id)
+    invalid_dates = invalid.get.get("invalid_dates", 0)
+    if invalid_dates:
+        log.warning("%d animal(s) with an invalid birth date were dropped", invalid_dates)
     registry = spark.read.schema(schemas.REGISTRY).parquet(registry_path)
     divergences = materialize(divergence_rows(staging, registry), "divergences")
     report_sink(divergences, report_dir, run_id)
     added = master_append(staging, registry_path)
-    return ImportResult(run_id, staging, divergences, added, rejected)
+    return ImportResult(run_id, staging, divergences, added, rejected, invalid_dates)
 
 
 def resume_import(docs: DataFrame, registry_path: str, staging_root: str, report_dir: str) -> ImportResult:
@@ -89,13 +108,13 @@ def reconcile_flat_batch(flat: DataFrame, registry: DataFrame, warn: bool = True
     return divergence_rows(staged, registry)
 
 
-def stage_documents_per_file(docs: DataFrame, files: DataFrame) -> DataFrame:
+def stage_documents_per_file(scan: hierarchy.DocumentScan, files: DataFrame) -> DataFrame:
     """Staging rows of one run per file, computed for all files at once.
 
     Each file gets its own traversal, pruning and deduplication, exactly as if
-    it were imported alone; ``files`` (``batch_file``) restricts the input.
+    it were imported alone; ``files`` (``batch_file``) selects the runs.
     Rows carry ``batch_file``.
     """
-    chosen = docs.join(files.select("batch_file"), "batch_file", "left_semi")
-    flat = flat_records_from_documents(chosen, per_file=True)
+    occ = scan.accepted_occurrences().join(files.select("batch_file"), "batch_file", "left_semi")
+    flat = flat_animal_records(occ, prune_repeats(occ, per_file=True))
     return clean_records(flat, ORDER, warn=False, scope=("batch_file",))

@@ -10,6 +10,17 @@ from herdbook.sources import tables
 from herdbook.streaming import documents as stream
 
 
+# Reference SQL (DuckDB) for the final counts of the registration stream.
+REGISTRATIONS_PER_DAY_SQL = """
+WITH e AS (SELECT DISTINCT batch_file, root_pos, registered_at, received_at, doc FROM pedigree_docs)
+SELECT CAST(registered_at AS DATE) AS day, CAST(count(*) AS BIGINT) AS documents
+FROM e
+WHERE json_valid(doc) AND json_type(doc) = 'OBJECT' AND json_array_length(json_keys(doc)) > 0
+  AND registered_at IS NOT NULL AND received_at <= registered_at + INTERVAL 30 DAY
+GROUP BY 1
+"""
+
+
 def _out(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/jobs/{name}-{new_run_id()}"
 

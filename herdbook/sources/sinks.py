@@ -11,7 +11,7 @@ from herdbook.operators.ordering import with_global_position
 from herdbook.operators.report import (
     LABEL, divergence_frequency, divergence_totals, report_detail, summary_table)
 from herdbook.operators.reconcile import new_records
-from herdbook.session import materialize, new_run_id
+from herdbook.session import materialize_observed, new_run_id
 from herdbook.sources import schemas
 from herdbook.sources.versions import read_latest, write_version
 
@@ -48,19 +48,17 @@ def master_append(staged: DataFrame, registry_path: str) -> int:
     """
     spark = staged.sparkSession
     registry = spark.read.schema(schemas.REGISTRY).parquet(registry_path)
-    fresh = materialize(new_records(staged, registry), "new_animals")
-    if fresh.isEmpty():
+    fresh, seen = materialize_observed(new_records(staged, registry), "new_animals", rows=F.count(F.lit(1)))
+    if not seen["rows"]:
         return 0
     top = registry.agg(F.coalesce(F.max("animal_id"), F.lit(0)).alias("top"))
     numbered = with_global_position(fresh, ["identificador", "nome"], "position")
     rows = (numbered.crossJoin(F.broadcast(top))
             .select((F.col("top") + F.col("position")).alias("animal_id"),
                     *[c for c in schemas.REGISTRY_COLUMNS if c != "animal_id"]))
-    rows = materialize(rows, "new_registry_rows")
-    added = rows.count()
     rows.write.mode("append").parquet(registry_path)
-    log.info("appended %d new animal(s) to the registry", added)
-    return added
+    log.info("appended %d new animal(s) to the registry", seen["rows"])
+    return seen["rows"]
 
 
 def with_display_labels(df: DataFrame) -> DataFrame:

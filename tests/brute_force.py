@@ -173,7 +173,7 @@ def clean(rows):
     return staged, invalid
 
 
-def reconcile(staged, registry):
+def reconcile(staged, registry, with_id=False):
     """Divergence rows as tuples; registry rows are dicts with the registry columns."""
     index = {}
     for r in registry:
@@ -190,10 +190,119 @@ def reconcile(staged, registry):
             sflag = 0 if sb == s["sexo"] else 1
             if dflag or sflag:
                 label = "; ".join(x for x, f in (("DataNascimento", dflag), ("Sexo", sflag)) if f)
-                out.append((s["identificador"], s["nome"], a, sb, b, s["sexo"], dflag, sflag, label))
+                row = (s["identificador"], s["nome"], a, sb, b, s["sexo"], dflag, sflag, label)
+                out.append(row + (r["animal_id"],) if with_id else row)
     return out
 
 
 def unit_draw(*parts):
     digest = hashlib.md5(":".join(str(p) for p in parts).encode("utf-8")).hexdigest()
     return int(digest[:8], 16) / 2 ** 32
+
+
+def distinct_docs(rows):
+    """rows: (batch_file, root_pos, ...) tuples; the first copy of each key."""
+    seen, out = set(), []
+    for r in rows:
+        if (r[0], r[1]) not in seen:
+            seen.add((r[0], r[1]))
+            out.append(r)
+    return out
+
+
+def streaming_first_seen(docs_with_time):
+    """docs: (batch_file, root_pos, received_at, doc). First copy per visit key, no pruning, no file check."""
+    best = {}
+    for f, p, received, doc in distinct_docs(docs_with_time):
+        status, value = classify(doc)
+        if status != "object":
+            continue
+        stack = [("", value)]
+        while stack:
+            path, node = stack.pop()
+            rec = record(f, p, path, node)
+            order = (received, f.encode(), p, path.encode())
+            if rec["visit_key"] not in best or order < best[rec["visit_key"]][0]:
+                best[rec["visit_key"]] = (order, rec, received)
+            for step, key in (("0", "Pai"), ("1", "Mae")):
+                if is_node(node.get(key)):
+                    stack.append((path + step, node[key]))
+    return best
+
+
+def sequential_import(docs, manifest, registry):
+    """docs: (batch_file, root_pos, doc); manifest: {file: submitted_at}. Appended rows as (file, key...)."""
+    elems = elements(docs)
+    ok = accepted_files(elems)
+    index = set()
+    for r in registry:
+        rgd = r["RGD"]
+        index.add((rgd if rgd not in (None, "") else r["RGN"], normalize(r["nome"])))
+    appended = []
+    for f in sorted((f for f in ok if f in manifest), key=lambda f: (manifest[f], f.encode())):
+        staged, _ = clean(traverse([d for d in docs if d[0] == f]))
+        for s in staged:
+            key = (s["identificador"], s["nome"])
+            if key not in index:
+                index.add(key)
+                appended.append((f, s["identificador"], s["nome"], s["sexo"], s["dataNascimento"], s["RGN"], s["RGD"],
+                                 s["paiId"], s["maeId"]))
+    return appended
+
+
+def inject(docs, seed=0, date_rate=0.2, sex_rate=0.1):
+    """Altered (batch_file, root_pos, doc) and the per-field change counts."""
+    out, changed = [], {"DataNascimento": 0, "Sexo": 0}
+    for f, p, doc in distinct_docs(docs):
+        status, value = classify(doc)
+        if status != "object":
+            out.append((f, p, doc))
+            continue
+        value = dict(value)
+        old = value.get("DataNascimento")
+        if unit_draw(seed, "DataNascimento", f, p) < date_rate and isinstance(old, str) and old:
+            ts = parse_date(old, check_range=False)
+            if ts is not None:
+                try:
+                    value["DataNascimento"] = ts.replace(year=ts.year + 2).strftime("%Y-%m-%dT%H:%M:%S")
+                    changed["DataNascimento"] += 1
+                except ValueError:
+                    pass
+        sex = value.get("Sexo")
+        if unit_draw(seed, "Sexo", f, p) < sex_rate and isinstance(sex, str) and sex:
+            value["Sexo"] = "M" if sex == "F" else "F"
+            changed["Sexo"] += 1
+        out.append((f, p, json.dumps(value, ensure_ascii=False)))
+    return out, changed
+
+
+def edges(registry):
+    out = {}
+    for r in registry:
+        rgd = r["RGD"]
+        ident = rgd if rgd not in (None, "") else r["RGN"]
+        if ident is None:
+            continue
+        for parent in (r["paiId"], r["maeId"]):
+            if parent not in (None, ""):
+                out.setdefault(ident, set()).add(parent)
+    return out
+
+
+def closure(graph):
+    result = {}
+    for start in graph:
+        dist, frontier = {}, [start]
+        level = 0
+        while frontier:
+            level += 1
+            nxt = []
+            for node in frontier:
+                for parent in graph.get(node, ()):
+                    if parent not in dist:
+                        dist[parent] = level
+                        nxt.append(parent)
+            frontier = nxt
+        for anc, d in dist.items():
+            result[(start, anc)] = d
+    return result
