@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from herdbook.functions.identifiers import resolve_identifier
-from herdbook.session import materialize
+from herdbook.session import materialize, materialize_observed
 
 log = logging.getLogger(__name__)
 
@@ -45,9 +45,10 @@ def ancestor_closure(registry: DataFrame, max_rounds: int = 100_000) -> DataFram
                 .select("identificador", F.col("parent").alias("ancestor_id"))
                 .distinct())
         known = reduce(lambda a, b: a.unionByName(b), found).select("identificador", "ancestor_id")
-        fresh = materialize(step.join(known, ["identificador", "ancestor_id"], "left_anti")
-                            .withColumn("generations", F.lit(generation)), "closure")
-        if fresh.isEmpty():
+        fresh, seen = materialize_observed(step.join(known, ["identificador", "ancestor_id"], "left_anti")
+                                           .withColumn("generations", F.lit(generation)), "closure",
+                                           rows=F.count(F.lit(1)))
+        if not seen["rows"]:
             log.info("ancestor_closure: %d generation(s)", generation - 1)
             return reduce(lambda a, b: a.unionByName(b), found)
         found.append(fresh)
@@ -61,45 +62,39 @@ def pedigree_cycles(closure: DataFrame) -> DataFrame:
             .select("identificador", F.col("generations").alias("cycle_length")))
 
 
-def pedigree_depth(registry: DataFrame, closure: DataFrame | None = None,
-                   max_rounds: int = 100_000) -> DataFrame:
+def pedigree_depth(registry: DataFrame, max_rounds: int = 100_000) -> DataFrame:
     """``identificador, depth``: edges in the longest ancestor chain; null when a cycle is reachable.
 
-    Depths are relaxed round by round (an animal is one deeper than its
-    deepest parent) over the animals that reach no cycle, until none changes.
+    Topological peeling in parallel: animals without parent links have depth
+    0; each round settles every animal whose parents are all settled, one
+    deeper than its deepest parent. Animals never settled are exactly those
+    from which a cycle is reachable. Rounds follow the longest chain, and each
+    round only looks at the links of animals not yet settled.
     """
-    closure = ancestor_closure(registry) if closure is None else closure
     edges = materialize(pedigree_edges(registry), "edges")
     ident = resolve_identifier("RGD", "RGN")
     animals = registry.select(ident.alias("identificador")).where(F.col("identificador").isNotNull()).distinct()
-    on_cycle = pedigree_cycles(closure).select(F.col("identificador").alias("node"))
-    reaches_cycle = (closure.join(on_cycle, closure.ancestor_id == on_cycle.node, "left_semi")
-                     .select(F.col("identificador").alias("node"))
-                     .unionByName(on_cycle).distinct())
-    acyclic_edges = materialize(edges.join(reaches_cycle, edges.child == reaches_cycle.node, "left_anti"),
-                                "acyclic_edges")
-    depth = materialize(animals.join(reaches_cycle, animals.identificador == reaches_cycle.node, "left_anti")
-                        .withColumn("depth", F.lit(0)), "depth")
+    nodes = animals.unionByName(edges.select(F.col("parent").alias("identificador"))).distinct()
+    settled = [materialize(nodes.join(edges, nodes.identificador == edges.child, "left_anti")
+                           .withColumn("depth", F.lit(0)), "depth")]
     for rounds in range(1, max_rounds + 1):
-        parent_depth = depth.select(F.col("identificador").alias("parent"), F.col("depth").alias("pd"))
-        deeper = (acyclic_edges.join(parent_depth, "parent", "left")
-                  .groupBy(F.col("child").alias("identificador"))
-                  .agg(F.max(F.coalesce(F.col("pd"), F.lit(0)) + 1).alias("candidate")))
-        updated = materialize(
-            depth.join(deeper, "identificador", "left")
-            .select("identificador", F.greatest("depth", F.coalesce("candidate", F.lit(0))).alias("depth")),
-            "depth")
-        changed = updated.join(depth.withColumnRenamed("depth", "old"), "identificador") \
-            .where(F.col("depth") != F.col("old"))
-        depth = updated
-        if changed.isEmpty():
+        done = reduce(lambda a, b: a.unionByName(b), settled)
+        open_edges = edges.join(done, edges.child == done.identificador, "left_anti")
+        parents = open_edges.join(done.select(F.col("identificador").alias("parent"), "depth"), "parent", "left")
+        ready = (parents.groupBy("child")
+                 .agg(F.count("*").alias("links"), F.count("depth").alias("known"), F.max("depth").alias("deepest"))
+                 .where(F.col("links") == F.col("known"))
+                 .select(F.col("child").alias("identificador"), (F.col("deepest") + 1).alias("depth")))
+        fresh, seen = materialize_observed(ready, "depth", rows=F.count(F.lit(1)))
+        if not seen["rows"]:
             log.info("pedigree_depth: settled after %d round(s)", rounds)
             break
+        settled.append(fresh)
     else:
         raise RuntimeError("pedigree_depth did not settle")
-    cyclic = (animals.join(reaches_cycle, animals.identificador == reaches_cycle.node, "left_semi")
-              .withColumn("depth", F.lit(None).cast("int")))
-    return depth.select("identificador", F.col("depth").cast("int")).unionByName(cyclic)
+    done = reduce(lambda a, b: a.unionByName(b), settled)
+    return (animals.join(done, "identificador", "left")
+            .select("identificador", F.col("depth").cast("int")))
 
 
 def family_components(registry: DataFrame, max_rounds: int = 100_000) -> DataFrame:
@@ -123,13 +118,13 @@ def family_components(registry: DataFrame, max_rounds: int = 100_000) -> DataFra
                      .groupBy(F.col("a").alias("node")).agg(F.min("nl").alias("nl")))
         hooked = (labels.join(neighbour, "node", "left")
                   .select("node", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        hooked = materialize(hooked, "labels")
         jumped = (hooked.join(hooked.select(F.col("node").alias("label"), F.col("label").alias("ll")), "label", "left")
                   .select("node", F.least("label", F.coalesce("ll", "label")).alias("label")))
-        jumped = materialize(jumped, "labels")
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
-        labels = jumped
-        if changed.isEmpty():
+        compared = jumped.join(labels.withColumnRenamed("label", "old"), "node")
+        jumped, seen = materialize_observed(compared.select("node", "label", "old"), "labels",
+                                            changed=F.count_if(F.col("label") != F.col("old")))
+        labels = jumped.drop("old")
+        if not seen["changed"]:
             log.info("family_components: settled after %d round(s)", rounds)
             break
     else:
