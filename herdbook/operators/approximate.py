@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from herdbook.functions.identifiers import resolve_identifier
+from herdbook.operators.scalars import with_scalars
 
 # Relative accuracy setting of the quantile sketch (error about 1/accuracy of the count).
 QUANTILE_ACCURACY = 10_000
@@ -39,6 +40,6 @@ def frequent_sires(occurrences: DataFrame, min_share: float = 0.01) -> DataFrame
     links = occurrences.where(F.col("paiId").isNotNull()).select("paiId")
     counts = links.groupBy("paiId").agg(F.count("*").alias("n"))
     total = links.agg(F.count("*").alias("total"))
-    return (counts.crossJoin(F.broadcast(total))
+    return (with_scalars(counts, total)
             .select("paiId", (F.col("n") / F.col("total")).alias("share"))
             .where(F.col("share") >= F.lit(min_share)))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from herdbook.functions.text import normalize_text
+from herdbook.operators.scalars import with_scalars
 
 KNOWN_SEXES = ["M", "F"]
 TOKEN_SPLIT = r"\s+"
@@ -38,14 +39,15 @@ def train_name_model(registry: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("sex").isin(KNOWN_SEXES))
     priors = labelled.groupBy("sex").agg(F.count("*").alias("rows"))
     total_rows = labelled.agg(F.count("*").alias("all_rows"))
-    priors = priors.crossJoin(total_rows).select("sex", F.log(F.col("rows") / F.col("all_rows")).alias("log_prior"))
+    priors = with_scalars(priors, total_rows).select(
+        "sex", F.log(F.col("rows") / F.col("all_rows")).alias("log_prior"))
     counts = labelled.select("sex", F.explode("tokens").alias("token")).groupBy("token", "sex").agg(
         F.count("*").alias("n"))
     totals = counts.groupBy("sex").agg(F.sum("n").alias("sex_tokens"))
     vocabulary = counts.select("token").distinct().agg(F.count("*").alias("vocab"))
-    grid = counts.select("token").distinct().crossJoin(F.broadcast(priors.select("sex")))
-    smoothed = (grid.join(counts, ["token", "sex"], "left").join(F.broadcast(totals), "sex")
-                .crossJoin(F.broadcast(vocabulary))
+    grid = counts.select("token").distinct().withColumn("sex", F.explode(F.array(*[F.lit(x) for x in KNOWN_SEXES])))
+    smoothed = (grid.join(counts, ["token", "sex"], "left").join(F.broadcast(totals), "sex"))
+    smoothed = (with_scalars(smoothed, vocabulary)
                 .select("token", "sex", F.log((F.coalesce("n", F.lit(0)) + 1) / (F.col("sex_tokens") + F.col("vocab")))
                         .alias("log_likelihood")))
     return smoothed, priors
@@ -61,7 +63,8 @@ def predict_by_name(targets: DataFrame, model: tuple[DataFrame, DataFrame], key:
     tokens = targets.select(*key, F.explode_outer(_tokens("nome")).alias("token"))
     scored = (tokens.join(likelihoods, "token", "left")
               .groupBy(*key, "sex").agg(F.sum("log_likelihood").alias("ll")))
-    base = targets.select(*key).crossJoin(F.broadcast(priors))
+    classes = targets.select(*key).withColumn("sex", F.explode(F.array(*[F.lit(x) for x in KNOWN_SEXES])))
+    base = classes.join(F.broadcast(priors), "sex")
     joint = (base.join(scored.where(F.col("sex").isNotNull()), [*key, "sex"], "left")
              .select(*key, "sex", (F.col("log_prior") + F.coalesce("ll", F.lit(0.0))).alias("score")))
     best = joint.groupBy(*key).agg(

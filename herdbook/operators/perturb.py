@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from herdbook.functions.dates import format_date_iso, parse_date, shift_year
 from herdbook.functions.sampling import unit_draw
 from herdbook.sources.documents import MAP_OF_VARIANT, is_node
+from herdbook.operators.scalars import with_scalars
 
 DATE_KEY = "DataNascimento"
 SEX_KEY = "Sexo"
@@ -80,7 +81,7 @@ def perturbation_audit(dates: DataFrame, sexes: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == FAILED).cast("bigint").alias("dates_failed"),
         F.array_sort(F.collect_set(F.when(F.col("status") == FAILED, F.col("old_value")))).alias("failed_values"))
     sex_counts = sexes.agg(F.count_if(F.col("changed")).cast("bigint").alias("sexes_changed"))
-    return date_counts.crossJoin(sex_counts).select("dates_changed", "sexes_changed", "dates_failed",
+    return with_scalars(date_counts, sex_counts).select("dates_changed", "sexes_changed", "dates_failed",
                                                     "failed_values")
 
 

@@ -11,6 +11,7 @@ from herdbook.operators import perturb, reconcile
 from herdbook.plans import pipeline
 from herdbook.session import materialize, new_run_id, shared_dir
 from herdbook.sources import sinks, tables
+from herdbook.operators.scalars import with_scalars
 
 log = logging.getLogger(__name__)
 
@@ -86,7 +87,7 @@ def perturbation_round_trip(spark: SparkSession, tables_dir: str, seed: int = 0)
         F.count_if((F.col("s_after") == 1) & ~F.coalesce(F.col("s_before") == 1, F.lit(False))).alias("sex"))
     injected = altered.agg(F.count_if("date_changed").alias("date_injected"),
                            F.count_if("sex_changed").alias("sex_injected"))
-    both = detected.crossJoin(injected)
+    both = with_scalars(detected, injected)
     rows = both.select(F.inline(F.array(
         F.struct(F.lit(perturb.DATE_KEY).alias("field"), F.col("date_injected").alias("injected"),
                  F.col("date").alias("detected")),

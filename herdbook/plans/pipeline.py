@@ -20,6 +20,7 @@ from herdbook.operators.hierarchy import ORDER, flat_animal_records, prune_repea
 from herdbook.operators.reconcile import divergence_rows
 from herdbook.session import materialize, new_run_id
 from herdbook.sources import schemas
+from herdbook.sources.documents import log_rejected
 from herdbook.sources.sinks import master_append, report_sink, staging_overwrite
 
 log = logging.getLogger(__name__)
@@ -54,17 +55,6 @@ class ImportResult:
     invalid_dates: int
 
 
-def log_rejected(verdicts: DataFrame, shown: int = 100) -> DataFrame:
-    """Log the rejected files (the first ``shown`` by name, and how many in all); return them all."""
-    rejected = verdicts.where(~F.col("file_accepted")).select("batch_file", "reason")
-    listed = rejected.orderBy("batch_file").limit(shown + 1).collect()
-    for row in listed[:shown]:
-        log.warning("rejected file %s: %s", row["batch_file"], row["reason"])
-    if len(listed) > shown:
-        log.warning("%d files rejected in all", rejected.count())
-    return rejected
-
-
 def import_and_reconcile(docs: DataFrame, registry_path: str, staging_root: str, report_dir: str,
                          run_id: str | None = None) -> ImportResult:
     """Import ``docs`` in one run and reconcile them with the registry at ``registry_path``.
@@ -77,7 +67,7 @@ def import_and_reconcile(docs: DataFrame, registry_path: str, staging_root: str,
     spark = docs.sparkSession
     run_id = run_id or new_run_id()
     scan = hierarchy.scan_documents(docs)
-    rejected = log_rejected(scan.verdicts())
+    rejected = log_rejected(scan.verdicts().where(~F.col("file_accepted")).select("batch_file", "reason"))
     invalid = Observation(f"invalid_dates_{run_id}")
     staging = staging_overwrite(stage_documents(docs, scan=scan, observation=invalid), staging_root, run_id)
     invalid_dates = invalid.get.get("invalid_dates", 0)

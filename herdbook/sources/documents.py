@@ -91,12 +91,19 @@ def rejected_files(docs: DataFrame) -> DataFrame:
     return file_verdicts(statuses).where(~F.col("file_accepted")).select("batch_file", "reason")
 
 
-def warn_rejected(docs: DataFrame) -> list[tuple[str, str]]:
-    """Log and return the rejected files. The list has one entry per file, not per row."""
-    rows = [(r["batch_file"], r["reason"]) for r in rejected_files(docs).collect()]
-    for name, reason in rows:
-        log.warning("rejected file %s: %s", name, reason)
-    return rows
+def warn_rejected(docs: DataFrame, shown: int = 100) -> DataFrame:
+    """Log the rejected files (the first ``shown`` by name, and how many in all); return them all."""
+    return log_rejected(rejected_files(docs), shown)
+
+
+def log_rejected(rejected: DataFrame, shown: int = 100) -> DataFrame:
+    """Log up to ``shown`` rejected files and the total; only that many rows reach the driver."""
+    listed = rejected.orderBy("batch_file").limit(shown + 1).collect()
+    for row in listed[:shown]:
+        log.warning("rejected file %s: %s", row["batch_file"], row["reason"])
+    if len(listed) > shown:
+        log.warning("%d files rejected in all", rejected.count())
+    return rejected
 
 
 def accepted_roots(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:

@@ -14,6 +14,7 @@ from herdbook.operators.reconcile import new_records
 from herdbook.session import materialize_observed, new_run_id
 from herdbook.sources import schemas
 from herdbook.sources.versions import read_latest, write_version
+from herdbook.operators.scalars import with_scalars
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +54,7 @@ def master_append(staged: DataFrame, registry_path: str) -> int:
         return 0
     top = registry.agg(F.coalesce(F.max("animal_id"), F.lit(0)).alias("top"))
     numbered = with_global_position(fresh, ["identificador", "nome"], "position")
-    rows = (numbered.crossJoin(F.broadcast(top))
+    rows = (with_scalars(numbered, top)
             .select((F.col("top") + F.col("position")).alias("animal_id"),
                     *[c for c in schemas.REGISTRY_COLUMNS if c != "animal_id"]))
     rows.write.mode("append").parquet(registry_path)
