@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdbook.functions.identifiers import resolve_identifier
-from herdbook.session import materialize, materialize_observed, spread
+from herdbook.session import materialize, materialize_observed, needs_spread, spread
 from herdbook.sources.documents import file_verdicts, is_node, parse_elements
 
 log = logging.getLogger(__name__)
@@ -174,10 +174,21 @@ def scan_documents(docs: DataFrame, carry: tuple[str, ...] = (), generations_per
     alongside the nodes, so file verdicts are aggregated from that narrow
     table and the JSON text is never parsed or shuffled twice.
     """
-    parsed = parse_elements(spread(docs.select("batch_file", "root_pos", *carry, "doc"), "batch_file", "root_pos"))
-    anchors = parsed.select("batch_file", "root_pos", *carry, "status", F.lit("").alias("prefix"), "node")
-    rows = (_unroll(anchors, _paths(0, generations_per_pass), generations_per_pass, carry, with_status=True)
-            .dropDuplicates(ORDER))
+    source = docs.select("batch_file", "root_pos", *carry, "doc")
+    if needs_spread(source):
+        # A small input is hashed by element over all cores anyway, so its re-sent
+        # copies are dropped there, before they are parsed.
+        source = spread(source, "batch_file", "root_pos").dropDuplicates(["batch_file", "root_pos"])
+        deduplicate = False
+    else:
+        # A large input is not shuffled for this: copies are dropped after
+        # flattening, from rows much narrower than the documents.
+        deduplicate = True
+    anchors = parse_elements(source).select("batch_file", "root_pos", *carry, "status", F.lit("").alias("prefix"),
+                                            "node")
+    rows = _unroll(anchors, _paths(0, generations_per_pass), generations_per_pass, carry, with_status=True)
+    if deduplicate:
+        rows = rows.dropDuplicates(ORDER)
     first, metrics = materialize_observed(rows, "occurrences", deeper=F.count_if(F.col("cont").isNotNull()))
     nodes = first.where(F.col("path").isNotNull())
     parts = [nodes.drop("cont", "status"),

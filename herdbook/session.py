@@ -110,6 +110,11 @@ def materialize_observed(df: DataFrame, name: str, keep: Column | None = None,
     return written, observation.get
 
 
+def needs_spread(df: DataFrame) -> bool:
+    """True when a scan has fewer partitions than the cluster has cores."""
+    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Spread a scan over all cores when it has fewer partitions than the cluster's parallelism.
 
@@ -118,8 +123,8 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     Hashing by ``keys`` also lets a later deduplication on those keys reuse
     the partitioning instead of shuffling again.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    if needs_spread(df):
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
         return df.repartition(parallelism, *keys) if keys else df.repartition(parallelism)
     return df
 
