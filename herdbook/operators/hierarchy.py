@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdbook.functions.identifiers import resolve_identifier
-from herdbook.session import materialize, materialize_observed, needs_spread, spread
+from herdbook.session import materialize, materialize_bucketed, materialize_observed, needs_spread, spread
 from herdbook.sources.documents import file_verdicts, is_node, parse_elements
 
 log = logging.getLogger(__name__)
@@ -162,8 +162,15 @@ class DocumentScan:
         return file_verdicts(self.elements.select("batch_file", "status"))
 
     def accepted_occurrences(self) -> DataFrame:
-        accepted = self.verdicts().where("file_accepted").select("batch_file")
-        return self.occurrences.join(accepted, "batch_file", "left_semi")
+        """Occurrences of accepted files.
+
+        Every occurrence's file has a verdict, so this removes the rejected
+        files rather than keeping the accepted ones: the rejected set is small,
+        and adaptive execution broadcasts it from its measured size instead of
+        shuffling every occurrence by file name.
+        """
+        rejected = self.verdicts().where(~F.col("file_accepted")).select("batch_file")
+        return self.occurrences.join(rejected, "batch_file", "left_anti")
 
 
 def scan_documents(docs: DataFrame, carry: tuple[str, ...] = (), generations_per_pass: int = 4) -> DocumentScan:
@@ -233,8 +240,11 @@ def prune_repeats(occ: DataFrame, per_file: bool = False, max_rounds: int = 10_0
     winners are written every round so the lineage stays one round long.
     Returns ``batch_file, root_pos, path, visit_key``.
     """
-    positions = materialize(occ.select(*ORDER, "visit_key", parent_path(F.col("path")).alias("parent_path")),
-                            "positions")
+    # Positions are bucketed on the parent position, so each round's join with
+    # the winners shuffles only the winners, never the positions.
+    positions = materialize_bucketed(
+        occ.select("batch_file", "root_pos", parent_path(F.col("path")).alias("parent_path"), "path", "visit_key"),
+        "positions", ["batch_file", "root_pos", "parent_path"])
     winners = materialize(first_occurrence(positions, per_file), "winners")
     same_group = ["visit_key"] + (["batch_file"] if per_file else [])
     for rounds in range(1, max_rounds + 1):

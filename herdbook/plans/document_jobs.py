@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from herdbook.functions.dates import parse_date
 from herdbook.operators import approximate, hierarchy, profiling
 from herdbook.operators.hierarchy import ORDER
-from herdbook.plans import pipeline
+from herdbook.plans import importer
 from herdbook.sources import documents, tables
 
 # Reference SQL (DuckDB) for the jobs below that need no JSON traversal.
@@ -46,7 +46,7 @@ def _docs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pipeline.flatten_documents(_docs(spark, tables_dir))
+    return importer.flatten_documents(_docs(spark, tables_dir))
 
 
 def json_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,12 +104,12 @@ def unidentified_animals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flat_animal_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flat rows of the occurrences the traversal keeps, with parent identifiers."""
-    return pipeline.flat_records_from_documents(_docs(spark, tables_dir))
+    return importer.flat_records_from_documents(_docs(spark, tables_dir))
 
 
 def clean_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staging rows of one import of all documents."""
-    return pipeline.stage_documents(_docs(spark, tables_dir))
+    return importer.stage_documents(_docs(spark, tables_dir))
 
 
 def invalid_date_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,7 +145,7 @@ def manifest_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def batch_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivered file: elements, repeats, classes, acceptance, manifest presence, nodes."""
     docs = _docs(spark, tables_dir)
-    return profiling.batch_quality_summary(docs, documents.json_scan(docs), pipeline.flatten_documents(docs),
+    return profiling.batch_quality_summary(docs, documents.json_scan(docs), importer.flatten_documents(docs),
                                            tables.batch_manifest(spark, tables_dir))
 
 

@@ -6,14 +6,13 @@ Rows equal in (batch_file, line_no) are re-sent copies and count once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from herdbook.functions import (
     empty_to_null as _empty_to_null, fill_missing as _fill_missing, normalize_text as _normalize_text,
     parse_date as _parse_date, resolve_identifier as _resolve_identifier, shift_year as _shift_year)
 from herdbook.functions import duckdb_sql as sql
 from herdbook.operators import cleaning
-from herdbook.plans import pipeline
+from herdbook.plans import importer
 from herdbook.sources import tables
 
 KEY = ["batch_file", "line_no"]
@@ -141,5 +140,5 @@ def dedup_business_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reconcile_flat_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Divergences between the cleaned flat batches and the registry."""
-    return pipeline.reconcile_flat_batch(tables.flat_records(spark, tables_dir),
+    return importer.reconcile_flat_batch(tables.flat_records(spark, tables_dir),
                                          tables.registry_animals(spark, tables_dir))

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from herdbook.functions.text import strip_separator as remove_separator
 from herdbook.operators import inference, profiling, reconcile, report
-from herdbook.plans import pipeline, sequential
+from herdbook.plans import importer, sequential
 from herdbook.session import new_run_id, shared_dir
 from herdbook.sources import schemas, sinks, tables
 
 
 def _staged(spark: SparkSession, tables_dir: str, keep_order: bool = False) -> DataFrame:
-    return pipeline.stage_documents(tables.pedigree_docs(spark, tables_dir), keep_order=keep_order)
+    return importer.stage_documents(tables.pedigree_docs(spark, tables_dir), keep_order=keep_order)
 
 
 def _registry(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,7 +154,7 @@ def report_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 def import_and_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full import of all documents against a copy of the registry; returns the divergences."""
     ws = workspace(spark, tables_dir, "import")
-    result = pipeline.import_and_reconcile(tables.pedigree_docs(spark, tables_dir), ws["registry"],
+    result = importer.import_and_reconcile(tables.pedigree_docs(spark, tables_dir), ws["registry"],
                                            ws["staging"], ws["reports"])
     return result.divergences.select(*schemas.DIVERGENCE_COLUMNS)
 

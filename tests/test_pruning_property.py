@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 import brute_force as bf
 from compare import assert_same_rows
 from herdbook.operators import hierarchy
-from herdbook.plans import pipeline
+from herdbook.plans import importer
 
 IDS = ["A", "B", "C", "D", "E", "F", ""]
 
@@ -40,7 +40,7 @@ def test_pruning_matches_sequential_walk(spark, forest, partitions):
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
     try:
-        occ = pipeline.flatten_documents(docs)
+        occ = importer.flatten_documents(docs)
         kept = hierarchy.prune_repeats(occ).collect()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)

@@ -13,7 +13,7 @@ from herdbook.functions import format_date_br, format_date_iso, normalize_text,
 from herdbook.operators import cleaning, hierarchy, perturb, reconcile, report
 from herdbook.operators.hierarchy import ORDER
 from herdbook.operators.ordering import with_global_position
-from herdbook.plans import pipeline
+from herdbook.plans import importer
 from herdbook.sources import documents, sinks
 
 DOCS_SCHEMA = "batch_file string, root_pos bigint, registered_at timestamp_ntz, received_at timestamp_ntz, doc string"
@@ -71,7 +71,7 @@ def small_master(spark):
 
 
 def test_small_pedigree_counts(spark, small_docs):
-    occ = pipeline.flatten_documents(small_docs)
+    occ = importer.flatten_documents(small_docs)
     assert occ.count() == 13
     assert hierarchy.first_occurrence(occ).count() == 11
     kept = hierarchy.prune_repeats(occ)
@@ -81,7 +81,7 @@ def test_small_pedigree_counts(spark, small_docs):
 
 
 def test_small_pedigree_staging(spark, small_docs):
-    flat = pipeline.flat_records_from_documents(small_docs)
+    flat = importer.flat_records_from_documents(small_docs)
     staged = cleaning.clean_records(flat, ORDER, keep_order=True)
     rows = [tuple(r)[3:] for r in staged.orderBy(*ORDER).collect()]
     assert rows == EXPECTED_STAGING
@@ -90,7 +90,7 @@ def test_small_pedigree_staging(spark, small_docs):
 
 
 def test_small_master_reconciliation(spark, small_docs, small_master):
-    staged = pipeline.stage_documents(small_docs)
+    staged = importer.stage_documents(small_docs)
     rows = {r["Identificador"]: r for r in reconcile.divergence_rows(staged, small_master).collect()}
     assert set(rows) == {"X1", "X2", "N4"}
     assert rows["X1"]["CamposDivergentes"] == "DataNascimento"
@@ -109,10 +109,10 @@ def test_small_master_reconciliation(spark, small_docs, small_master):
 def test_import_is_idempotent(spark, small_docs, small_master, scratch_dir):
     registry = f"{scratch_dir}/registry"
     small_master.write.parquet(registry)
-    first = pipeline.import_and_reconcile(small_docs, registry, f"{scratch_dir}/staging", f"{scratch_dir}/reports")
+    first = importer.import_and_reconcile(small_docs, registry, f"{scratch_dir}/staging", f"{scratch_dir}/reports")
     assert first.added == 2
     assert spark.read.parquet(registry).count() == 7
-    second = pipeline.import_and_reconcile(small_docs, registry, f"{scratch_dir}/staging", f"{scratch_dir}/reports")
+    second = importer.import_and_reconcile(small_docs, registry, f"{scratch_dir}/staging", f"{scratch_dir}/reports")
     assert second.added == 0
     assert spark.read.parquet(registry).count() == 7
     assert sorted(map(tuple, first.divergences.collect())) == sorted(map(tuple, second.divergences.collect()))
@@ -123,7 +123,7 @@ def test_import_is_idempotent(spark, small_docs, small_master, scratch_dir):
 
 
 def test_report_sink_writes_nothing_without_divergences(spark, small_docs, scratch_dir):
-    empty = reconcile.divergence_rows(pipeline.stage_documents(small_docs),
+    empty = reconcile.divergence_rows(importer.stage_documents(small_docs),
                                       spark.createDataFrame([], REGISTRY_SCHEMA))
     assert sinks.report_sink(empty, f"{scratch_dir}/reports").count() == 0
     import os
@@ -138,14 +138,14 @@ def test_rejected_files(spark):
     docs = good.unionByName(upper).unionByName(broken)
     verdicts = {r["batch_file"]: r["file_accepted"] for r in documents.json_scan(docs).collect()}
     assert verdicts == {"a.json": True, "a.JSON": False, "c.json": False}
-    assert {r["Rgd"] for r in pipeline.flatten_documents(docs).collect()} == {"A"}
+    assert {r["Rgd"] for r in importer.flatten_documents(docs).collect()} == {"A"}
 
 
 def test_deep_tree_is_flattened_completely(spark):
     node = {"Rgd": "D10", "Nome": "fundo"}
     for depth in range(9, -1, -1):
         node = {"Rgd": f"D{depth}", "Nome": f"n{depth}", "Pai": node, "Mae": {}}
-    occ = pipeline.flatten_documents(_docs(spark, [node]))
+    occ = importer.flatten_documents(_docs(spark, [node]))
     assert occ.count() == 11
     assert occ.agg(F.max("depth")).first()[0] == 10
 
@@ -181,7 +181,7 @@ def test_shift_and_format(spark):
 def test_visit_keys_of_unidentified_nodes(spark):
     elements = [{"Sexo": "M"}, {"Nome": None, "DataNascimento": None}, {"Rgd": " ", "Rgn": "N1"},
                 {"Rgd": 7}, {"Rgn": "7", "Nome": "later"}]
-    occ = pipeline.flatten_documents(_docs(spark, elements)).orderBy("root_pos")
+    occ = importer.flatten_documents(_docs(spark, elements)).orderBy("root_pos")
     assert [r["visit_key"] for r in occ.collect()] == ["TEMP_SEM_NOME_", "TEMP_None_None", " ", "7", "7"]
     assert hierarchy.prune_repeats(occ).count() == 4
 
@@ -217,7 +217,7 @@ def test_global_position_is_dense(spark):
 
 
 def test_report_columns_carry_labels(spark, small_docs, small_master):
-    detail = report.report_detail(reconcile.divergence_rows(pipeline.stage_documents(small_docs), small_master))
+    detail = report.report_detail(reconcile.divergence_rows(importer.stage_documents(small_docs), small_master))
     labels = [report.display_label(detail, c) for c in detail.columns]
     assert labels[2] == "Data Nascimento (Banco)" and labels[4] == "Data Nascimento (Importação)"
     widths = {r["column"]: (r["max_length"], r["width"]) for r in report.column_length_profile(detail).collect()}
