@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdbook.functions.identifiers import resolve_identifier
-from herdbook.session import materialize, materialize_bucketed, materialize_observed, needs_spread, spread
+from herdbook.session import forget_table, materialize, materialize_bucketed, materialize_observed, needs_spread, spread
 from herdbook.sources.documents import file_verdicts, is_node, parse_elements
 
 log = logging.getLogger(__name__)
@@ -242,7 +242,7 @@ def prune_repeats(occ: DataFrame, per_file: bool = False, max_rounds: int = 10_0
     """
     # Positions are bucketed on the parent position, so each round's join with
     # the winners shuffles only the winners, never the positions.
-    positions = materialize_bucketed(
+    positions, positions_table = materialize_bucketed(
         occ.select("batch_file", "root_pos", parent_path(F.col("path")).alias("parent_path"), "path", "visit_key"),
         "positions", ["batch_file", "root_pos", "parent_path"])
     winners = materialize(first_occurrence(positions, per_file), "winners")
@@ -265,6 +265,7 @@ def prune_repeats(occ: DataFrame, per_file: bool = False, max_rounds: int = 10_0
         winners = winners.drop("_moved")
         if metrics["changed"] == 0:
             log.info("prune_repeats: fixed point after %d round(s)", rounds)
+            forget_table(occ.sparkSession, positions_table)
             return winners.select(*ORDER, "visit_key")
     raise RuntimeError(f"prune_repeats did not reach a fixed point in {max_rounds} rounds")
 
