@@ -105,3 +105,42 @@ def test_invalid_date_values_add_up(spark, case):
 def test_flat_reconciliation_runs_on_odd_rows(spark, case):
     assert flat_jobs.reconcile_flat_batch(spark, case["dir"]).count() >= 0
     assert registry_jobs.database_scan(spark, case["dir"]).count() == len(case["registry"])
+
+
+def _registry_keys(registry):
+    return {(r["RGD"] if r["RGD"] not in (None, "") else r["RGN"], bf.normalize(r["nome"])) for r in registry}
+
+
+def test_dangling_links_match_model(spark, case):
+    known = {s["identificador"] for s in case["staged"]}
+    known |= {r["RGD"] if r["RGD"] not in (None, "") else r["RGN"] for r in case["registry"]}
+    expected = [(s["identificador"], s["nome"], link, s[col]) for s in case["staged"]
+                for link, col in (("Pai", "paiId"), ("Mae", "maeId")) if s[col] is not None and s[col] not in known]
+    got = reconcile_jobs.dangling_parent_links(spark, case["dir"]).collect()
+    assert_same_rows([tuple(r) for r in got], expected, "dangling_parent_links")
+
+
+def test_per_batch_profiles_match_model(spark, case):
+    keys = _registry_keys(case["registry"])
+    rows = bf.reconcile(case["staged"], case["registry"])
+    by_key = {}
+    for r in rows:
+        by_key.setdefault((r[0], r[1]), []).append(r)
+    per_batch, coverage = {}, {}
+    for s in case["staged"]:
+        key = (s["identificador"], s["nome"])
+        f = s["batch_file"]
+        cov = coverage.setdefault(f, [0, 0, 0, 0])
+        cov[0] += 1
+        cov[1 if key not in keys else 2] += 1
+        if by_key.get(key):
+            cov[3] += 1
+            b = per_batch.setdefault(f, [0, 0, 0])
+            for r in by_key[key]:
+                b[0] += 1
+                b[1] += r[6]
+                b[2] += r[7]
+    got = reconcile_jobs.divergences_by_batch(spark, case["dir"]).collect()
+    assert_same_rows([tuple(r) for r in got], [(f, *v) for f, v in per_batch.items()], "divergences_by_batch")
+    got = reconcile_jobs.reconciliation_coverage(spark, case["dir"]).collect()
+    assert_same_rows([tuple(r) for r in got], [(f, *v) for f, v in coverage.items()], "reconciliation_coverage")
