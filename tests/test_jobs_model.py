@@ -186,3 +186,33 @@ def test_name_model_beats_the_majority_on_held_out_rows(spark, tables):
     accuracy = predicted.agg(F.avg((F.col("sex") == F.col("truth")).cast("double"))).first()[0]
     majority = test.groupBy("truth").count().agg(F.max("count") / F.sum("count")).first()[0]
     assert accuracy >= majority
+
+
+def test_sequential_import_resumes(spark, tables, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from herdbook.plans import sequential
+    from herdbook.sources import tables as table_io
+    docs = table_io.pedigree_docs(spark, tables["dir"])
+    manifest = table_io.batch_manifest(spark, tables["dir"])
+    registry = table_io.registry_animals(spark, tables["dir"])
+
+    def run(name, manifest_rows):
+        root = f"{scratch_dir}/{name}"
+        return sequential.sequential_batch_import(docs, manifest_rows, f"{root}/registry", f"{root}/state",
+                                                  f"{root}/reports"), root
+
+    registry.write.parquet(f"{scratch_dir}/whole/registry")
+    whole, _ = run("whole", manifest)
+    expected = sorted(map(tuple, whole.collect()))
+    # A sequence stopped after its earliest half of the files, then started again with all of them.
+    registry.write.parquet(f"{scratch_dir}/split/registry")
+    order = sorted(r["submitted_at"] for r in manifest.select("submitted_at").collect())
+    early = manifest.where(F.col("submitted_at") <= F.lit(order[len(order) // 2]))
+    run("split", early)
+    resumed, root = run("split", manifest)
+    assert sorted(map(tuple, resumed.collect())) == expected
+    again, _ = run("split", manifest)
+    assert sorted(map(tuple, again.collect())) == expected
+    ids = [r["animal_id"] for r in spark.read.parquet(f"{root}/registry").collect()]
+    assert len(ids) == len(set(ids)) == registry.count() + len(expected)
