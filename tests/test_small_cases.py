@@ -223,3 +223,12 @@ def test_report_columns_carry_labels(spark, small_docs, small_master):
     widths = {r["column"]: (r["max_length"], r["width"]) for r in report.column_length_profile(detail).collect()}
     assert widths["ID"] == (2, 4)
     assert widths["Campos Divergentes"] == (19, 21)
+
+
+def test_empty_input_imports_nothing(spark, small_master, scratch_dir):
+    registry = f"{scratch_dir}/registry"
+    small_master.write.parquet(registry)
+    empty = spark.createDataFrame([], DOCS_SCHEMA)
+    result = importer.import_and_reconcile(empty, registry, f"{scratch_dir}/staging", f"{scratch_dir}/reports")
+    assert result.added == 0 and result.divergences.count() == 0 and result.staging.count() == 0
+    assert spark.read.parquet(registry).count() == 5
