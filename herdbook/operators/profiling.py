@@ -143,3 +143,26 @@ def dangling_parent_links(staged: DataFrame, registry: DataFrame) -> DataFrame:
              .unionByName(registry.select(resolve_identifier("RGD", "RGN").alias("parent_id")))
              .where(F.col("parent_id").isNotNull()).distinct())
     return links.join(known, "parent_id", "left_anti").select("identificador", "nome", "link", "parent_id")
+
+
+def parent_role_conflicts(registry: DataFrame) -> DataFrame:
+    """Registered animals whose sex contradicts how the registry names them as parents.
+
+    One row per registry identifier that is named as a father while registered
+    'F', as a mother while registered 'M', or as both father and mother:
+    ``identificador, sexo, as_father, as_mother`` (row counts naming it).
+    The role counts are grouped per parent identifier before joining, so a
+    sire named in a third of all rows is one row here.
+    """
+    roles = registry.select(F.inline(F.array(
+        F.struct(F.col("paiId").alias("identificador"), F.lit(1).alias("f"), F.lit(0).alias("m")),
+        F.struct(F.col("maeId").alias("identificador"), F.lit(0).alias("f"), F.lit(1).alias("m")))))
+    roles = (roles.where(F.col("identificador").isNotNull() & (F.col("identificador") != F.lit("")))
+             .groupBy("identificador").agg(F.sum("f").cast("bigint").alias("as_father"),
+                                            F.sum("m").cast("bigint").alias("as_mother")))
+    animals = database_scan(registry).where(F.col("identificador").isNotNull()).select("identificador", "sexo")
+    joined = animals.join(roles, "identificador")
+    conflict = (((F.col("as_father") > 0) & (F.col("sexo") == F.lit("F")))
+                | ((F.col("as_mother") > 0) & (F.col("sexo") == F.lit("M")))
+                | ((F.col("as_father") > 0) & (F.col("as_mother") > 0)))
+    return joined.where(conflict).select("identificador", "sexo", "as_father", "as_mother")

@@ -19,6 +19,17 @@ DUPLICATE_KEYS_SQL = (f"SELECT identificador, nome, CAST(count(*) AS BIGINT) AS
 TOP_SIRES_SQL = ("SELECT CAST(row_number() OVER (ORDER BY progeny DESC, paiId) AS INT) AS rank, paiId, progeny FROM "
                  "(SELECT paiId, CAST(count(*) AS BIGINT) AS progeny FROM registry_animals "
                  "WHERE paiId IS NOT NULL AND paiId <> '' GROUP BY paiId) ORDER BY progeny DESC, paiId LIMIT 20")
+PARENT_ROLE_CONFLICTS_SQL = f"""
+WITH roles AS (
+  SELECT identificador, CAST(sum(f) AS BIGINT) AS as_father, CAST(sum(m) AS BIGINT) AS as_mother FROM (
+    SELECT paiId AS identificador, 1 AS f, 0 AS m FROM registry_animals
+    UNION ALL SELECT maeId, 0, 1 FROM registry_animals)
+  WHERE identificador IS NOT NULL AND identificador <> '' GROUP BY identificador),
+animals AS (SELECT {sql.identifier()} AS identificador, {sql.normalize('sexo')} AS sexo FROM registry_animals
+            WHERE {sql.identifier()} IS NOT NULL)
+SELECT a.identificador, a.sexo, r.as_father, r.as_mother FROM animals a JOIN roles r USING (identificador)
+WHERE (r.as_father > 0 AND a.sexo = 'F') OR (r.as_mother > 0 AND a.sexo = 'M') OR (r.as_father > 0 AND r.as_mother > 0)
+"""
 FORMATTED_DATES_SQL = ("SELECT animal_id, strftime(dataNascimento, '%d/%m/%Y') AS date_br, "
                        "strftime(dataNascimento, '%Y-%m-%dT%H:%M:%S') AS date_iso FROM registry_animals")
 
@@ -42,6 +53,11 @@ def top_sires_by_progeny(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.top_sires_by_progeny(_registry(spark, tables_dir))
 
 
+def parent_role_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered animals whose sex contradicts their role as a father or mother."""
+    return profiling.parent_role_conflicts(_registry(spark, tables_dir))
+
+
 def format_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registry birth dates as day-first text and as ISO text."""
     reg = _registry(spark, tables_dir)
