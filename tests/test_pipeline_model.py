@@ -144,3 +144,59 @@ def test_per_batch_profiles_match_model(spark, case):
     assert_same_rows([tuple(r) for r in got], [(f, *v) for f, v in per_batch.items()], "divergences_by_batch")
     got = reconcile_jobs.reconciliation_coverage(spark, case["dir"]).collect()
     assert_same_rows([tuple(r) for r in got], [(f, *v) for f, v in coverage.items()], "reconciliation_coverage")
+
+
+def test_document_profiles_match_model(spark, case):
+    import collections
+    docs = case["docs"]
+    elems = bf.elements(docs)
+    accepted = bf.accepted_files(elems)
+    manifest = {r[0] for r in duckdb.connect().execute(
+        f"SELECT batch_file FROM '{case['dir']}/batch_manifest.parquet'").fetchall()}
+    rows_per_file = collections.Counter(d[0] for d in docs)
+    nodes_per_file = collections.Counter(r["batch_file"] for r in case["all"])
+    expected = []
+    for f in rows_per_file:
+        statuses = collections.Counter(s for (ff, _), (s, _) in elems.items() if ff == f)
+        n = sum(statuses.values())
+        expected.append((f, n, rows_per_file[f] - n, statuses["object"], statuses["empty"], statuses["other"],
+                         statuses["malformed"], f in accepted, f in manifest, nodes_per_file[f] if f in accepted else 0))
+    got = document_jobs.batch_quality_summary(spark, case["dir"]).collect()
+    assert_same_rows([tuple(r) for r in got], expected, "batch_quality_summary")
+
+    roots = bf.roots(docs)
+    got = document_jobs.root_explode(spark, case["dir"]).collect()
+    assert_same_rows([tuple(r) for r in got], [(f, p, i + 1) for i, (f, p, _) in enumerate(roots)], "root_explode")
+
+
+def test_identifier_profiles_match_model(spark, case):
+    groups = {}
+    for r in case["all"]:
+        ident = r["RGD"] if r["RGD"] is not None else r["RGN"]
+        if ident in (None, ""):
+            continue
+        g = groups.setdefault(ident, [0, set(), set(), set()])
+        g[0] += 1
+        g[1].add(bf.normalize(r["nome"]))
+        born = bf.parse_date(r["dataNascimento"])
+        g[2].add(born.date() if born else None)
+        g[3].add(bf.normalize(r["sexo"]))
+    expected = [(k, g[0], len(g[1]), len(g[2]), len(g[3])) for k, g in groups.items()
+                if len(g[1]) > 1 or len(g[2]) > 1 or len(g[3]) > 1]
+    got = document_jobs.identifier_conflicts(spark, case["dir"]).collect()
+    assert_same_rows([tuple(r) for r in got], expected, "identifier_conflicts")
+    unidentified = [(r["batch_file"], r["root_pos"], r["path"], r["visit_key"], r["nome"], r["dataNascimento"])
+                    for r in case["all"] if (r["RGD"] if r["RGD"] is not None else r["RGN"]) in (None, "")]
+    got = document_jobs.unidentified_animals(spark, case["dir"]).collect()
+    assert_same_rows([tuple(r) for r in got], unidentified, "unidentified_animals")
+
+
+def test_staging_profiles_match_model(spark, case):
+    import collections
+    sample = [tuple(s[c] for c in STAGING) for s in case["staged"]
+              if bf.unit_draw(0, "audit", s["identificador"], s["nome"]) < 0.01]
+    got = document_jobs.audit_sample(spark, case["dir"]).collect()
+    assert_same_rows([tuple(r) for r in got], sample, "audit_sample")
+    sexes = collections.Counter(s["sexo"] for s in case["staged"])
+    got = document_jobs.sex_value_profile(spark, case["dir"]).collect()
+    assert_same_rows([tuple(r) for r in got], list(sexes.items()), "sex_value_profile")
