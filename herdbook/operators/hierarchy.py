@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from herdbook.functions.identifiers import resolve_identifier
 from herdbook.session import forget_table, materialize, materialize_bucketed, materialize_observed, needs_spread, spread
-from herdbook.sources.documents import file_verdicts, is_node, parse_elements
+from herdbook.sources.documents import file_acceptance, is_node, parse_elements
 
 log = logging.getLogger(__name__)
 
@@ -88,7 +88,7 @@ def _unroll(anchors: DataFrame, rels: list[str], depth: int, carry: tuple[str, .
 
     With ``with_status`` every anchor (a document element) also yields one
     row with a null ``path`` and its element ``status``, so that element
-    classes and file verdicts come from the same single parse.
+    classes and file acceptance come from the same single parse.
     """
     candidates = F.array(*[
         F.struct(F.lit(r).alias("rel"), F.try_variant_get(F.col("node"), _json_path(r), "variant").alias("n"))
@@ -157,19 +157,19 @@ class DocumentScan:
     occurrences: DataFrame
     elements: DataFrame
 
-    def verdicts(self) -> DataFrame:
+    def acceptance(self) -> DataFrame:
         """Per file: ``batch_file, file_accepted, reason``."""
-        return file_verdicts(self.elements.select("batch_file", "status"))
+        return file_acceptance(self.elements.select("batch_file", "status"))
 
     def accepted_occurrences(self) -> DataFrame:
         """Occurrences of accepted files.
 
-        Every occurrence's file has a verdict, so this removes the rejected
+        Every occurrence's file has an acceptance row, so this removes the rejected
         files rather than keeping the accepted ones: the rejected set is small,
         and adaptive execution broadcasts it from its measured size instead of
         shuffling every occurrence by file name.
         """
-        rejected = self.verdicts().where(~F.col("file_accepted")).select("batch_file")
+        rejected = self.acceptance().where(~F.col("file_accepted")).select("batch_file")
         return self.occurrences.join(rejected, "batch_file", "left_anti")
 
 
@@ -178,7 +178,7 @@ def scan_documents(docs: DataFrame, carry: tuple[str, ...] = (), generations_per
 
     ``docs`` has the document table's shape (``batch_file, root_pos, doc``
     and any ``carry`` columns). The first pass writes the element classes
-    alongside the nodes, so file verdicts are aggregated from that narrow
+    alongside the nodes, so file acceptance are aggregated from that narrow
     table and the JSON text is never parsed or shuffled twice.
     """
     source = docs.select("batch_file", "root_pos", *carry, "doc")

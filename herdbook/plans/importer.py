@@ -67,7 +67,7 @@ def import_and_reconcile(docs: DataFrame, registry_path: str, staging_root: str,
     spark = docs.sparkSession
     run_id = run_id or new_run_id()
     scan = hierarchy.scan_documents(docs)
-    rejected = log_rejected(scan.verdicts().where(~F.col("file_accepted")).select("batch_file", "reason"))
+    rejected = log_rejected(scan.acceptance().where(~F.col("file_accepted")).select("batch_file", "reason"))
     invalid = Observation(f"invalid_dates_{run_id}")
     staging = staging_overwrite(stage_documents(docs, scan=scan, observation=invalid), staging_root, run_id)
     invalid_dates = invalid.get.get("invalid_dates", 0)

@@ -51,7 +51,7 @@ def name_accepted(batch_file: Column) -> Column:
     return batch_file.endswith(ACCEPTED_SUFFIX)
 
 
-def file_verdicts(statuses: DataFrame) -> DataFrame:
+def file_acceptance(statuses: DataFrame) -> DataFrame:
     """One row per file: accepted, and the reason when it is not.
 
     ``statuses`` holds ``batch_file`` and ``status`` per element. The
@@ -81,14 +81,14 @@ def json_scan(docs: DataFrame) -> DataFrame:
     elements = (parse_elements(docs.select("batch_file", "root_pos", "doc"))
                 .select("batch_file", "root_pos", "status")
                 .dropDuplicates(["batch_file", "root_pos"]))
-    verdicts = file_verdicts(elements).select("batch_file", "file_accepted")
-    return elements.join(verdicts, "batch_file").select("batch_file", "root_pos", "status", "file_accepted")
+    accepted_files = file_acceptance(elements).select("batch_file", "file_accepted")
+    return elements.join(accepted_files, "batch_file").select("batch_file", "root_pos", "status", "file_accepted")
 
 
 def rejected_files(docs: DataFrame) -> DataFrame:
     """The files an import refuses, with the reason (bad name or invalid JSON elements)."""
     statuses = parse_elements(docs.select("batch_file", "root_pos", "doc")).select("batch_file", "status")
-    return file_verdicts(statuses).where(~F.col("file_accepted")).select("batch_file", "reason")
+    return file_acceptance(statuses).where(~F.col("file_accepted")).select("batch_file", "reason")
 
 
 def warn_rejected(docs: DataFrame, shown: int = 100) -> DataFrame:
@@ -113,9 +113,9 @@ def accepted_roots(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     flattening deduplicates its much narrower output instead.
     """
     parsed = parse_elements(docs.select("batch_file", "root_pos", *carry, "doc"))
-    verdicts = file_verdicts(parsed.select("batch_file", "status")).where("file_accepted").select("batch_file")
+    accepted_files = file_acceptance(parsed.select("batch_file", "status")).where("file_accepted").select("batch_file")
     roots = parsed.where(F.col("status") == OBJECT)
-    return roots.join(verdicts, "batch_file", "left_semi").select("batch_file", "root_pos", *carry, "node")
+    return roots.join(accepted_files, "batch_file", "left_semi").select("batch_file", "root_pos", *carry, "node")
 
 
 def root_explode(scan: DataFrame) -> DataFrame:

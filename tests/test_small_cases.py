@@ -136,8 +136,8 @@ def test_rejected_files(spark):
     broken = spark.createDataFrame([("c.json", 0, None, dt.datetime(2025, 1, 1), '{"Rgd": "C"'),
                                     ("c.json", 1, None, dt.datetime(2025, 1, 1), '{"Rgd": "D"}')], DOCS_SCHEMA)
     docs = good.unionByName(upper).unionByName(broken)
-    verdicts = {r["batch_file"]: r["file_accepted"] for r in documents.json_scan(docs).collect()}
-    assert verdicts == {"a.json": True, "a.JSON": False, "c.json": False}
+    accepted_files = {r["batch_file"]: r["file_accepted"] for r in documents.json_scan(docs).collect()}
+    assert accepted_files == {"a.json": True, "a.JSON": False, "c.json": False}
     assert {r["Rgd"] for r in importer.flatten_documents(docs).collect()} == {"A"}
 
 
