@@ -18,7 +18,7 @@ from herdbook.operators.cleaning import clean_records
 from herdbook.operators import hierarchy
 from herdbook.operators.hierarchy import ORDER, flat_animal_records, prune_repeats
 from herdbook.operators.reconcile import divergence_rows
-from herdbook.session import materialize, new_run_id
+from herdbook.session import materialize_observed, new_run_id
 from herdbook.sources import schemas
 from herdbook.sources.documents import log_rejected
 from herdbook.sources.sinks import master_append, report_sink, staging_overwrite
@@ -74,8 +74,9 @@ def import_and_reconcile(docs: DataFrame, registry_path: str, staging_root: str,
     if invalid_dates:
         log.warning("%d animal(s) with an invalid birth date were dropped", invalid_dates)
     registry = spark.read.schema(schemas.REGISTRY).parquet(registry_path)
-    divergences = materialize(divergence_rows(staging, registry), "divergences")
-    report_sink(divergences, report_dir, run_id)
+    divergences, seen = materialize_observed(divergence_rows(staging, registry), "divergences",
+                                             rows=F.count(F.lit(1)))
+    report_sink(divergences, report_dir, run_id, rows=seen["rows"])
     added = master_append(staging, registry_path)
     return ImportResult(run_id, staging, divergences, added, rejected, invalid_dates)
 

@@ -83,16 +83,18 @@ def write_report_tables(divergences: DataFrame, folder: str, by: tuple[str, ...]
         writer.option("encoding", "UTF-8").csv(f"{folder}/{name}")
 
 
-def report_sink(divergences: DataFrame, out_dir: str, run_id: str | None = None) -> DataFrame:
+def report_sink(divergences: DataFrame, out_dir: str, run_id: str | None = None,
+                rows: int | None = None) -> DataFrame:
     """Write the report tables of one run; return the summary rows.
 
     Writes ``Detalhado``, ``Resumo`` and ``Estatísticas`` as CSV with the
     display labels as headers under ``<out_dir>/Relatorio_Divergencias_<run_id>/``.
     With no divergences nothing is written and no rows are returned. A run
-    never overwrites another run's folder.
+    never overwrites another run's folder. ``rows``, when the caller already
+    knows the number of divergences, saves the emptiness check.
     """
     spark = divergences.sparkSession
-    if divergences.isEmpty():
+    if (rows == 0) if rows is not None else divergences.isEmpty():
         log.info("no divergences found; no report written")
         return spark.createDataFrame([], "Metrica string, Valor bigint")
     folder = f"{out_dir.rstrip('/')}/{REPORT_PREFIX}{run_id or new_run_id()}"
