@@ -170,3 +170,12 @@ def sequential_batch_import(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sequential.sequential_batch_import(tables.pedigree_docs(spark, tables_dir),
                                               tables.batch_manifest(spark, tables_dir), ws["registry"],
                                               f"{ws['root']}/state", ws["reports"])
+
+
+def batch_import_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the sequential per-file import, then report per file its run order and animals appended."""
+    ws = workspace(spark, tables_dir, "batch_import_history")
+    manifest = tables.batch_manifest(spark, tables_dir)
+    sequential.sequential_batch_import(tables.pedigree_docs(spark, tables_dir), manifest, ws["registry"],
+                                       f"{ws['root']}/state", ws["reports"])
+    return sequential.import_history(spark, f"{ws['root']}/state", manifest)

@@ -68,6 +68,14 @@ def test_sequential_import_matches_a_loop_of_runs(spark, tables):
     expected = bf.sequential_import(tables["docs"], manifest, tables["registry"])
     got = reconcile_jobs.sequential_batch_import(spark, tables["dir"]).collect()
     assert_same_rows([tuple(r) for r in got], expected, "sequential_batch_import")
+    ok = bf.accepted_files(bf.elements(tables["docs"]))
+    runs = sorted((f for f in ok if f in manifest), key=lambda f: (manifest[f], f.encode()))
+    per_file = {}
+    for row in expected:
+        per_file[row[0]] = per_file.get(row[0], 0) + 1
+    history = reconcile_jobs.batch_import_history(spark, tables["dir"]).collect()
+    assert_same_rows([tuple(r) for r in history],
+                     [(i + 1, f, manifest[f], per_file.get(f, 0)) for i, f in enumerate(runs)], "batch_import_history")
 
 
 def test_injection_counts_and_round_trip(spark, tables):
