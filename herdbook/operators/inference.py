@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from herdbook.functions.text import normalize_text
+from herdbook.operators.profiling import parent_roles
 from herdbook.operators.scalars import with_scalars
 
 KNOWN_SEXES = ["M", "F"]
@@ -73,23 +74,18 @@ def predict_by_name(targets: DataFrame, model: tuple[DataFrame, DataFrame], key:
     return best.select(*key, "sex", F.exp(F.col("top") - F.col("norm")).alias("probability"))
 
 
-def parent_roles(*frames: DataFrame) -> DataFrame:
-    """Sex implied by appearing as a father or a mother in any of ``frames`` (``paiId``/``maeId``)."""
-    roles = None
-    for df in frames:
-        part = df.select(F.inline(F.array(F.struct(F.col("paiId").alias("identificador"), F.lit("M").alias("sex")),
-                                           F.struct(F.col("maeId").alias("identificador"), F.lit("F").alias("sex")))))
-        roles = part if roles is None else roles.unionByName(part)
-    roles = roles.where(F.col("identificador").isNotNull() & (F.col("identificador") != F.lit("")))
-    per_id = roles.groupBy("identificador").agg(F.count_distinct("sex").alias("kinds"), F.first("sex").alias("sex"))
-    return per_id.where(F.col("kinds") == 1).select("identificador", "sex")
+def role_sex(*frames: DataFrame) -> DataFrame:
+    """Sex implied by being named only as a father ('M') or only as a mother ('F') in ``frames``."""
+    roles = parent_roles(*frames)
+    return roles.where((F.col("as_father") > 0) != (F.col("as_mother") > 0)).select(
+        "identificador", F.when(F.col("as_father") > 0, F.lit("M")).otherwise(F.lit("F")).alias("sex"))
 
 
 def infer_missing_sex(staged: DataFrame, registry: DataFrame) -> DataFrame:
     """Staged animals whose sex is not 'M' or 'F', with an inferred sex, its method and confidence."""
     targets = staged.where(~F.col("sexo").isin(KNOWN_SEXES)).select("identificador", "nome", "sexo")
     key = ["identificador", "nome"]
-    by_role = parent_roles(registry, staged)
+    by_role = role_sex(registry, staged)
     by_name = predict_by_name(targets, train_name_model(registry), key)
     joined = (targets.join(by_role.withColumnRenamed("sex", "role_sex"), "identificador", "left")
               .join(by_name, key, "left"))

@@ -154,15 +154,46 @@ def parent_role_conflicts(registry: DataFrame) -> DataFrame:
     The role counts are grouped per parent identifier before joining, so a
     sire named in a third of all rows is one row here.
     """
-    roles = registry.select(F.inline(F.array(
-        F.struct(F.col("paiId").alias("identificador"), F.lit(1).alias("f"), F.lit(0).alias("m")),
-        F.struct(F.col("maeId").alias("identificador"), F.lit(0).alias("f"), F.lit(1).alias("m")))))
-    roles = (roles.where(F.col("identificador").isNotNull() & (F.col("identificador") != F.lit("")))
-             .groupBy("identificador").agg(F.sum("f").cast("bigint").alias("as_father"),
-                                            F.sum("m").cast("bigint").alias("as_mother")))
+    roles = parent_roles(registry)
     animals = database_scan(registry).where(F.col("identificador").isNotNull()).select("identificador", "sexo")
     joined = animals.join(roles, "identificador")
     conflict = (((F.col("as_father") > 0) & (F.col("sexo") == F.lit("F")))
                 | ((F.col("as_mother") > 0) & (F.col("sexo") == F.lit("M")))
                 | ((F.col("as_father") > 0) & (F.col("as_mother") > 0)))
     return joined.where(conflict).select("identificador", "sexo", "as_father", "as_mother")
+
+
+def parent_roles(*frames: DataFrame) -> DataFrame:
+    """Per identifier named as a parent in any of ``frames`` (``paiId``/``maeId``): how often as father, as mother."""
+    roles = None
+    for df in frames:
+        part = df.select(F.inline(F.array(
+            F.struct(F.col("paiId").alias("identificador"), F.lit(1).alias("f"), F.lit(0).alias("m")),
+            F.struct(F.col("maeId").alias("identificador"), F.lit(0).alias("f"), F.lit(1).alias("m")))))
+        roles = part if roles is None else roles.unionByName(part)
+    return (roles.where(F.col("identificador").isNotNull() & (F.col("identificador") != F.lit("")))
+            .groupBy("identificador").agg(F.sum("f").cast("bigint").alias("as_father"),
+                                           F.sum("m").cast("bigint").alias("as_mother")))
+
+
+def sex_conflicts_by_batch(occurrences: DataFrame, registry: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Per delivered file: nodes whose sex contradicts how the documents and the registry name them as parents.
+
+    A node conflicts when its normalized sex is 'F' and its identifier is named
+    as a father anywhere, or 'M' and named as a mother. Returns
+    ``batch_file, association, conflicting_nodes, animals`` (distinct identifiers),
+    for files with at least one conflict; association is null for files missing
+    from the manifest.
+    """
+    roles = parent_roles(occurrences, registry)
+    nodes = occurrences.select("batch_file", resolve_identifier("Rgd", "Rgn").alias("identificador"),
+                               normalize_text("Sexo").alias("sexo"))
+    nodes = nodes.where(F.col("identificador").isNotNull() & (F.col("identificador") != F.lit("")))
+    joined = nodes.join(roles, "identificador")
+    conflict = (((F.col("sexo") == F.lit("F")) & (F.col("as_father") > 0))
+                | ((F.col("sexo") == F.lit("M")) & (F.col("as_mother") > 0)))
+    per_file = (joined.where(conflict).groupBy("batch_file")
+                .agg(F.count("*").cast("bigint").alias("conflicting_nodes"),
+                     F.count_distinct("identificador").cast("bigint").alias("animals")))
+    return (per_file.join(manifest.select("batch_file", "association"), "batch_file", "left")
+            .select("batch_file", "association", "conflicting_nodes", "animals"))

@@ -173,3 +173,9 @@ def approx_distinct_animals_by_batch(spark: SparkSession, tables_dir: str) -> Da
 def approx_top_sires(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sires that father at least 1% of the animal occurrences in the documents."""
     return approximate.frequent_sires(_occurrences(spark, tables_dir))
+
+
+def sex_conflicts_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file, nodes whose sex contradicts their role as a father or mother."""
+    return profiling.sex_conflicts_by_batch(_occurrences(spark, tables_dir), tables.registry_animals(spark, tables_dir),
+                                            tables.batch_manifest(spark, tables_dir))

@@ -200,3 +200,29 @@ def test_staging_profiles_match_model(spark, case):
     sexes = collections.Counter(s["sexo"] for s in case["staged"])
     got = document_jobs.sex_value_profile(spark, case["dir"]).collect()
     assert_same_rows([tuple(r) for r in got], list(sexes.items()), "sex_value_profile")
+
+
+def test_sex_conflicts_by_batch_match_model(spark, case):
+    import collections
+    father, mother = collections.Counter(), collections.Counter()
+    for r in case["all"]:
+        father[r["paiId"]] += r["paiId"] not in (None, "")
+        mother[r["maeId"]] += r["maeId"] not in (None, "")
+    for r in case["registry"]:
+        father[r["paiId"]] += r["paiId"] not in (None, "")
+        mother[r["maeId"]] += r["maeId"] not in (None, "")
+    manifest = dict(duckdb.connect().execute(
+        f"SELECT batch_file, association FROM '{case['dir']}/batch_manifest.parquet'").fetchall())
+    per_file = {}
+    for r in case["all"]:
+        ident = r["RGD"] if r["RGD"] is not None else r["RGN"]
+        sexo = bf.normalize(r["sexo"])
+        if ident in (None, ""):
+            continue
+        if (sexo == "F" and father[ident] > 0) or (sexo == "M" and mother[ident] > 0):
+            entry = per_file.setdefault(r["batch_file"], [0, set()])
+            entry[0] += 1
+            entry[1].add(ident)
+    expected = [(f, manifest.get(f), n, len(ids)) for f, (n, ids) in per_file.items()]
+    got = document_jobs.sex_conflicts_by_batch(spark, case["dir"]).collect()
+    assert_same_rows([tuple(r) for r in got], expected, "sex_conflicts_by_batch")
