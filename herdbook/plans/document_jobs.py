@@ -13,6 +13,7 @@ from herdbook.functions.dates import parse_date
 from herdbook.operators import approximate, hierarchy, profiling
 from herdbook.operators.hierarchy import ORDER
 from herdbook.plans import importer
+from herdbook.session import materialize
 from herdbook.sources import documents, tables
 
 # Reference SQL (DuckDB) for the jobs below that need no JSON traversal.
@@ -50,10 +51,16 @@ def _occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def json_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each element's class (object, empty, other, malformed) and its file's acceptance."""
-    docs = _docs(spark, tables_dir)
-    documents.warn_rejected(docs)
-    return documents.json_scan(docs)
+    """Each element's class (object, empty, other, malformed) and its file's acceptance.
+
+    The documents are parsed once; the rejected files are logged from the
+    written element classes, which also give the result.
+    """
+    scan = materialize(documents.json_scan(_docs(spark, tables_dir)), "element_classes")
+    rejected = (documents.file_acceptance(scan.select("batch_file", "status"))
+                .where(~F.col("file_accepted")).select("batch_file", "reason"))
+    documents.log_rejected(rejected)
+    return scan
 
 
 def root_explode(spark: SparkSession, tables_dir: str) -> DataFrame:
