@@ -162,12 +162,20 @@ def audit_sample(spark: SparkSession, tables_dir: str, seed: int = 0, rate: floa
 
 
 def approx_birth_date_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated birth date quartiles of top-level animals per breed association."""
-    roots = documents.accepted_roots(_docs(spark, tables_dir))
-    births = (roots.select("batch_file", "root_pos",
-                           F.to_date(parse_date(F.try_variant_get("node", "$.DataNascimento", "string")))
-                           .alias("birth"))
-              .dropDuplicates(["batch_file", "root_pos"]))
+    """Estimated birth date quartiles of top-level animals per breed association.
+
+    Each document is parsed once into a narrow written table (element class
+    and birth day), from which both file acceptance and the births come.
+    """
+    parsed = documents.parse_elements(_docs(spark, tables_dir).select("batch_file", "root_pos", "doc"))
+    roots = materialize(parsed.select(
+        "batch_file", "root_pos", "status",
+        F.to_date(parse_date(F.try_variant_get("node", "$.DataNascimento", "string"))).alias("birth"))
+        .dropDuplicates(["batch_file", "root_pos"]), "root_births")
+    rejected = (documents.file_acceptance(roots.select("batch_file", "status"))
+                .where(~F.col("file_accepted")).select("batch_file"))
+    births = (roots.where(F.col("status") == documents.OBJECT).join(rejected, "batch_file", "left_anti")
+              .select("batch_file", "birth"))
     manifest = tables.batch_manifest(spark, tables_dir).select("batch_file", "association")
     return approximate.birth_date_quantiles(births.join(manifest, "batch_file"))
 

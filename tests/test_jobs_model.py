@@ -224,3 +224,26 @@ def test_sequential_import_resumes(spark, tables, scratch_dir):
     assert sorted(map(tuple, again.collect())) == expected
     ids = [r["animal_id"] for r in spark.read.parquet(f"{root}/registry").collect()]
     assert len(ids) == len(set(ids)) == registry.count() + len(expected)
+
+
+def test_birth_date_quartiles_are_within_one_percent_of_rank(spark, data_root):
+    tables_dir = os.path.join(data_root, "sf0.01")
+    docs = duckdb.connect().execute(f"SELECT batch_file, root_pos, doc FROM '{tables_dir}/pedigree_docs.parquet'").fetchall()
+    manifest = dict(duckdb.connect().execute(
+        f"SELECT batch_file, association FROM '{tables_dir}/batch_manifest.parquet'").fetchall())
+    births = {}
+    for f, _, node in bf.roots(docs):
+        born = bf.parse_date(bf.text(node.get("DataNascimento")))
+        if born is not None and f in manifest:
+            births.setdefault(manifest[f], []).append(born.date())
+    got = {r["association"]: r for r in document_jobs.approx_birth_date_quantiles(spark, tables_dir).collect()}
+    assert set(got) == set(births)
+    for association, days in births.items():
+        days.sort()
+        n = len(days)
+        for q, column in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75")):
+            value = got[association][column]
+            low = sum(d < value for d in days)
+            high = sum(d <= value for d in days)
+            target = q * n
+            assert low - 0.01 * n <= target <= high + 0.01 * n, (association, column)
