@@ -43,7 +43,8 @@ def manifest_gaps(docs: DataFrame, manifest: DataFrame) -> DataFrame:
     both = delivered.join(announced, "batch_file", "full_outer")
     return (both.where(F.col("rows").isNull() | F.col("announced").isNull())
             .select("batch_file",
-                    F.when(F.col("rows").isNull(), F.lit("no_documents")).otherwise(F.lit("not_in_manifest")).alias("gap"),
+                    F.when(F.col("rows").isNull(), F.lit("no_documents"))
+                    .otherwise(F.lit("not_in_manifest")).alias("gap"),
                     F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")))
 
 

@@ -28,7 +28,8 @@ MANIFEST_GAPS_SQL = (
     "SELECT coalesce(d.batch_file, m.batch_file) AS batch_file, "
     "CASE WHEN d.batch_file IS NULL THEN 'no_documents' ELSE 'not_in_manifest' END AS gap, "
     "CAST(coalesce(d.n, 0) AS BIGINT) AS rows FROM (SELECT batch_file, count(*) AS n FROM pedigree_docs GROUP BY 1) d "
-    "FULL OUTER JOIN batch_manifest m ON d.batch_file = m.batch_file WHERE d.batch_file IS NULL OR m.batch_file IS NULL")
+    "FULL OUTER JOIN batch_manifest m ON d.batch_file = m.batch_file "
+    "WHERE d.batch_file IS NULL OR m.batch_file IS NULL")
 ELEMENT_CLASSES_SQL = """
 WITH e AS (SELECT DISTINCT batch_file, root_pos, doc FROM pedigree_docs),
 c AS (SELECT batch_file, root_pos,

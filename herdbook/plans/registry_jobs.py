@@ -13,7 +13,8 @@ from herdbook.sources import tables
 REGISTRY_SCAN_SQL = (f"SELECT animal_id, {sql.identifier()} AS identificador, {sql.normalize('nome')} AS nome, "
                      f"{sql.normalize('sexo')} AS sexo, CAST(dataNascimento AS DATE) AS dataNascimento, paiId, maeId "
                      f"FROM registry_animals")
-DUPLICATE_KEYS_SQL = (f"SELECT identificador, nome, CAST(count(*) AS BIGINT) AS rows, list_sort(list(animal_id)) AS animal_ids "
+DUPLICATE_KEYS_SQL = (f"SELECT identificador, nome, CAST(count(*) AS BIGINT) AS rows, "
+                      f"list_sort(list(animal_id)) AS animal_ids "
                       f"FROM ({REGISTRY_SCAN_SQL}) WHERE identificador IS NOT NULL GROUP BY identificador, nome "
                       f"HAVING count(*) >= 2")
 TOP_SIRES_SQL = ("SELECT CAST(row_number() OVER (ORDER BY progeny DESC, paiId) AS INT) AS rank, paiId, progeny FROM "
