@@ -1,0 +1,40 @@
+"""Connected components of a graph given as a table of edges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from herdbook.llm.tables import stored
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label every node of ``edges(src, dst)`` with the smallest node it is connected to: ``(node, component)``.
+
+    Every round merges each node into the neighbour (or itself) with the smallest random rank, then keeps only the
+    edges between different merged nodes. Ranks are drawn anew each round, so chains shrink by a constant factor
+    whatever their order, and a star of any size takes one round. Nodes with millions of neighbours are aggregated
+    on the map side first. Edges with a null end are ignored; an edge from a node to itself just names the node.
+    """
+    edges = stored(edges.select("src", "dst").dropna().distinct(), "edges")
+    rounds = []
+    while rounds == [] or not edges.isEmpty():
+        rank = F.struct(F.xxhash64(F.col("other"), F.lit(len(rounds))).alias("rank"), F.col("other"))
+        both = edges.select(F.explode(F.array(
+            F.struct(F.col("src").alias("node"), F.col("dst").alias("other")),
+            F.struct(F.col("dst").alias("node"), F.col("src").alias("other")),
+            F.struct(F.col("src").alias("node"), F.col("src").alias("other")),
+            F.struct(F.col("dst").alias("node"), F.col("dst").alias("other")))).alias("pair")).select("pair.*")
+        merged = stored(both.groupBy("node").agg(F.min(rank)["other"].alias("into")), "merged-nodes")
+        rounds.append(merged)
+        ends = (edges.join(merged.select(F.col("node").alias("src"), F.col("into").alias("a")), "src")
+                .join(merged.select(F.col("node").alias("dst"), F.col("into").alias("b")), "dst"))
+        edges = stored(ends.where("a <> b").select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"))
+                       .distinct(), "edges")
+    labels = rounds[-1]
+    for merged in reversed(rounds[:-1]):
+        later = labels.select(F.col("node").alias("into"), F.col("into").alias("last"))
+        labels = merged.join(later, "into", "left").select("node", F.coalesce("last", "into").alias("into"))
+    labels = stored(labels, "labels")
+    smallest = labels.groupBy("into").agg(F.min("node").alias("component"))
+    return labels.join(smallest, "into").select("node", "component")
