@@ -6,7 +6,7 @@ the text itself.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -57,12 +57,24 @@ def _size_class(count: int) -> int:
     return max(SLICE + 4096, 1 << int(count).bit_length())
 
 
-def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit polynomial hashes of the byte ranges [start, end) of ``data``; equal bytes give equal hashes."""
+def _prefix_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     size = _size_class(len(data) + 1)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUES[data] * _powers(int(_BASE), size)[:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _powers(int(_BASE_INVERSE), size)[starts])
+    return sums, _powers(int(_BASE_INVERSE), size)
+
+
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit polynomial hashes of the byte ranges [start, end) of ``data``; equal bytes give equal hashes."""
+    sums, inverse = _prefix_sums(data)
+    return mix((sums[ends] - sums[starts]) * inverse[starts])
+
+
+def gram_hashes(data: np.ndarray, width: int) -> tuple[np.ndarray, Callable[[np.ndarray, np.ndarray], np.ndarray]]:
+    """Hashes of all strings of ``width`` bytes, and a function that hashes any ranges of the same bytes."""
+    sums, inverse = _prefix_sums(data)
+    return (mix((sums[width:] - sums[:-width]) * inverse[:len(data) - width + 1]),
+            lambda starts, ends: mix((sums[ends] - sums[starts]) * inverse[starts]))
 
 
 def word_ranges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
