@@ -7,7 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from herdbook.llm import mixing, quality_classifier, quality_rules, sentencepiece_spans, sharding, url_filters
+from herdbook.llm import (
+    hamming_index,
+    jaccard_join,
+    mixing,
+    quality_classifier,
+    quality_rules,
+    sentencepiece_spans,
+    sharding,
+    suffix_dedup,
+    url_filters,
+)
 from herdbook.session import table_path
 
 #: A document is predicted to be good from this score on.
@@ -42,6 +52,14 @@ def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_rules.judge_documents(read_table(spark, tables_dir, "documents"))
 
 
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document once all copies of strings of 400 bytes are cut, the first included."""
+    cut = suffix_dedup.remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"), keep_first=False)
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return cut.select("doc_id", size.alias("n_bytes"), (size - F.octet_length("kept_bytes")).alias("n_removed"),
+                      F.size("removed_runs").cast("long").alias("n_spans"), F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
 def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document, from a model trained on labelled documents that are not held out."""
     docs = read_table(spark, tables_dir, "documents")
@@ -66,6 +84,16 @@ def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return url_filters.judge_urls(read_table(spark, tables_dir, "pages"), CRAWL_RULES)
 
 
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return jaccard_join.group_similar(read_table(spark, tables_dir, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors for every hundredth id."""
+    return hamming_index.nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids, of where the tokens end in the text, and of the decoded text."""
     pieces = sentencepiece_spans.encode_documents(read_table(spark, tables_dir, "documents"), piece_model())
