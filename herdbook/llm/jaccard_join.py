@@ -25,6 +25,8 @@ from herdbook.llm.text_bytes import mix, text_groups, word_hashes
 
 #: Hash ranges in which the sets' sizes are compared before the sets themselves.
 RANGES = 16
+#: Share of all n-grams, in eighths, that a first look for sets with a possible partner takes in.
+FIRST_LOOK = 3
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> list[np.ndarray]:
@@ -53,8 +55,9 @@ def least_overlap(size: Column, percent: int) -> Column:
     return F.ceil(size * percent / 100)
 
 
-def _sets_of(docs: DataFrame, words: int, prefix_percent: int | None) -> DataFrame:
-    """``(key, set_id, n, hashes)`` for each row of ``docs(key, text)``: all hashes, or the prefix in hash order."""
+def _sets_of(docs: DataFrame, words: int, eighths: int = 8) -> DataFrame:
+    """``(key, digest, n, hashes)`` for each row of ``docs(key, text)``: the n-grams whose hashes lie in the first eighths."""
+    limit = np.uint64((eighths << 61) - 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -62,16 +65,15 @@ def _sets_of(docs: DataFrame, words: int, prefix_percent: int | None) -> DataFra
                 sets = shingle_sets(data, offsets, words)
                 ids = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
                 sizes = np.array([len(s) for s in sets])
-                if prefix_percent is not None:
-                    sets = [s[:len(s) - -(-len(s) * prefix_percent // 100) + 1] for s in sets]
+                sets = [s[:np.searchsorted(s, limit, "right")] for s in sets]
                 ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[first:first + len(sets)], pa.array(ids, pa.binary()), pa.array(sizes, pa.int64()),
                      pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))],
-                    ["key", "set_id", "n", "hashes"])
+                    ["key", "digest", "n", "hashes"])
 
     kind = docs.schema["key"].dataType.simpleString()
-    return docs.select("key", "text").mapInArrow(run, f"key {kind}, set_id binary, n long, hashes array<long>")
+    return docs.select("key", "text").mapInArrow(run, f"key {kind}, digest binary, n long, hashes array<long>")
 
 
 def _may_link(percent: int) -> Column:
@@ -145,23 +147,27 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", word
     columns are not returned.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    signed = stored(_sets_of(rows, words, percent), "shingle-prefixes")
-    classes = stored(signed.where("n > 0").groupBy("set_id").agg(F.min("key").alias("key")), "distinct-sets")
-
-    # Any order of n-grams serves to leave out sets that share nothing: here their hashes, which need no counting.
-    firsts = join_stored(signed, classes, ["set_id", "key"]).select("set_id", "key", F.explode("hashes").alias("hash"))
-    met = stored(firsts.groupBy("hash").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
-                 .where("low <> high").select("hash"), "shared-ngrams")
-    chosen = stored(join_stored(firsts, met, "hash", "left_semi").select("key", F.col("set_id").alias("wanted")).distinct(),
-                    "candidates")
+    signed = stored(_sets_of(rows, words, FIRST_LOOK), "shingle-samples")
+    classes = signed.where("n > 0").groupBy("digest").agg(F.min("key").alias("key"))
+    classes = stored(classes.withColumn("set_id", F.monotonically_increasing_id()), "distinct-sets")
+
+    # A linked set lacks few of its partner's n-grams. If more of those seen here occur in no other set, it has no partner.
+    # (A row that is there twice only makes its n-grams look shared, which leaves nothing out.)
+    seen = join_stored(signed.where("n > 0"), classes, ["digest", "key"]).select("set_id", "n", "hashes")
+    entries = seen.select("set_id", F.explode("hashes").alias("hash"))
+    met = stored(entries.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1").select("hash"), "shared-ngrams")
+    shared = join_stored(entries, met, "hash", "left_semi").groupBy("set_id").agg(F.count("*").alias("shared"))
+    unshared = F.size("hashes") - F.coalesce("shared", F.lit(0))
+    chosen = seen.join(shared, "set_id", "left").where(unshared <= F.col("n") - least_overlap(F.col("n"), percent))
+    chosen = stored(chosen.select("set_id").distinct().join(classes, "set_id"), "candidates")
     texts = join_stored(rows, stored(chosen.select("key").distinct(), "candidate-keys"), "key", "left_semi")
-    sets = _sets_of(texts, words, None).join(chosen, "key").where("set_id = wanted")
+    sets = join_stored(_sets_of(texts, words), chosen, ["digest", "key"])
     sets = stored(sets.select("set_id", "n", "hashes").dropDuplicates(["set_id"]), "candidate-sets")
 
     groups = connected_components(similar_sets(sets, percent)).select(F.col("node").alias("set_id"), "component")
     named = stored(classes.join(groups, "set_id"), "linked-sets")
     smallest = named.groupBy("component").agg(F.min("key").alias("component_id"))
     linked = named.join(smallest, "component").select("set_id", "component_id")
-    alone = classes.join(linked, "set_id", "left").select("set_id", F.coalesce("component_id", "key").alias("component_id"))
-    return join_stored(signed.select("key", "n", "set_id"), stored(alone, "set-groups"), "set_id", "left").select(
+    alone = classes.join(linked, "set_id", "left").select("digest", F.coalesce("component_id", "key").alias("component_id"))
+    return join_stored(signed.select("key", "n", "digest"), stored(alone, "set-groups"), "digest", "left").select(
         F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", "key").alias("component_id"))
