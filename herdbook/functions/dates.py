@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 # hh:mm:ss.fraction) after 'T' or a space, optionally a 'Z' or a +hh:mm/-hh:mm
 # offset after the time. The offset is ignored: the written wall time is kept.
 ISO_DATE = (r"^\d{4}-\d{2}-\d{2}"
-            r"(?:[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?(?:Z|[+-]\d{2}:\d{2})?)?$")
+            r"(?:[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?(?:Z|[+-]\d{2}:\d{2})?)?\z")
 
 # Days that a nanosecond timestamp can hold; dates outside are treated as
 # placeholders (such as 0001-01-01) and rejected.
@@ -55,16 +55,21 @@ def parse_date(c, check_range: bool = True) -> Column:
 def shift_year(c, years: int = 2) -> Column:
     """The same month, day and time ``years`` later; null when that day does not exist."""
     ts = _col(c)
-    seconds = F.date_format(ts, "ss.SSSSSS").cast("decimal(8,6)")
+    seconds = F.extract(F.lit("SECOND"), ts)
     return F.try_make_timestamp_ntz(F.year(ts) + F.lit(years), F.month(ts), F.dayofmonth(ts),
                                     F.hour(ts), F.minute(ts), seconds)
 
 
+def _written(c) -> Column:
+    """The wall time as text. (``date_format`` would go through the session's time zone, where it may not exist.)"""
+    return _col(c).cast("timestamp_ntz").cast("string")
+
+
 def format_date_br(c) -> Column:
     """Day-first text dd/MM/yyyy, as the report shows dates."""
-    return F.date_format(_col(c), "dd/MM/yyyy")
+    return F.regexp_replace(_written(c), r"^(\d{4})-(\d{2})-(\d{2}).*", "$3/$2/$1")
 
 
 def format_date_iso(c) -> Column:
     """yyyy-MM-ddTHH:mm:ss with a literal T and no fraction, as JSON documents carry dates."""
-    return F.date_format(_col(c), "yyyy-MM-dd'T'HH:mm:ss")
+    return F.translate(F.substring(_written(c), 1, 19), " ", "T")

@@ -9,6 +9,7 @@ stays short and a lost executor recomputes one round at most.
 
 from __future__ import annotations
 
+import itertools
 import logging
 from functools import reduce
 
@@ -29,7 +30,7 @@ def pedigree_edges(registry: DataFrame) -> DataFrame:
     return parents.where(F.col("parent").isNotNull() & (F.col("parent") != F.lit(""))).distinct()
 
 
-def ancestor_closure(registry: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+def ancestor_closure(registry: DataFrame) -> DataFrame:
     """``identificador, ancestor_id, generations``: every ancestor at its least number of edges.
 
     Breadth-first and semi-naive: each round extends only the pairs found in
@@ -40,7 +41,7 @@ def ancestor_closure(registry: DataFrame, max_rounds: int = 100_000) -> DataFram
                                       F.col("parent").alias("ancestor_id"),
                                       F.lit(1).alias("generations")), "closure")]
     frontier = found[0]
-    for generation in range(2, max_rounds + 2):
+    for generation in itertools.count(2):
         step = (frontier.join(edges, frontier.ancestor_id == edges.child)
                 .select("identificador", F.col("parent").alias("ancestor_id"))
                 .distinct())
@@ -53,7 +54,6 @@ def ancestor_closure(registry: DataFrame, max_rounds: int = 100_000) -> DataFram
             return reduce(lambda a, b: a.unionByName(b), found)
         found.append(fresh)
         frontier = fresh
-    raise RuntimeError("ancestor_closure did not finish")
 
 
 def pedigree_cycles(closure: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def pedigree_cycles(closure: DataFrame) -> DataFrame:
             .select("identificador", F.col("generations").alias("cycle_length")))
 
 
-def pedigree_depth(registry: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+def pedigree_depth(registry: DataFrame) -> DataFrame:
     """``identificador, depth``: edges in the longest ancestor chain; null when a cycle is reachable.
 
     Topological peeling in parallel: animals without parent links have depth
@@ -77,7 +77,7 @@ def pedigree_depth(registry: DataFrame, max_rounds: int = 100_000) -> DataFrame:
     nodes = animals.unionByName(edges.select(F.col("parent").alias("identificador"))).distinct()
     settled = [materialize(nodes.join(edges, nodes.identificador == edges.child, "left_anti")
                            .withColumn("depth", F.lit(0)), "depth")]
-    for rounds in range(1, max_rounds + 1):
+    for rounds in itertools.count(1):
         done = reduce(lambda a, b: a.unionByName(b), settled)
         open_edges = edges.join(done, edges.child == done.identificador, "left_anti")
         parents = open_edges.join(done.select(F.col("identificador").alias("parent"), "depth"), "parent", "left")
@@ -90,14 +90,12 @@ def pedigree_depth(registry: DataFrame, max_rounds: int = 100_000) -> DataFrame:
             log.info("pedigree_depth: settled after %d round(s)", rounds)
             break
         settled.append(fresh)
-    else:
-        raise RuntimeError("pedigree_depth did not settle")
     done = reduce(lambda a, b: a.unionByName(b), settled)
     return (animals.join(done, "identificador", "left")
             .select("identificador", F.col("depth").cast("int")))
 
 
-def family_components(registry: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+def family_components(registry: DataFrame) -> DataFrame:
     """``node_id, component_id, size``: connected families, labelled by their smallest identifier.
 
     Minimum-label propagation with pointer jumping: each round a node takes
@@ -113,7 +111,7 @@ def family_components(registry: DataFrame, max_rounds: int = 100_000) -> DataFra
     nodes = (registry.select(ident.alias("node")).where(F.col("node").isNotNull())
              .unionByName(undirected.select(F.col("a").alias("node"))).distinct())
     labels = materialize(nodes.select("node", F.col("node").alias("label")), "labels")
-    for rounds in range(1, max_rounds + 1):
+    for rounds in itertools.count(1):
         neighbour = (undirected.join(labels.select(F.col("node").alias("b"), F.col("label").alias("nl")), "b")
                      .groupBy(F.col("a").alias("node")).agg(F.min("nl").alias("nl")))
         hooked = (labels.join(neighbour, "node", "left")
@@ -127,8 +125,6 @@ def family_components(registry: DataFrame, max_rounds: int = 100_000) -> DataFra
         if not seen["changed"]:
             log.info("family_components: settled after %d round(s)", rounds)
             break
-    else:
-        raise RuntimeError("family_components did not settle")
     sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
     return labels.join(sizes, "label").select(F.col("node").alias("node_id"),
                                               F.col("label").alias("component_id"),

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdbook.functions.identifiers import resolve_identifier
-from herdbook.session import forget_table, materialize, materialize_bucketed, materialize_observed, needs_spread, spread
+from herdbook.session import discard, forget_table, materialize, materialize_bucketed, materialize_observed
 from herdbook.sources.documents import file_acceptance, is_node, parse_elements
 
 log = logging.getLogger(__name__)
@@ -182,20 +182,11 @@ def scan_documents(docs: DataFrame, carry: tuple[str, ...] = (), generations_per
     table and the JSON text is never parsed or shuffled twice.
     """
     source = docs.select("batch_file", "root_pos", *carry, "doc")
-    if needs_spread(source):
-        # A small input is hashed by element over all cores anyway, so its re-sent
-        # copies are dropped there, before they are parsed.
-        source = spread(source, "batch_file", "root_pos").dropDuplicates(["batch_file", "root_pos"])
-        deduplicate = False
-    else:
-        # A large input is not shuffled for this: copies are dropped after
-        # flattening, from rows much narrower than the documents.
-        deduplicate = True
     anchors = parse_elements(source).select("batch_file", "root_pos", *carry, "status", F.lit("").alias("prefix"),
                                             "node")
-    rows = _unroll(anchors, _paths(0, generations_per_pass), generations_per_pass, carry, with_status=True)
-    if deduplicate:
-        rows = rows.dropDuplicates(ORDER)
+    # Copies are dropped after flattening, from rows much narrower than the documents.
+    rows = _unroll(anchors, _paths(0, generations_per_pass), generations_per_pass, carry,
+                   with_status=True).dropDuplicates(ORDER)
     first, metrics = materialize_observed(rows, "occurrences", deeper=F.count_if(F.col("cont").isNotNull()))
     nodes = first.where(F.col("path").isNotNull())
     parts = [nodes.drop("cont", "status"),
@@ -227,7 +218,7 @@ def first_occurrence(occ: DataFrame, per_file: bool = False) -> DataFrame:
             .select("visit_key", "first.batch_file", "first.root_pos", "first.path"))
 
 
-def prune_repeats(occ: DataFrame, per_file: bool = False, max_rounds: int = 10_000) -> DataFrame:
+def prune_repeats(occ: DataFrame, per_file: bool = False) -> DataFrame:
     """Occurrences kept by the first-visit rule with subtree pruning.
 
     An occurrence is kept when its enclosing occurrence is kept (or it is a
@@ -245,9 +236,16 @@ def prune_repeats(occ: DataFrame, per_file: bool = False, max_rounds: int = 10_0
     positions, positions_table = materialize_bucketed(
         occ.select("batch_file", "root_pos", parent_path(F.col("path")).alias("parent_path"), "path", "visit_key"),
         "positions", ["batch_file", "root_pos", "parent_path"])
+    try:
+        return _settle_winners(positions, per_file)
+    finally:
+        forget_table(occ.sparkSession, positions_table)
+
+
+def _settle_winners(positions: DataFrame, per_file: bool) -> DataFrame:
     winners = materialize(first_occurrence(positions, per_file), "winners")
     same_group = ["visit_key"] + (["batch_file"] if per_file else [])
-    for rounds in range(1, max_rounds + 1):
+    for rounds in itertools.count(1):
         w = winners.select(F.col("batch_file").alias("w_file"), F.col("root_pos").alias("w_pos"),
                            F.col("path").alias("w_path"))
         reachable = (positions.join(
@@ -259,15 +257,15 @@ def prune_repeats(occ: DataFrame, per_file: bool = False, max_rounds: int = 10_0
         old = winners.select(*same_group, F.struct(*ORDER).alias("_old"))
         compared = nxt.join(old, same_group, "full_outer")
         moved = ~F.struct(*ORDER).eqNullSafe(F.col("_old"))
+        before = winners
         winners, metrics = materialize_observed(
             compared.select("visit_key", *ORDER, moved.alias("_moved")), "winners",
             keep=F.col("root_pos").isNotNull(), changed=F.count_if(F.col("_moved")))
         winners = winners.drop("_moved")
+        discard(before)
         if metrics["changed"] == 0:
             log.info("prune_repeats: fixed point after %d round(s)", rounds)
-            forget_table(occ.sparkSession, positions_table)
             return winners.select(*ORDER, "visit_key")
-    raise RuntimeError(f"prune_repeats did not reach a fixed point in {max_rounds} rounds")
 
 
 def project_record(occ: DataFrame) -> DataFrame:

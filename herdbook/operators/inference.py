@@ -69,9 +69,10 @@ def predict_by_name(targets: DataFrame, model: tuple[DataFrame, DataFrame], key:
     joint = (base.join(scored.where(F.col("sex").isNotNull()), [*key, "sex"], "left")
              .select(*key, "sex", (F.col("log_prior") + F.coalesce("ll", F.lit(0.0))).alias("score")))
     best = joint.groupBy(*key).agg(
-        F.max_by("sex", "score").alias("sex"), F.max("score").alias("top"),
-        F.log(F.sum(F.exp("score"))).alias("norm"))
-    return best.select(*key, "sex", F.exp(F.col("top") - F.col("norm")).alias("probability"))
+        F.max_by("sex", "score").alias("sex"), F.max("score").alias("top"), F.collect_list("score").alias("scores"))
+    # Relative to the best score, since the likelihood of a very long name is too small for a double.
+    total = F.aggregate("scores", F.lit(0.0), lambda s, x: s + F.exp(x - F.col("top")))
+    return best.select(*key, "sex", (1 / total).alias("probability"))
 
 
 def role_sex(*frames: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from herdbook.functions.dates import format_date_iso, parse_date, shift_year
 from herdbook.functions.sampling import unit_draw
-from herdbook.sources.documents import MAP_OF_VARIANT, is_node
+from herdbook.sources.documents import MAP_OF_VARIANT, allow_repeated_keys, is_node, json_element
 from herdbook.operators.scalars import with_scalars
 
 DATE_KEY = "DataNascimento"
@@ -55,8 +55,9 @@ def sex_edit(node: Column, seed: int = 0, rate: float = SEX_RATE) -> tuple[Colum
 
 
 def _object_elements(docs: DataFrame) -> DataFrame:
+    allow_repeated_keys(docs.sparkSession)
     deduped = docs.select("batch_file", "root_pos", "doc").dropDuplicates(["batch_file", "root_pos"])
-    parsed = deduped.withColumn("node", F.try_parse_json("doc"))
+    parsed = deduped.withColumn("node", json_element(F.col("doc")))
     return parsed.where(is_node(F.col("node")))
 
 
@@ -93,8 +94,9 @@ def inject_divergences(docs: DataFrame, seed: int = 0, date_rate: float = DATE_R
     an edited object keeps every other key, its nested nodes, nulls and
     non-ASCII text (its keys come out sorted).
     """
+    allow_repeated_keys(docs.sparkSession)
     deduped = docs.select("batch_file", "root_pos", "doc").dropDuplicates(["batch_file", "root_pos"])
-    node = F.try_parse_json(F.col("doc"))
+    node = json_element(F.col("doc"))
     elements = deduped.withColumn("node", node).withColumn("_object", is_node(F.col("node")))
     _, new_date, status = date_edit(F.col("node"), seed, date_rate)
     _, new_sex, sex_changed = sex_edit(F.col("node"), seed, sex_rate)

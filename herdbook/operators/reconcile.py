@@ -116,7 +116,3 @@ def divergence_rows(staged: DataFrame, registry: DataFrame, extra: tuple[str, ..
         F.col("sex_flag").alias("Divergencia_Sexo"),
         divergent_fields_label(F.col("date_flag"), F.col("sex_flag")).alias("CamposDivergentes"),
         *extra, *(["animal_id"] if with_animal_id else []))
-
-
-def select_divergence_columns(df: DataFrame) -> DataFrame:
-    return df.select(*DIVERGENCE_COLUMNS)

@@ -35,8 +35,7 @@ def streaming_document_import(spark: SparkSession, tables_dir: str) -> DataFrame
 def streaming_registration_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """On-time registrations per day of registration."""
     out = _out(spark, "streaming_registration_counts")
-    for query in stream.start_registration_counts(spark, table_path(tables_dir, "pedigree_docs"), out):
-        query.awaitTermination()
+    stream.start_registration_counts(spark, table_path(tables_dir, "pedigree_docs"), out).awaitTermination()
     return stream.registration_counts(spark, out)
 
 

@@ -133,23 +133,13 @@ def materialize_observed(df: DataFrame, name: str, keep: Column | None = None,
     return written, observation.get
 
 
-def needs_spread(df: DataFrame) -> bool:
-    """True when a scan has fewer partitions than the cluster has cores."""
-    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
-
-
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread a scan over all cores when it has fewer partitions than the cluster's parallelism.
-
-    A large input already arrives in many splits and is left as it is; a
-    small file stored as one row group would otherwise be parsed by one task.
-    Hashing by ``keys`` also lets a later deduplication on those keys reuse
-    the partitioning instead of shuffling again.
-    """
-    if needs_spread(df):
-        parallelism = df.sparkSession.sparkContext.defaultParallelism
-        return df.repartition(parallelism, *keys) if keys else df.repartition(parallelism)
-    return df
+def discard(table: DataFrame) -> None:
+    """Delete a table made by :func:`materialize` in this run, once nothing reads it any more."""
+    spark = table.sparkSession
+    for folder in {os.path.dirname(file) for file in table.inputFiles()}:
+        if folder.split(":", 1)[-1].lstrip("/").startswith(shared_dir(spark).split(":", 1)[-1].lstrip("/") + "/"):
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def table_path(tables_dir: str, name: str) -> str:

@@ -8,12 +8,14 @@ parsed once into a Variant; nothing downstream re-reads the JSON text.
 from __future__ import annotations
 
 import logging
+import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from herdbook.operators.ordering import with_global_position
+from herdbook.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +24,8 @@ MAP_OF_VARIANT = T.MapType(T.StringType(), T.VariantType())
 # Element classes.
 OBJECT, EMPTY, OTHER, MALFORMED = "object", "empty", "other", "malformed"
 
+END_MARK = "end-of-element"
+
 # File names that the import accepts end in exactly this suffix.
 ACCEPTED_SUFFIX = ".json"
 
@@ -40,9 +44,26 @@ def element_status(v: Column) -> Column:
             .otherwise(F.lit(OTHER)))
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """An object that repeats a key is valid JSON (the last one counts); Spark refuses it unless told otherwise."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def json_element(text: Column) -> Column:
+    """The one JSON value that ``text`` holds as a Variant; null if it holds anything else.
+
+    Spark's parser stops after the first value and ignores what follows. So the text is parsed as the first item of a
+    list that ends in a mark: only if it is exactly one value does the list have two items, the mark last.
+    """
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]'))).try_cast(T.ArrayType(T.VariantType()))
+    whole = F.filter(F.array(items), lambda x: (F.size(x) == 2) & (F.try_variant_get(x[1], "$", "string") == END_MARK))
+    return F.get(whole, 0)[0]
+
+
 def parse_elements(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
     """Add ``node`` (the parsed Variant, null when malformed) and ``status``; drop the text."""
-    parsed = docs.withColumn("node", F.try_parse_json(F.col(doc_col))).drop(doc_col)
+    allow_repeated_keys(docs.sparkSession)
+    parsed = docs.withColumn("node", json_element(F.col(doc_col))).drop(doc_col)
     return parsed.withColumn("status", element_status(F.col("node")))
 
 
@@ -85,37 +106,12 @@ def json_scan(docs: DataFrame) -> DataFrame:
     return elements.join(accepted_files, "batch_file").select("batch_file", "root_pos", "status", "file_accepted")
 
 
-def rejected_files(docs: DataFrame) -> DataFrame:
-    """The files an import refuses, with the reason (bad name or invalid JSON elements)."""
-    statuses = parse_elements(docs.select("batch_file", "root_pos", "doc")).select("batch_file", "status")
-    return file_acceptance(statuses).where(~F.col("file_accepted")).select("batch_file", "reason")
-
-
-def warn_rejected(docs: DataFrame, shown: int = 100) -> DataFrame:
-    """Log the rejected files (the first ``shown`` by name, and how many in all); return them all."""
-    return log_rejected(rejected_files(docs), shown)
-
-
-def log_rejected(rejected: DataFrame, shown: int = 100) -> DataFrame:
-    """Log up to ``shown`` rejected files and the total; only that many rows reach the driver."""
-    listed = rejected.orderBy("batch_file").limit(shown + 1).collect()
-    for row in listed[:shown]:
-        log.warning("rejected file %s: %s", row["batch_file"], row["reason"])
-    if len(listed) > shown:
-        log.warning("%d files rejected in all", rejected.count())
-    return rejected
-
-
-def accepted_roots(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Object elements of accepted files: ``batch_file, root_pos, *carry, node``.
-
-    Rows are not deduplicated here (that would shuffle the documents); the
-    flattening deduplicates its much narrower output instead.
-    """
-    parsed = parse_elements(docs.select("batch_file", "root_pos", *carry, "doc"))
-    accepted_files = file_acceptance(parsed.select("batch_file", "status")).where("file_accepted").select("batch_file")
-    roots = parsed.where(F.col("status") == OBJECT)
-    return roots.join(accepted_files, "batch_file", "left_semi").select("batch_file", "root_pos", *carry, "node")
+def log_rejected(rejected: DataFrame) -> DataFrame:
+    """Write all rejected files with their reasons to a table, log how many there are and where they are listed."""
+    listed = materialize(rejected, "rejected-files")
+    if count := listed.count():
+        log.warning("%d file(s) rejected, listed with reasons in %s", count, os.path.dirname(listed.inputFiles()[0]))
+    return listed
 
 
 def root_explode(scan: DataFrame) -> DataFrame:

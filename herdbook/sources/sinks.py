@@ -13,6 +13,7 @@ from herdbook.operators.report import (
 from herdbook.operators.reconcile import new_records
 from herdbook.session import materialize_observed, new_run_id
 from herdbook.sources import schemas
+from herdbook.sources.documents import allow_repeated_keys, json_element
 from herdbook.sources.versions import read_latest, write_version
 from herdbook.operators.scalars import with_scalars
 
@@ -34,10 +35,6 @@ def staging_overwrite(staged: DataFrame, staging_root: str, run_id: str | None =
     return read_latest(spark, staging_root)
 
 
-def read_staging(spark: SparkSession, staging_root: str) -> DataFrame:
-    return read_latest(spark, staging_root)
-
-
 def master_append(staged: DataFrame, registry_path: str) -> int:
     """Append the staged animals that the registry lacks; return how many were added.
 
@@ -115,7 +112,8 @@ def write_json_lines(docs: DataFrame, out_dir: str, doc_as_text: bool = False) -
         payload = F.col("doc")
         rows = docs
     else:
-        payload = F.try_parse_json(F.col("doc"))
+        allow_repeated_keys(docs.sparkSession)
+        payload = json_element(F.col("doc"))
         rows = docs.where(payload.isNotNull())
     line = F.to_json(F.struct(F.col("batch_file"), F.col("root_pos"), payload.alias("doc")))
     rows.select(line.alias("value")).write.mode("errorifexists").text(out_dir)

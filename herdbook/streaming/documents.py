@@ -1,10 +1,14 @@
 """Streaming import, registration counts and divergence alerts over arriving documents.
 
 Each stream reads the document table's files as they land, keeps its
-progress in a checkpoint folder, and writes with exactly-once effect: sinks
-are either Spark's file sink (which commits per micro-batch through the
-checkpoint) or per-batch folders named by batch id, so a restarted query
-rewrites rather than repeats a batch.
+progress in a checkpoint folder, and writes with exactly-once effect: every
+micro-batch writes to a folder named by its id, so a restarted query rewrites
+a batch rather than repeating it.
+
+Documents may arrive in any order and at any delay, so no watermark decides
+what still counts. Rows keep their keys, and copies of an element that arrive
+in different batches are resolved by key when results are read or, for
+alerts, against what earlier batches have written.
 """
 
 from __future__ import annotations
@@ -17,18 +21,20 @@ from pyspark.sql import functions as F
 from herdbook.functions.dates import parse_date
 from herdbook.functions.identifiers import resolve_identifier
 from herdbook.functions.text import normalize_text
-from herdbook.operators.hierarchy import ORDER, pedigree_flatten
+from herdbook.operators.hierarchy import ORDER, scan_documents
 from herdbook.operators.reconcile import date_flag, sex_flag
 from herdbook.sources import schemas
-from herdbook.sources.documents import MALFORMED, OBJECT, element_status, parse_elements
-from herdbook.sources.versions import read_latest, write_version
+from herdbook.sources.documents import MALFORMED, OBJECT, allow_repeated_keys, element_status, json_element
 
-# Copies of an element arrive together, so a bounded wait on ingest time is
-# enough to drop re-sent copies without keeping every key forever.
-DUPLICATE_WINDOW = "40 days"
 # An element registered more than this long before it arrived is set aside.
 LATE_AFTER_DAYS = 30
 
+# An element of a delivered file, and one registry row that it disagrees with.
+ELEMENT = ["batch_file", "root_pos"]
+ALERT = [*ELEMENT, "animal_id"]
+ALERT_SCHEMA = ("batch_file string, root_pos bigint, identificador string, nome string, animal_id bigint, "
+                "date_flag int, sex_flag int")
+
 IMPORT_COLUMNS = ["visit_key", "batch_file", "root_pos", "path", "received_at", "RGN", "RGD", "nome", "sexo",
                   "dataNascimento", "paiId", "maeId"]
 
@@ -41,18 +47,17 @@ def stream_path(path: str) -> str:
 
 
 def read_document_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The document table as a stream, with ``event_ts`` (ingest time with zone) for watermarks."""
+    """The document table as a stream of its files."""
     reader = spark.readStream.schema(schemas.PEDIGREE_DOCS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    docs = reader.parquet(stream_path(path))
-    return docs.withColumn("event_ts", F.col("received_at").cast("timestamp"))
+    return reader.parquet(stream_path(path))
 
 
-def distinct_elements(stream: DataFrame) -> DataFrame:
-    """Drop re-sent copies (equal batch_file and root_pos) within the duplicate window."""
-    return (stream.withWatermark("event_ts", DUPLICATE_WINDOW)
-            .dropDuplicatesWithinWatermark(["batch_file", "root_pos"]))
+def _run_batches(stream: DataFrame, checkpoint: str, write):
+    """Process every file available now; ``write(batch, batch_id)`` must be repeatable."""
+    return (stream.writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(write).trigger(availableNow=True).start())
 
 
 # ---------------------------------------------------------------------------------------------
@@ -67,16 +72,14 @@ def first_seen(rows: DataFrame) -> DataFrame:
 
 
 def _import_batch(batch: DataFrame, batch_id: int, results: str, quarantine: str) -> None:
-    parsed = parse_elements(batch.select("batch_file", "root_pos", "received_at", "doc",
-                                         F.col("doc").alias("_raw")))
-    bad = parsed.where(F.col("status") == MALFORMED).select("batch_file", "root_pos", "received_at",
-                                                             F.col("_raw").alias("doc"))
+    scan = scan_documents(batch, carry=("received_at",))
+    malformed = scan.elements.where(F.col("status") == MALFORMED).select(*ELEMENT)
+    bad = batch.join(malformed, ELEMENT, "left_semi").select(*ELEMENT, "received_at", "doc")
     bad.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
-    roots = parsed.where(F.col("status") == OBJECT).select("batch_file", "root_pos", "received_at", "node")
-    occ = pedigree_flatten(roots, carry=("received_at",))
-    rows = occ.select("visit_key", *ORDER, "received_at", F.col("Rgn").alias("RGN"),
-                      F.nullif(F.col("Rgd"), F.lit("")).alias("RGD"), F.col("Nome").alias("nome"),
-                      F.col("Sexo").alias("sexo"), F.col("DataNascimento").alias("dataNascimento"), "paiId", "maeId")
+    rows = scan.occurrences.select("visit_key", *ORDER, "received_at", F.col("Rgn").alias("RGN"),
+                                   F.nullif(F.col("Rgd"), F.lit("")).alias("RGD"), F.col("Nome").alias("nome"),
+                                   F.col("Sexo").alias("sexo"), F.col("DataNascimento").alias("dataNascimento"),
+                                   "paiId", "maeId")
     first_seen(rows).write.mode("overwrite").parquet(f"{results}/batch={batch_id}")
 
 
@@ -86,10 +89,8 @@ def start_document_import(spark: SparkSession, source: str, out_dir: str, files_
     Each micro-batch appends the first-seen copies of its animals to
     ``<out_dir>/results`` and its malformed elements to ``<out_dir>/quarantine``.
     """
-    docs = distinct_elements(read_document_stream(spark, source, files_per_batch)).drop("event_ts")
-    return (docs.writeStream.option("checkpointLocation", f"{out_dir}/checkpoint")
-            .foreachBatch(lambda b, i: _import_batch(b, i, f"{out_dir}/results", f"{out_dir}/quarantine"))
-            .trigger(availableNow=True).start())
+    return _run_batches(read_document_stream(spark, source, files_per_batch), f"{out_dir}/checkpoint",
+                        lambda b, i: _import_batch(b, i, f"{out_dir}/results", f"{out_dir}/quarantine"))
 
 
 def imported_animals(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -101,37 +102,44 @@ def imported_animals(spark: SparkSession, out_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 # Registrations per day, with late arrivals set aside.
 
-def _with_lateness(stream: DataFrame) -> DataFrame:
-    node = F.try_parse_json(F.col("doc"))
-    objects = stream.withColumn("_status", element_status(node)).where(F.col("_status") == OBJECT)
+def _with_lateness(docs: DataFrame) -> DataFrame:
+    allow_repeated_keys(docs.sparkSession)
+    objects = docs.where(element_status(json_element(F.col("doc"))) == OBJECT)
     late_by = F.expr("timestampdiff(MICROSECOND, registered_at, received_at)")
     late = F.col("registered_at").isNull() | (late_by > F.lit(LATE_AFTER_DAYS * 86_400 * 1_000_000))
-    return objects.withColumn("late", late).withColumn(
-        "delay_seconds", F.floor(late_by / F.lit(1_000_000)).cast("bigint"))
+    return objects.select(*ELEMENT, "registered_at", "received_at", late.alias("late"),
+                          F.floor(late_by / F.lit(1_000_000)).cast("bigint").alias("delay_seconds"))
 
 
 def start_registration_counts(spark: SparkSession, source: str, out_dir: str, files_per_batch: int | None = None):
-    """Start the counting streams; returns both queries (counts, late side output).
+    """Start sorting elements into on-time and late ones; returns the streaming query.
 
-    Counts are a stateful aggregation by registration day, published as a new
-    complete version of ``<out_dir>/counts`` per micro-batch; late elements go
-    to ``<out_dir>/late`` through the file sink.
+    Each micro-batch adds its elements, without their documents, to
+    ``<out_dir>/registrations``, kept apart by ``late``.
     """
-    elements = _with_lateness(distinct_elements(read_document_stream(spark, source, files_per_batch)))
-    counts = (elements.where(~F.col("late")).groupBy(F.to_date("registered_at").alias("day"))
-              .agg(F.count("*").cast("bigint").alias("documents")))
-    counting = (counts.writeStream.outputMode("complete").option("checkpointLocation", f"{out_dir}/checkpoint_counts")
-                .foreachBatch(lambda b, i: write_version(b, f"{out_dir}/counts", f"{i:012d}"))
-                .trigger(availableNow=True).start())
-    late = elements.where(F.col("late")).select("batch_file", "root_pos", "registered_at", "received_at",
-                                                "delay_seconds")
-    side = (late.writeStream.format("parquet").option("checkpointLocation", f"{out_dir}/checkpoint_late")
-            .option("path", f"{out_dir}/late").trigger(availableNow=True).start())
-    return counting, side
+    def write(batch: DataFrame, batch_id: int) -> None:
+        elements = _with_lateness(batch).dropDuplicates(ELEMENT)
+        elements.write.mode("overwrite").partitionBy("late").parquet(f"{out_dir}/registrations/batch={batch_id}")
+
+    return _run_batches(read_document_stream(spark, source, files_per_batch), f"{out_dir}/checkpoint", write)
+
+
+def _registrations(spark: SparkSession, out_dir: str, late: bool) -> DataFrame:
+    schema = ("batch_file string, root_pos bigint, registered_at timestamp_ntz, received_at timestamp_ntz, "
+              "delay_seconds bigint, batch bigint, late boolean")
+    rows = spark.read.schema(schema).parquet(f"{out_dir}/registrations")
+    return rows.where(F.col("late") == late).drop("batch", "late").dropDuplicates(ELEMENT)
 
 
 def registration_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_latest(spark, f"{out_dir}/counts")
+    """On-time elements per day of registration, over everything that has arrived."""
+    return (_registrations(spark, out_dir, late=False).groupBy(F.to_date("registered_at").alias("day"))
+            .agg(F.count("*").cast("bigint").alias("documents")))
+
+
+def late_registrations(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Elements that arrived too late to be counted, with their delay."""
+    return _registrations(spark, out_dir, late=True)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -139,7 +147,8 @@ def registration_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def root_candidates(stream: DataFrame) -> DataFrame:
     """Identified, dated top-level animals of object elements, with normalized name and sex."""
-    node = F.try_parse_json(F.col("doc"))
+    allow_repeated_keys(stream.sparkSession)
+    node = json_element(F.col("doc"))
 
     def text(key):
         return F.try_variant_get(node, f"$.{key}", "string")
@@ -167,12 +176,18 @@ def divergence_alerts(candidates: DataFrame, registry: DataFrame) -> DataFrame:
 
 def start_divergence_alerts(spark: SparkSession, source: str, registry: DataFrame, out_dir: str,
                             files_per_batch: int | None = None):
-    """Start the alert stream; alerts are appended to ``<out_dir>/alerts`` exactly once."""
-    docs = distinct_elements(read_document_stream(spark, source, files_per_batch))
-    alerts = divergence_alerts(root_candidates(docs), registry)
-    return (alerts.writeStream.format("parquet").option("checkpointLocation", f"{out_dir}/checkpoint")
-            .option("path", f"{out_dir}/alerts").trigger(availableNow=True).start())
+    """Start the alert stream; each micro-batch adds to ``<out_dir>/alerts`` what no earlier one has alerted."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        found = divergence_alerts(root_candidates(batch), registry).dropDuplicates(ALERT)
+        if batch_id:
+            earlier = alerts(batch.sparkSession, out_dir, before=batch_id)
+            found = found.join(earlier.select(*ALERT), ALERT, "left_anti")
+        found.write.mode("overwrite").parquet(f"{out_dir}/alerts/batch={batch_id}")
+
+    return _run_batches(read_document_stream(spark, source, files_per_batch), f"{out_dir}/checkpoint", write)
 
 
-def alerts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/alerts")
+def alerts(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
+    """All alerts so far, or those of the micro-batches before the given one."""
+    rows = spark.read.schema(ALERT_SCHEMA + ", batch bigint").parquet(f"{out_dir}/alerts")
+    return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")

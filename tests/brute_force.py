@@ -12,7 +12,7 @@ import hashlib
 import json
 import re
 
-ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?(?:Z|[+-]\d{2}:\d{2})?)?$")
+ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?(?:Z|[+-]\d{2}:\d{2})?)?")
 FIRST_DAY, LAST_DAY = dt.date(1677, 9, 22), dt.date(2262, 4, 11)
 
 
@@ -29,7 +29,7 @@ def text(value):
 def parse_date(value, check_range=True):
     if not isinstance(value, str):
         return None
-    m = ISO.match(value)
+    m = ISO.fullmatch(value)
     if not m:
         return None
     y, mo, d, hh, mi, ss, frac = m.groups()

@@ -49,7 +49,7 @@ def _write_files(spark, folder, groups):
 
 @pytest.fixture()
 def folders(scratch_dir):
-    return {k: os.path.join(scratch_dir, k) for k in ("split_in", "split_out", "whole_in", "whole_out")}
+    return {k: os.path.join(scratch_dir, k) for k in ("split_in", "split_out", "counts_out", "whole_in", "whole_out")}
 
 
 def test_document_import_survives_a_restart(spark, folders):
@@ -70,16 +70,43 @@ def test_alerts_and_counts_survive_a_restart(spark, folders):
     registry = spark.createDataFrame(REGISTRY, schemas.REGISTRY)
     _write_files(spark, folders["split_in"], [("first", {"a.json"})])
     stream.start_divergence_alerts(spark, folders["split_in"], registry, folders["split_out"], 1).awaitTermination()
-    for q in stream.start_registration_counts(spark, folders["split_in"], folders["split_out"], 1):
-        q.awaitTermination()
+    stream.start_registration_counts(spark, folders["split_in"], folders["counts_out"], 1).awaitTermination()
     _write_files(spark, folders["split_in"], [("rest", {"b.json"}), ("rest", {"c.json"})])
     stream.start_divergence_alerts(spark, folders["split_in"], registry, folders["split_out"], 1).awaitTermination()
-    for q in stream.start_registration_counts(spark, folders["split_in"], folders["split_out"], 1):
-        q.awaitTermination()
+    stream.start_registration_counts(spark, folders["split_in"], folders["counts_out"], 1).awaitTermination()
     alerts = stream.alerts(spark, folders["split_out"]).select("batch_file", "root_pos", "identificador",
                                                               "date_flag", "sex_flag").collect()
     assert sorted(map(tuple, alerts)) == [("a.json", 0, "X1", 1, 0), ("b.json", 0, "X1", 1, 1)]
-    counts = {r["day"]: r["documents"] for r in stream.registration_counts(spark, folders["split_out"]).collect()}
+    counts = {r["day"]: r["documents"] for r in stream.registration_counts(spark, folders["counts_out"]).collect()}
     assert counts == {dt.date(2025, 1, 1): 3}
-    late = spark.read.parquet(os.path.join(folders["split_out"], "late")).collect()
+    late = stream.late_registrations(spark, folders["counts_out"]).collect()
     assert [(r["batch_file"], r["root_pos"]) for r in late] == [("c.json", 0)]
+
+
+def _final_rows(spark, source, registry, out):
+    stream.start_document_import(spark, source, out + "/import", 1).awaitTermination()
+    stream.start_registration_counts(spark, source, out + "/counts", 1).awaitTermination()
+    stream.start_divergence_alerts(spark, source, registry, out + "/alerts", 1).awaitTermination()
+    results = (stream.imported_animals(spark, out + "/import"), stream.registration_counts(spark, out + "/counts"),
+               stream.late_registrations(spark, out + "/counts"), stream.alerts(spark, out + "/alerts"))
+    return [sorted(map(str, df.collect())) for df in results]
+
+
+def test_order_and_delay_of_files_change_nothing(spark, scratch_dir):
+    # Made-up documents over two years, some registered long before they arrive; every tenth is sent again at the end.
+    rows = [(f"f{i % 7}.json", i, dt.datetime(2024, 1, 1) + dt.timedelta(days=18 * i - 40 * (i % 5 == 0)),
+             dt.datetime(2024, 1, 2) + dt.timedelta(days=18 * i),
+             json.dumps({"Rgd": f"X{i % 30}", "Nome": "Ana", "Sexo": "FM"[i % 2], "DataNascimento": "2020-01-01"}))
+            for i in range(40)]
+    rows += rows[::10]
+    registry = spark.createDataFrame([(i, None, f"X{i}", "ANA", "F", dt.datetime(2020, 1, 1), None, None)
+                                      for i in range(30)], schemas.REGISTRY)
+    found = []
+    for name, parts in (("whole", [rows]), ("newest_first", [rows[a:a + 11] for a in (33, 22, 11, 0)]),
+                        ("mixed", [rows[a::4] for a in range(4)])):
+        for part in parts:
+            spark.createDataFrame(part, schemas.PEDIGREE_DOCS).coalesce(1).write.mode("append").parquet(
+                os.path.join(scratch_dir, name, "in"))
+        found.append(_final_rows(spark, os.path.join(scratch_dir, name, "in"), registry, os.path.join(scratch_dir, name)))
+    assert found[0] == found[1] == found[2]
+    assert [len(x) for x in found[0]] == [30, 32, 8, 20]
