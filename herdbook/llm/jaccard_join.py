@@ -143,8 +143,8 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", word
     """One row per row of ``docs``: ``key``, ``n_shingles`` and ``component_id``, the smallest key of its group.
 
     Two documents are linked if their sets of ``words``-word n-grams (A-Z lower-cased) overlap in at least ``percent``
-    percent of their union; groups are what links connect. A text without words has no n-grams and stays alone. Other
-    columns are not returned.
+    percent of their union; groups are what links connect. A text without words has no n-grams and stays alone. A row
+    without a key gets the group of an equal text that has one, else null. Other columns are not returned.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     signed = stored(_sets_of(rows, words, FIRST_LOOK), "shingle-samples")

@@ -45,7 +45,8 @@ def repetition_rates(docs: DataFrame, weights: Mapping[str, float] | None = None
     else:
         if any(w < 0 or not math.isfinite(w) for w in weights.values()):
             raise ValueError("weights must be finite and not negative")
-        wanted = docs.sparkSession.createDataFrame(list(weights.items()), "source string, weight double")
+        wanted = docs.sparkSession.createDataFrame(
+            [(name, float(weight)) for name, weight in weights.items()], "source string, weight double")
         weighed = sizes.join(F.broadcast(wanted), sizes["source"].eqNullSafe(wanted["source"]), "left").select(
             sizes["source"], "n_docs", F.coalesce("weight", F.lit(0.0)).alias("weight"))
     totals = weighed.where("weight > 0").agg(F.sum("weight").alias("all_weights"), F.sum("n_docs").alias("all_docs"))

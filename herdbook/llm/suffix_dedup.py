@@ -214,7 +214,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     all go. Strings are judged on the input, not on what is left of it, and never cross texts. All columns stay;
     ``runs_column`` has the cut byte ranges and ``kept_column`` the remaining bytes (columns of these names are
     replaced). A null text counts as empty. Rows equal in key and text are copies of each other for ``keep_first=False``
-    and one text otherwise.
+    and one text otherwise. A row without a key is left as it is and matches nothing.
     """
     found = stored(repeated_runs(docs.where(F.col(key).isNotNull()), key, text, length, keep_first), "removed-runs")
     version = fresh_name("version")
