@@ -59,7 +59,7 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
     return first, last - first + 1, least[first], hash_range(first, last + length)
 
 
-def _stretches_of(docs: DataFrame, length: int, piece: int = 8 << 20) -> DataFrame:
+def _stretches_of(docs: DataFrame, length: int, piece: int = 2 << 20) -> DataFrame:
     """All stretches of ``docs(key, version, text)``. Longer texts are read in pieces, so memory stays bounded."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

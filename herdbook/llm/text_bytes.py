@@ -22,7 +22,7 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
 
 
-def text_groups(column: pa.Array, limit: int = 4 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_groups(column: pa.Array, limit: int = 2 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Runs of consecutive texts of at most ``limit`` bytes together (or one longer text).
 
     Yields (index of the first text, their bytes, offsets of each text in these bytes with the end as last). Null
