@@ -3,8 +3,9 @@
     python -m herdbook jobs
     python -m herdbook run JOB TABLES_DIR OUT_DIR [--format parquet|csv]
     python -m herdbook import TABLES_DIR REGISTRY STAGING REPORTS
+    python -m herdbook import-files FOLDER REGISTRY STAGING REPORTS
 
-Both need ``spark.checkpoint.dir`` (pass ``--checkpoint-dir`` when the
+``import`` reads the document table, ``import-files`` a folder of delivered JSON array files. All but ``jobs`` need ``spark.checkpoint.dir`` (pass ``--checkpoint-dir`` when the
 cluster configuration does not set it).
 """
 
@@ -15,6 +16,8 @@ import inspect
 import logging
 import sys
 
+from pyspark.sql import functions as F
+
 from herdbook.plans import document_jobs, flat_jobs, importer, perturb_jobs, reconcile_jobs, registry_jobs, stream_jobs
 from herdbook.session import build_session
 from herdbook.sources import tables
@@ -47,6 +50,9 @@ def main(argv: list[str] | None = None) -> int:
     imp = commands.add_parser("import", help="import all documents, reconcile and report")
     for name in ("tables_dir", "registry", "staging", "reports"):
         imp.add_argument(name)
+    files = commands.add_parser("import-files", help="import delivered JSON array files, reconcile and report")
+    for name in ("folder", "registry", "staging", "reports"):
+        files.add_argument(name)
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
 
@@ -64,6 +70,10 @@ def main(argv: list[str] | None = None) -> int:
         if args.format == "csv":
             writer = writer.option("header", "true")
         getattr(writer, args.format)(args.out_dir)
+    elif args.command == "import-files":
+        files = importer.import_delivered_files(spark, args.folder, args.registry, args.staging, args.reports)
+        for row in files.groupBy("status").agg(F.count("*").alias("files"), F.sum("appended").alias("added")).collect():
+            print(f"{row['files']} file(s) {row['status']}, {row['added']} animal(s) added")
     else:
         outcome = importer.import_and_reconcile(tables.pedigree_docs(spark, args.tables_dir), args.registry,
                                                 args.staging, args.reports)

@@ -11,16 +11,16 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from herdbook.operators.cleaning import clean_records
 from herdbook.operators import hierarchy
 from herdbook.operators.hierarchy import ORDER, flat_animal_records, prune_repeats
-from herdbook.operators.reconcile import divergence_rows
-from herdbook.session import materialize_observed, new_run_id
+from herdbook.operators.reconcile import divergence_rows, new_records
+from herdbook.session import materialize, materialize_observed, new_run_id
 from herdbook.sources import schemas
-from herdbook.sources.documents import log_rejected
+from herdbook.sources.documents import log_rejected, read_batch_files
 from herdbook.sources.sinks import master_append, report_sink, staging_overwrite
 
 log = logging.getLogger(__name__)
@@ -81,6 +81,34 @@ def import_and_reconcile(docs: DataFrame, registry_path: str, staging_root: str,
     return ImportResult(run_id, staging, divergences, added, rejected, invalid_dates)
 
 
+def import_delivered_files(spark: SparkSession, folder: str, registry_path: str, staging_root: str,
+                           report_dir: str) -> DataFrame:
+    """Import all delivered JSON array files of ``folder`` in one run and say what became of each.
+
+    Works like :func:`import_and_reconcile`. Returns one row per file: ``batch_file, status, reason, elements,
+    staged, appended, divergences``. A bad file is 'rejected' with its reason ('name' or 'content') and no counts.
+    """
+    run_id = new_run_id()
+    delivery = read_batch_files(spark, folder)
+    rejected = delivery.files.where("reason is not null")
+    log_rejected(rejected.select("batch_file", "reason"))
+    staged = materialize(stage_documents(delivery.documents, warn=False, keep_order=True), "delivered_staging")
+    staging = staging_overwrite(staged, staging_root, run_id)
+    registry = spark.read.schema(schemas.REGISTRY).parquet(registry_path)
+    divergences = materialize(divergence_rows(staged, registry, extra=("batch_file",)), "divergences")
+    report_sink(divergences.drop("batch_file"), report_dir, run_id)
+    # Counted before the append, after which no staged animal is new.
+    fresh = materialize(new_records(staged, registry).groupBy("batch_file").agg(F.count("*").alias("appended")), "appended")
+    master_append(staging, registry_path)
+    outcome = delivery.files
+    for counts in (staged.groupBy("batch_file").agg(F.count("*").alias("staged")), fresh,
+                   divergences.groupBy("batch_file").agg(F.count("*").alias("divergences"))):
+        outcome = outcome.join(counts, "batch_file", "left")
+    return outcome.select(
+        "batch_file", F.when(F.col("reason").isNull(), F.lit("imported")).otherwise(F.lit("rejected")).alias("status"),
+        "reason", "elements", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("staged", "appended", "divergences")))
+
+
 def resume_import(docs: DataFrame, registry_path: str, staging_root: str, report_dir: str) -> ImportResult:
     """Finish an import that stopped part-way (after staging, during the append or the report).
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import logging
 import os
+from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,24 +123,48 @@ def root_explode(scan: DataFrame) -> DataFrame:
     return with_global_position(usable, ["batch_file", "root_pos"], "root_seq")
 
 
-def read_batch_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read delivered batch files (each one JSON array) into the document table shape.
+@dataclass
+class Delivery:
+    """What a folder of delivered files holds: its documents, and every file with the reason if it is rejected."""
 
-    Each element becomes a row with its 0-based position. A file whose name
-    does not end in '.json' is refused. Every file is parsed by one task, so
-    scale comes from many files; JSON lines written by
-    :func:`herdbook.sources.sinks.write_json_lines` have no such limit.
+    documents: DataFrame
+    files: DataFrame
+
+
+def read_batch_files(spark: SparkSession, folder: str) -> Delivery:
+    """Read a folder of delivered batch files, each one JSON array, into the document table's shape.
+
+    ``documents`` has one row per array element, with its 0-based position. ``files`` has one row per file:
+    ``batch_file, reason, elements``; the reason is 'name' if the name does not end in '.json', else 'content' if
+    the text is not exactly one JSON array, else null. Rejected files yield no documents and do not hinder others.
+
+    A JSON array cannot be split before it is parsed, so each file is parsed by one task, which needs memory for that
+    file (2 GB of text at most). The elements are written once, and all later work is spread over them.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("batch_file"), F.col("value"))
-    bad = files.where(~name_accepted(F.col("batch_file"))).select("batch_file").limit(1).collect()
-    if bad:
-        raise ValueError(f"unsupported file format: {bad[0]['batch_file']}")
-    top = F.parse_json(F.col("value"))
-    # A top-level object counts as a one-element array.
-    elements = F.coalesce(top.try_cast(T.ArrayType(T.VariantType())), F.array(top))
-    return files.select("batch_file", F.posexplode(elements).alias("root_pos", "node")).select(
-        "batch_file", F.col("root_pos").cast("bigint"),
-        F.lit(None).cast("timestamp_ntz").alias("registered_at"),
-        F.lit(None).cast("timestamp_ntz").alias("received_at"),
-        F.to_json(F.col("node")).alias("doc"))
+    allow_repeated_keys(spark)
+    reader = spark.read.format("text").option("wholetext", True)
+    paths = reader.load(folder)
+    # The listing also names empty files, which yield no rows.
+    names = [(unquote(path.rsplit("/", 1)[-1]),) for path in paths.inputFiles()]
+    listed = spark.createDataFrame(names, "batch_file string")
+    texts = paths.select(F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("batch_file"),
+                         "value").where(name_accepted(F.col("batch_file")))
+    # As for single elements, a mark after the array shows that nothing else follows it.
+    items = F.from_json(F.concat(F.lit("["), "value", F.lit(f',["{END_MARK}"]]')), "array<array<variant>>",
+                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    parsed = texts.select("batch_file", items.alias("items")).where(
+        (F.size("items") == 2) & F.col("items")[0].isNotNull())
+    # The row at position -1 stands for the file itself, so that an empty array counts as read.
+    rows = materialize(parsed.select("batch_file", F.explode(F.concat(
+        F.array(F.struct(F.lit(-1).alias("root_pos"), F.lit(None).cast("string").alias("doc"))),
+        F.transform(F.col("items")[0], lambda node, at: F.struct(
+            at.alias("root_pos"), F.coalesce(F.to_json(node), F.lit("null")).alias("doc"))))).alias("element"))
+        .select("batch_file", F.col("element.root_pos").cast("bigint").alias("root_pos"), "element.doc"), "delivered")
+    counts = rows.groupBy("batch_file").agg(F.count_if(F.col("root_pos") >= 0).alias("elements"))
+    reason = (F.when(~name_accepted(F.col("batch_file")), F.lit("name")).when(F.col("elements").isNull(), F.lit("content")))
+    files = listed.join(counts, "batch_file", "left").select(
+        "batch_file", reason.alias("reason"), F.coalesce("elements", F.lit(0)).cast("bigint").alias("elements"))
+    unknown = F.lit(None).cast("timestamp_ntz")
+    documents = rows.where("root_pos >= 0").select(
+        "batch_file", "root_pos", unknown.alias("registered_at"), unknown.alias("received_at"), "doc")
+    return Delivery(documents, files)
