@@ -39,9 +39,9 @@ def database_scan(registry: DataFrame) -> DataFrame:
         "paiId", "maeId")
 
 
-def _registry_side(registry: DataFrame) -> DataFrame:
+def _registry_side(registry: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     return registry.select(
-        "animal_id",
+        "animal_id", *(c for c in extra if c != "animal_id"),
         resolve_identifier("RGD", "RGN").alias("identificador"),
         normalize_text("nome").alias("nome"),
         F.col("dataNascimento").alias("dataNascimento_registry"),
@@ -94,13 +94,13 @@ def divergent_fields(divergences: DataFrame) -> DataFrame:
 
 
 def divergence_rows(staged: DataFrame, registry: DataFrame, extra: tuple[str, ...] = (),
-                    with_animal_id: bool = False) -> DataFrame:
+                    registry_extra: tuple[str, ...] = ()) -> DataFrame:
     """The reconciliation result: both sides' dates and sexes, the two flags and the label.
 
     ``extra`` names staged columns (such as ``batch_file``) to carry along;
-    ``with_animal_id`` keeps the registry row's id.
+    ``registry_extra`` names registry columns to carry.
     """
-    right = _registry_side(registry)
+    right = _registry_side(registry, registry_extra)
     left = staged.select(*KEY, *extra, F.col("dataNascimento").alias("dataNascimento_import"),
                          F.col("sexo").alias("sexo_import"))
     pairs = left.join(right, KEY)
@@ -115,4 +115,4 @@ def divergence_rows(staged: DataFrame, registry: DataFrame, extra: tuple[str, ..
         F.col("date_flag").alias("Divergencia_DataNascimento"),
         F.col("sex_flag").alias("Divergencia_Sexo"),
         divergent_fields_label(F.col("date_flag"), F.col("sex_flag")).alias("CamposDivergentes"),
-        *extra, *(["animal_id"] if with_animal_id else []))
+        *extra, *registry_extra)

@@ -45,6 +45,22 @@ def stage_documents(docs: DataFrame, warn: bool = True, keep_order: bool = False
                          observation=observation)
 
 
+def stored_staging(docs: DataFrame, keep_order: bool = False) -> DataFrame:
+    """Staging rows written once, for jobs that read them several times; rows lost to bad dates are logged."""
+    invalid = Observation()
+    staged = materialize(stage_documents(docs, keep_order=keep_order, observation=invalid), "staged")
+    warn_dropped_dates(invalid)
+    return staged
+
+
+def warn_dropped_dates(invalid: Observation) -> int:
+    """Log how many animals the observed staging dropped for their birth date."""
+    count = invalid.get.get("invalid_dates", 0)
+    if count:
+        log.warning("%d animal(s) with an invalid birth date were dropped", count)
+    return count
+
+
 @dataclass
 class ImportResult:
     run_id: str
@@ -70,9 +86,7 @@ def import_and_reconcile(docs: DataFrame, registry_path: str, staging_root: str,
     rejected = log_rejected(scan.acceptance().where(~F.col("file_accepted")).select("batch_file", "reason"))
     invalid = Observation(f"invalid_dates_{run_id}")
     staging = staging_overwrite(stage_documents(docs, scan=scan, observation=invalid), staging_root, run_id)
-    invalid_dates = invalid.get.get("invalid_dates", 0)
-    if invalid_dates:
-        log.warning("%d animal(s) with an invalid birth date were dropped", invalid_dates)
+    invalid_dates = warn_dropped_dates(invalid)
     registry = spark.read.schema(schemas.REGISTRY).parquet(registry_path)
     divergences, seen = materialize_observed(divergence_rows(staging, registry), "divergences",
                                              rows=F.count(F.lit(1)))
@@ -92,7 +106,7 @@ def import_delivered_files(spark: SparkSession, folder: str, registry_path: str,
     delivery = read_batch_files(spark, folder)
     rejected = delivery.files.where("reason is not null")
     log_rejected(rejected.select("batch_file", "reason"))
-    staged = materialize(stage_documents(delivery.documents, warn=False, keep_order=True), "delivered_staging")
+    staged = stored_staging(delivery.documents, keep_order=True)
     staging = staging_overwrite(staged, staging_root, run_id)
     registry = spark.read.schema(schemas.REGISTRY).parquet(registry_path)
     divergences = materialize(divergence_rows(staged, registry, extra=("batch_file",)), "divergences")

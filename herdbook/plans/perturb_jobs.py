@@ -75,8 +75,8 @@ def perturbation_round_trip(spark: SparkSession, tables_dir: str, seed: int = 0)
     out = _out_dir(spark, "perturbation_round_trip")
     altered = write_injected(docs, out, seed)
     injected_docs = sinks.read_json_lines(spark, out, doc_as_text=True)
-    before = reconcile.divergence_rows(importer.stage_documents(docs), registry, with_animal_id=True)
-    after = reconcile.divergence_rows(importer.stage_documents(injected_docs), registry, with_animal_id=True)
+    before = reconcile.divergence_rows(importer.stored_staging(docs), registry, registry_extra=("animal_id",))
+    after = reconcile.divergence_rows(importer.stored_staging(injected_docs), registry, registry_extra=("animal_id",))
     key = ["Identificador", "nome", "animal_id"]
     pairs = after.select(*key, F.col("Divergencia_DataNascimento").alias("d_after"),
                          F.col("Divergencia_Sexo").alias("s_after")).join(

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from herdbook.functions.text import strip_separator as remove_separator
 from herdbook.operators import inference, profiling, reconcile, report
 from herdbook.plans import importer, sequential
-from herdbook.session import new_run_id, shared_dir
+from herdbook.session import materialize, new_run_id, scratch_path, shared_dir
 from herdbook.sources import schemas, sinks, tables
 
 
 def _staged(spark: SparkSession, tables_dir: str, keep_order: bool = False) -> DataFrame:
-    return importer.stage_documents(tables.pedigree_docs(spark, tables_dir), keep_order=keep_order)
+    return importer.stored_staging(tables.pedigree_docs(spark, tables_dir), keep_order=keep_order)
 
 
 def _registry(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,8 +134,7 @@ def dangling_parent_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def staging_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace a staging table's contents with this import's rows and read it back."""
-    ws = workspace(spark, tables_dir, "staging_overwrite")
-    return sinks.staging_overwrite(_staged(spark, tables_dir), ws["staging"])
+    return sinks.staging_overwrite(_staged(spark, tables_dir), scratch_path(spark, "staging"))
 
 
 def master_append(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,8 +146,8 @@ def master_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write this import's divergence report and return its summary rows."""
-    ws = workspace(spark, tables_dir, "report_sink")
-    return sinks.report_sink(_divergences(spark, tables_dir), ws["reports"])
+    divergences = materialize(_divergences(spark, tables_dir), "divergences")
+    return sinks.report_sink(divergences, scratch_path(spark, "reports"))
 
 
 def import_and_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:

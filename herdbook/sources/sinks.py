@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from herdbook.operators.ordering import with_global_position
 from herdbook.operators.report import (
-    LABEL, divergence_frequency, divergence_totals, report_detail, summary_table)
+    FREQUENCY_LABELS, LABEL, divergence_frequency, divergence_totals, report_detail, summary_table)
 from herdbook.operators.reconcile import new_records
-from herdbook.session import materialize_observed, new_run_id
+from herdbook.session import materialize, materialize_observed, new_run_id, path_exists
 from herdbook.sources import schemas
 from herdbook.sources.documents import allow_repeated_keys, json_element
 from herdbook.sources.versions import read_latest, write_version
@@ -22,6 +22,8 @@ log = logging.getLogger(__name__)
 # Folder name of a report and the names of its three tables.
 REPORT_PREFIX = "Relatorio_Divergencias_"
 DETAIL_SHEET, SUMMARY_SHEET, STATISTICS_SHEET = "Detalhado", "Resumo", "Estatísticas"
+# The statistics list the most frequent kind of divergence first.
+STATISTICS_ORDER = FREQUENCY_LABELS["Quantidade"]
 
 
 def staging_overwrite(staged: DataFrame, staging_root: str, run_id: str | None = None) -> DataFrame:
@@ -64,20 +66,38 @@ def with_display_labels(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).alias(f.metadata.get(LABEL, f.name)) for f in df.schema.fields])
 
 
-def write_report_tables(divergences: DataFrame, folder: str, by: tuple[str, ...] = ()) -> None:
-    """Write the detail, summary and statistics tables under ``folder``.
+def report_tables(divergences: DataFrame, by: tuple[str, ...] = ()) -> dict[str, DataFrame]:
+    """The detail, summary and statistics tables by name, for all rows or for each value of ``by``."""
+    detail = report_detail(divergences, keep=by)
+    return {DETAIL_SHEET: detail, SUMMARY_SHEET: summary_table(divergence_totals(divergences, by=by), keep=by),
+            STATISTICS_SHEET: divergence_frequency(detail, by=by)}
+
+
+def write_report_tables(divergences: DataFrame, folder: str) -> None:
+    """Write the three report tables under ``folder``."""
+    for name, table in report_tables(divergences).items():
+        with_display_labels(table).write.mode("errorifexists").option("header", "true").csv(f"{folder}/{name}")
+
 
-    With ``by`` (such as a run column) each table is written partitioned by
-    it, one sub-folder per value, in a single job per table.
+def write_reports_by_run(divergences: DataFrame, out_dir: str) -> None:
+    """Write one report for each value of ``run``, all runs together in one job per table.
+
+    A run's report is the folder ``Relatorio_Divergencias=<run>`` with a sub-folder and one CSV file per table. Tables
+    that are there already are left alone, so a repeated call completes what an interrupted one began.
     """
-    detail = report_detail(divergences, keep=by)
-    summary = summary_table(divergence_totals(divergences, by=by), keep=by)
-    stats = divergence_frequency(detail, by=by)
-    for name, table in ((DETAIL_SHEET, detail), (SUMMARY_SHEET, summary), (STATISTICS_SHEET, stats)):
-        writer = with_display_labels(table).write.mode("errorifexists").option("header", "true")
-        if by:
-            writer = writer.partitionBy(*by)
-        writer.option("encoding", "UTF-8").csv(f"{folder}/{name}")
+    spark = divergences.sparkSession
+    run, table_name = REPORT_PREFIX.rstrip("_"), "tabela"
+    written = None
+    if path_exists(spark, out_dir):
+        written = materialize(spark.read.schema(f"value string, {run} string, {table_name} string").text(out_dir)
+                              .select(run, table_name).distinct(), "written-reports")
+    for name, table in report_tables(divergences, by=("run",)).items():
+        rows = with_display_labels(table).withColumnRenamed("run", run)
+        if written is not None:
+            rows = rows.join(written.where(F.col(table_name) == name).select(run), run, "left_anti")
+        order = [F.desc(STATISTICS_ORDER)] if name == STATISTICS_SHEET else []
+        (rows.withColumn(table_name, F.lit(name)).repartition(run).sortWithinPartitions(run, *order)
+         .write.mode("append").partitionBy(run, table_name).option("header", "true").csv(out_dir))
 
 
 def report_sink(divergences: DataFrame, out_dir: str, run_id: str | None = None,

@@ -226,6 +226,45 @@ def test_sequential_import_resumes(spark, tables, scratch_dir):
     assert len(ids) == len(set(ids)) == registry.count() + len(expected)
 
 
+def test_sequence_stopped_between_steps_goes_on_there(spark, tables, scratch_dir, monkeypatch):
+    import glob
+
+    from herdbook.plans import sequential
+    from herdbook.sources import tables as table_io
+    docs, manifest = table_io.pedigree_docs(spark, tables["dir"]), table_io.batch_manifest(spark, tables["dir"])
+
+    def run(name):
+        root = f"{scratch_dir}/{name}"
+        return sorted(map(tuple, sequential.sequential_batch_import(
+            docs, manifest, f"{root}/registry", f"{root}/state", f"{root}/reports", steps=2).collect()))
+
+    def reports(name):
+        files = glob.glob(f"{scratch_dir}/{name}/reports/*/*/*.csv")
+        return sorted((os.path.relpath(os.path.dirname(f), f"{scratch_dir}/{name}"), open(f, encoding="utf-8").readline(),
+                       len(open(f, encoding="utf-8").readlines())) for f in files)
+
+    for name in ("whole", "stopped"):
+        table_io.registry_animals(spark, tables["dir"]).write.parquet(f"{scratch_dir}/{name}/registry")
+    expected = run("whole")
+    complete, finished = sequential._complete_registry, []
+
+    def stop_in_second_step(*args):
+        finished.append(args)
+        if len(finished) == 3:  # once at the start, once per step
+            raise RuntimeError("stopped")
+        return complete(*args)
+    monkeypatch.setattr(sequential, "_complete_registry", stop_in_second_step)
+    with pytest.raises(RuntimeError):
+        run("stopped")
+    done = spark.read.parquet(f"{scratch_dir}/stopped/state/done_files").count()
+    assert 0 < done < spark.read.parquet(f"{scratch_dir}/whole/state/done_files").count()
+    monkeypatch.setattr(sequential, "_complete_registry", complete)
+    assert run("stopped") == expected
+    assert reports("stopped") == reports("whole")
+    folders = [r[0] for r in reports("whole")]
+    assert folders and len(folders) == len(set(folders)) and len(folders) % 3 == 0
+
+
 def test_birth_date_quartiles_are_within_one_percent_of_rank(spark, data_root):
     tables_dir = os.path.join(data_root, "sf0.01")
     docs = duckdb.connect().execute(f"SELECT batch_file, root_pos, doc FROM '{tables_dir}/pedigree_docs.parquet'").fetchall()
