@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdbook.functions.dates import parse_date
-from herdbook.operators import approximate, hierarchy, profiling
+from herdbook.operators import approximate, hierarchy, history, profiling
 from herdbook.operators.hierarchy import ORDER
 from herdbook.plans import importer
 from herdbook.session import materialize
@@ -153,10 +153,17 @@ def manifest_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def batch_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivered file: elements, repeats, classes, acceptance, manifest presence, nodes."""
     docs = _docs(spark, tables_dir)
-    return profiling.batch_quality_summary(docs, documents.json_scan(docs), importer.flatten_documents(docs),
+    scan = hierarchy.scan_documents(docs)
+    classes = scan.elements.join(scan.acceptance().select("batch_file", "file_accepted"), "batch_file")
+    return profiling.batch_quality_summary(docs, classes, scan.accepted_occurrences(),
                                            tables.batch_manifest(spark, tables_dir))
 
 
+def animal_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each animal's name, sex and birth date over time, and which file changed them."""
+    return history.animal_versions(hierarchy.flatten_documents(_docs(spark, tables_dir), carry=("received_at",)))
+
+
 def audit_sample(spark: SparkSession, tables_dir: str, seed: int = 0, rate: float = 0.01) -> DataFrame:
     """A repeatable sample of staged animals for manual checks."""
     return profiling.audit_sample(clean_records(spark, tables_dir), seed, rate)
