@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from herdbook.functions.identifiers import resolve_identifier
-from herdbook.session import materialize, materialize_observed
+from herdbook.session import discard, materialize, materialize_observed
 
 log = logging.getLogger(__name__)
 
@@ -31,12 +31,16 @@ def pedigree_edges(registry: DataFrame) -> DataFrame:
 
 
 def ancestor_closure(registry: DataFrame) -> DataFrame:
-    """``identificador, ancestor_id, generations``: every ancestor at its least number of edges.
+    """``identificador, ancestor_id, generations``: every ancestor at its least number of edges."""
+    return closure_of(materialize(pedigree_edges(registry), "edges"))
+
+
+def closure_of(edges: DataFrame) -> DataFrame:
+    """The ancestor closure of written ``child, parent`` edges.
 
     Breadth-first and semi-naive: each round extends only the pairs found in
     the previous round by one edge and keeps those not found before.
     """
-    edges = materialize(pedigree_edges(registry), "edges")
     found = [materialize(edges.select(F.col("child").alias("identificador"),
                                       F.col("parent").alias("ancestor_id"),
                                       F.lit(1).alias("generations")), "closure")]
@@ -45,87 +49,115 @@ def ancestor_closure(registry: DataFrame) -> DataFrame:
         step = (frontier.join(edges, frontier.ancestor_id == edges.child)
                 .select("identificador", F.col("parent").alias("ancestor_id"))
                 .distinct())
-        known = reduce(lambda a, b: a.unionByName(b), found).select("identificador", "ancestor_id")
+        known = reduce(DataFrame.unionByName, found).select("identificador", "ancestor_id")
         fresh, seen = materialize_observed(step.join(known, ["identificador", "ancestor_id"], "left_anti")
                                            .withColumn("generations", F.lit(generation)), "closure",
                                            rows=F.count(F.lit(1)))
         if not seen["rows"]:
             log.info("ancestor_closure: %d generation(s)", generation - 1)
-            return reduce(lambda a, b: a.unionByName(b), found)
+            return reduce(DataFrame.unionByName, found)
         found.append(fresh)
         frontier = fresh
 
 
-def pedigree_cycles(closure: DataFrame) -> DataFrame:
-    """Animals that are their own ancestor, with the length of the shortest cycle."""
+def longest_chains(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Depth of every ``child`` that reaches no cycle, and the edges of those that do.
+
+    Returns ``(node, depth)``, the edges in the longest chain of parents, and
+    the ``child, parent`` edges left over. Topological peeling in parallel: each
+    round settles the children whose parents are all settled, and writes only
+    the edges still open, each with its parent's depth once that is known. A
+    node without parents has depth 0 and no row.
+    """
+    inner = edges.select(F.col("child").alias("parent")).distinct().withColumn("inner", F.lit(True))
+    waiting = materialize(edges.join(inner, "parent", "left").select(
+        "child", "parent", F.when(F.col("inner").isNull(), F.lit(0)).alias("depth")), "open-edges")
+    settled = []
+    while True:
+        ready = (waiting.groupBy("child").agg(F.count_if(F.col("depth").isNull()).alias("unknown"),
+                                              (F.max("depth") + 1).alias("depth"))
+                 .where("unknown = 0").select(F.col("child").alias("node"), "depth"))
+        fresh, seen = materialize_observed(ready, "depth", rows=F.count(F.lit(1)))
+        settled.append(fresh)
+        if not seen["rows"]:
+            log.info("longest_chains: settled after %d round(s)", len(settled))
+            return reduce(DataFrame.unionByName, settled), waiting.select("child", "parent")
+        still = waiting.join(fresh.select(F.col("node").alias("child")), "child", "left_anti")
+        known = fresh.select(F.col("node").alias("parent"), F.col("depth").alias("found"))
+        before, waiting = waiting, materialize(still.join(known, "parent", "left").select(
+            "child", "parent", F.coalesce("depth", "found").alias("depth")), "open-edges")
+        discard(before)
+
+
+def pedigree_cycles(registry: DataFrame) -> DataFrame:
+    """Animals that are their own ancestor, with the length of the shortest cycle.
+
+    Animals that reach no cycle are peeled off first, then those that no cycle
+    leads to; only what remains between cycles is walked.
+    """
+    _, above = longest_chains(pedigree_edges(registry))
+    _, between = longest_chains(above.select(F.col("parent").alias("child"), F.col("child").alias("parent")))
+    closure = closure_of(between.select(F.col("parent").alias("child"), F.col("child").alias("parent")))
     return (closure.where(F.col("identificador") == F.col("ancestor_id"))
             .select("identificador", F.col("generations").alias("cycle_length")))
 
 
 def pedigree_depth(registry: DataFrame) -> DataFrame:
-    """``identificador, depth``: edges in the longest ancestor chain; null when a cycle is reachable.
-
-    Topological peeling in parallel: animals without parent links have depth
-    0; each round settles every animal whose parents are all settled, one
-    deeper than its deepest parent. Animals never settled are exactly those
-    from which a cycle is reachable. Rounds follow the longest chain, and each
-    round only looks at the links of animals not yet settled.
-    """
+    """``identificador, depth``: edges in the longest ancestor chain; null when a cycle is reachable."""
     edges = materialize(pedigree_edges(registry), "edges")
+    settled, endless = longest_chains(edges)
     ident = resolve_identifier("RGD", "RGN")
-    animals = registry.select(ident.alias("identificador")).where(F.col("identificador").isNotNull()).distinct()
-    nodes = animals.unionByName(edges.select(F.col("parent").alias("identificador"))).distinct()
-    settled = [materialize(nodes.join(edges, nodes.identificador == edges.child, "left_anti")
-                           .withColumn("depth", F.lit(0)), "depth")]
-    for rounds in itertools.count(1):
-        done = reduce(lambda a, b: a.unionByName(b), settled)
-        open_edges = edges.join(done, edges.child == done.identificador, "left_anti")
-        parents = open_edges.join(done.select(F.col("identificador").alias("parent"), "depth"), "parent", "left")
-        ready = (parents.groupBy("child")
-                 .agg(F.count("*").alias("links"), F.count("depth").alias("known"), F.max("depth").alias("deepest"))
-                 .where(F.col("links") == F.col("known"))
-                 .select(F.col("child").alias("identificador"), (F.col("deepest") + 1).alias("depth")))
-        fresh, seen = materialize_observed(ready, "depth", rows=F.count(F.lit(1)))
-        if not seen["rows"]:
-            log.info("pedigree_depth: settled after %d round(s)", rounds)
-            break
-        settled.append(fresh)
-    done = reduce(lambda a, b: a.unionByName(b), settled)
-    return (animals.join(done, "identificador", "left")
-            .select("identificador", F.col("depth").cast("int")))
+    animals = registry.select(ident.alias("node")).where(F.col("node").isNotNull()).distinct()
+    known = settled.unionByName(endless.select(F.col("child").alias("node")).distinct()
+                                .withColumn("depth", F.lit(None).cast("int")))
+    return animals.join(known.withColumn("linked", F.lit(True)), "node", "left").select(
+        F.col("node").alias("identificador"),
+        F.when(F.col("linked").isNull(), F.lit(0)).otherwise(F.col("depth")).alias("depth"))
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node, component``: every node of ``links(a, b)`` with the smallest node it is connected to.
+
+    Each round merges a node into the neighbour (or itself) of smallest random
+    rank, then keeps only the links between different merged nodes. The table
+    of links shrinks every round, and no label gathers the rows of a large
+    component, as it would when labels spread through the full graph. A link
+    from a node to itself names a node without neighbours.
+    """
+    links = materialize(links.select("a", "b").distinct(), "links")
+    rounds: list[DataFrame] = []
+    left = 1
+    while left:
+        ends = links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")),
+                                              F.struct("a", F.col("a").alias("b")),
+                                              F.struct(F.col("b").alias("a"), "b"))).alias("end")).select("end.*")
+        rank = F.struct(F.xxhash64("b", F.lit(len(rounds))).alias("rank"), "b")
+        merged = materialize(ends.groupBy(F.col("a").alias("node")).agg(F.min(rank)["b"].alias("into")), "merged")
+        rounds.append(merged)
+        a = merged.select(F.col("node").alias("a"), F.col("into").alias("into_a"))
+        b = merged.select(F.col("node").alias("b"), F.col("into").alias("into_b"))
+        open_links = links.join(a, "a").join(b, "b").where("into_a <> into_b").select(
+            F.least("into_a", "into_b").alias("a"), F.greatest("into_a", "into_b").alias("b")).distinct()
+        before = links
+        links, seen = materialize_observed(open_links, "links", rows=F.count(F.lit(1)))
+        discard(before)
+        left = seen["rows"]
+    log.info("connected_components: settled after %d round(s)", len(rounds))
+    labels = rounds.pop()
+    for merged in reversed(rounds):
+        later = labels.select(F.col("node").alias("into"), F.col("into").alias("last"))
+        labels = merged.join(later, "into", "left").select("node", F.coalesce("last", "into").alias("into"))
+    labels = materialize(labels, "labels")
+    smallest = labels.groupBy("into").agg(F.min("node").alias("component"))
+    return labels.join(smallest, "into").select("node", "component")
 
 
 def family_components(registry: DataFrame) -> DataFrame:
-    """``node_id, component_id, size``: connected families, labelled by their smallest identifier.
-
-    Minimum-label propagation with pointer jumping: each round a node takes
-    the smallest label among itself and its neighbours, then the label of its
-    label, so long chains shrink by half every round instead of one step.
-    """
-    edges = pedigree_edges(registry)
-    undirected = materialize(
-        edges.select(F.col("child").alias("a"), F.col("parent").alias("b"))
-        .unionByName(edges.select(F.col("parent").alias("a"), F.col("child").alias("b"))).distinct(),
-        "undirected")
+    """``node_id, component_id, size``: connected families, labelled by their smallest identifier."""
     ident = resolve_identifier("RGD", "RGN")
-    nodes = (registry.select(ident.alias("node")).where(F.col("node").isNotNull())
-             .unionByName(undirected.select(F.col("a").alias("node"))).distinct())
-    labels = materialize(nodes.select("node", F.col("node").alias("label")), "labels")
-    for rounds in itertools.count(1):
-        neighbour = (undirected.join(labels.select(F.col("node").alias("b"), F.col("label").alias("nl")), "b")
-                     .groupBy(F.col("a").alias("node")).agg(F.min("nl").alias("nl")))
-        hooked = (labels.join(neighbour, "node", "left")
-                  .select("node", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        jumped = (hooked.join(hooked.select(F.col("node").alias("label"), F.col("label").alias("ll")), "label", "left")
-                  .select("node", F.least("label", F.coalesce("ll", "label")).alias("label")))
-        compared = jumped.join(labels.withColumnRenamed("label", "old"), "node")
-        jumped, seen = materialize_observed(compared.select("node", "label", "old"), "labels",
-                                            changed=F.count_if(F.col("label") != F.col("old")))
-        labels = jumped.drop("old")
-        if not seen["changed"]:
-            log.info("family_components: settled after %d round(s)", rounds)
-            break
-    sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
-    return labels.join(sizes, "label").select(F.col("node").alias("node_id"),
-                                              F.col("label").alias("component_id"),
-                                              F.col("size").cast("bigint"))
+    alone = registry.select(ident.alias("a"), ident.alias("b")).where(F.col("a").isNotNull())
+    links = pedigree_edges(registry).select(F.col("child").alias("a"), F.col("parent").alias("b"))
+    labels = materialize(connected_components(links.unionByName(alone)), "families")
+    sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
+    return labels.join(sizes, "component").select(F.col("node").alias("node_id"),
+                                                  F.col("component").alias("component_id"), "size")

@@ -78,7 +78,7 @@ def pedigree_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pedigree_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Animals that the parent links make their own ancestor."""
-    return graph.pedigree_cycles(graph.ancestor_closure(_registry(spark, tables_dir)))
+    return graph.pedigree_cycles(_registry(spark, tables_dir))
 
 
 def family_components(spark: SparkSession, tables_dir: str) -> DataFrame:
