@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdbook.functions.text import strip_separator as remove_separator
-from herdbook.operators import inference, profiling, reconcile, report
+from herdbook.operators import consolidation, hierarchy, inference, name_matching, profiling, receipts, reconcile, report
 from herdbook.plans import importer, sequential
 from herdbook.session import materialize, new_run_id, scratch_path, shared_dir
 from herdbook.sources import schemas, sinks, tables
@@ -178,3 +178,22 @@ def batch_import_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     sequential.sequential_batch_import(tables.pedigree_docs(spark, tables_dir), manifest, ws["registry"],
                                        f"{ws['root']}/state", ws["reports"])
     return sequential.import_history(spark, f"{ws['root']}/state", manifest)
+
+
+def consolidated_animals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per animal from documents, flat batches and registry, whatever registration each of them uses."""
+    return consolidation.consolidate_animals(importer.flatten_documents(tables.pedigree_docs(spark, tables_dir)),
+                                             tables.flat_records(spark, tables_dir), _registry(spark, tables_dir))
+
+
+def unidentified_animal_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered animals that nodes without identifier probably stand for, despite misspelt names."""
+    occurrences = importer.flatten_documents(tables.pedigree_docs(spark, tables_dir))
+    return name_matching.match_unidentified(profiling.unidentified_animals(occurrences), _registry(spark, tables_dir))
+
+
+def delivery_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write each association a receipt that says what the import did with every element it delivered."""
+    scan = hierarchy.scan_documents(tables.pedigree_docs(spark, tables_dir))
+    outcomes = receipts.element_outcomes(scan, _registry(spark, tables_dir), tables.batch_manifest(spark, tables_dir))
+    return receipts.write_receipts(outcomes, scratch_path(spark, "receipts"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from herdbook.functions.dates import format_date_br, format_date_iso
-from herdbook.operators import graph, profiling, reconcile
+from herdbook.operators import graph, inbreeding, profiling, reconcile
 from herdbook.functions import duckdb_sql as sql
 from herdbook.sources import tables
 
@@ -84,3 +84,8 @@ def pedigree_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def family_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected families of the registry's pedigree graph."""
     return graph.family_components(_registry(spark, tables_dir))
+
+
+def inbreeding_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each registered animal's inbreeding coefficient from the whole recorded pedigree."""
+    return inbreeding.inbreeding_coefficients(_registry(spark, tables_dir))
