@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdbook.functions.identifiers import resolve_identifier
-from herdbook.session import discard, forget_table, materialize, materialize_bucketed, materialize_observed
+from herdbook.session import discard, materialize, materialize_observed
 from herdbook.sources.documents import file_acceptance, is_node, parse_elements
 
 log = logging.getLogger(__name__)
@@ -218,54 +218,69 @@ def first_occurrence(occ: DataFrame, per_file: bool = False) -> DataFrame:
             .select("visit_key", "first.batch_file", "first.root_pos", "first.path"))
 
 
+def _enclosing() -> Column:
+    """Place of the enclosing occurrence; null for a root."""
+    return F.when(F.length("path") > 0, F.struct("batch_file", "root_pos", parent_path(F.col("path")).alias("path")))
+
+
 def prune_repeats(occ: DataFrame, per_file: bool = False) -> DataFrame:
     """Occurrences kept by the first-visit rule with subtree pruning.
 
     An occurrence is kept when its enclosing occurrence is kept (or it is a
     root) and no earlier kept occurrence has its visit_key; a skipped
     occurrence hides its subtree but claims no key. Computed as a fixed point:
-    winners are the first occurrence per key among the reachable ones, and the
-    reachable ones are the roots plus the children of winners. Each round is
-    one job (a join, a partial aggregate, and a comparison with the previous
-    winners whose count of changes is observed during the write), and the
-    winners are written every round so the lineage stays one round long.
+    every key is won by its first occurrence among the reachable ones, and the
+    reachable ones are the roots and what lies directly below a winner.
+
+    Each key starts with its first occurrence of all. Rounds write only the
+    keys won by another one, and after the first round they look only at keys
+    with an occurrence below one that has just won or lost.
     Returns ``batch_file, root_pos, path, visit_key``.
     """
-    # Positions are bucketed on the parent position, so each round's join with
-    # the winners shuffles only the winners, never the positions.
-    positions, positions_table = materialize_bucketed(
-        occ.select("batch_file", "root_pos", parent_path(F.col("path")).alias("parent_path"), "path", "visit_key"),
-        "positions", ["batch_file", "root_pos", "parent_path"])
-    try:
-        return _settle_winners(positions, per_file)
-    finally:
-        forget_table(occ.sparkSession, positions_table)
-
-
-def _settle_winners(positions: DataFrame, per_file: bool) -> DataFrame:
-    winners = materialize(first_occurrence(positions, per_file), "winners")
-    same_group = ["visit_key"] + (["batch_file"] if per_file else [])
-    for rounds in itertools.count(1):
-        w = winners.select(F.col("batch_file").alias("w_file"), F.col("root_pos").alias("w_pos"),
-                           F.col("path").alias("w_path"))
-        reachable = (positions.join(
-            w, (positions.batch_file == w.w_file) & (positions.root_pos == w.w_pos)
-            & (positions.parent_path == w.w_path), "left")
-            .where(F.col("parent_path").isNull() | F.col("w_path").isNotNull())
-            .select(*ORDER, "visit_key"))
-        nxt = first_occurrence(reachable, per_file)
-        old = winners.select(*same_group, F.struct(*ORDER).alias("_old"))
-        compared = nxt.join(old, same_group, "full_outer")
-        moved = ~F.struct(*ORDER).eqNullSafe(F.col("_old"))
-        before = winners
-        winners, metrics = materialize_observed(
-            compared.select("visit_key", *ORDER, moved.alias("_moved")), "winners",
-            keep=F.col("root_pos").isNotNull(), changed=F.count_if(F.col("_moved")))
-        winners = winners.drop("_moved")
-        discard(before)
-        if metrics["changed"] == 0:
-            log.info("prune_repeats: fixed point after %d round(s)", rounds)
-            return winners.select(*ORDER, "visit_key")
+    group = ["visit_key"] + (["batch_file"] if per_file else [])
+    place = F.struct(*ORDER)
+    first = materialize(first_occurrence(occ, per_file), "first-occurrences")
+    marked = materialize(
+        occ.select(*ORDER, "visit_key", _enclosing().alias("parent"))
+        .join(first.select(place.alias("parent"), F.lit(True).alias("below_first")), "parent", "left")
+        .select(*ORDER, "visit_key", (F.col("parent").isNull() | F.col("below_first").isNotNull()).alias("reached")),
+        "positions")
+
+    def winners_of(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*group).agg(F.min(place).alias("initial"), F.min(F.when(F.col("reached"), place)).alias("now"))
+
+    def write_corrections(decided: DataFrame) -> tuple[DataFrame, int]:
+        moved = ~F.col("now").eqNullSafe(F.col("before"))
+        written, seen = materialize_observed(
+            decided.withColumn("moved", moved), "corrections", changed=F.count_if("moved"),
+            keep=F.col("moved") | ~F.col("now").eqNullSafe(F.col("initial")))
+        return written, seen["changed"]
+
+    corrections, changed = write_corrections(winners_of(marked).withColumn("before", F.col("initial")))
+    rounds = 1
+    while changed:
+        swapped = corrections.where("moved").select(F.explode(F.array("before", "now")).alias("parent"))
+        affected = marked.withColumn("parent", _enclosing()).join(swapped, "parent").select(*group).distinct()
+        current = corrections.where(~F.col("now").eqNullSafe(F.col("initial"))).select(F.inline(F.array(
+            F.struct(F.col("initial").alias("parent"), F.lit(False).alias("wins")),
+            F.struct(F.col("now").alias("parent"), F.lit(True).alias("wins"))))).where("parent is not null")
+        rows = (marked.join(affected, group, "left_semi").withColumn("parent", _enclosing()).join(current, "parent", "left")
+                .withColumn("reached", F.coalesce("wins", "reached")))
+        known = corrections.select(*group, F.col("initial").alias("start"), F.col("now").alias("prior"),
+                                   F.lit(True).alias("known"))
+        decided = winners_of(rows).withColumn("touched", F.lit(True)).join(known, group, "full_outer").select(
+            *group, F.coalesce("initial", "start").alias("initial"),
+            F.when(F.col("touched"), F.col("now")).otherwise(F.col("prior")).alias("now"),
+            F.when(F.col("known"), F.col("prior")).otherwise(F.col("initial")).alias("before"))
+        last = corrections
+        corrections, changed = write_corrections(decided)
+        discard(last)
+        rounds += 1
+    log.info("prune_repeats: fixed point after %d round(s)", rounds)
+    corrected = corrections.select(*group, "now", F.lit(True).alias("corrected"))
+    won = F.when(F.col("corrected"), F.col("now")).otherwise(F.col("initial"))
+    return (first.select(*group, place.alias("initial")).join(corrected, group, "left")
+            .select(won.alias("place"), "visit_key").where("place is not null").select("place.*", "visit_key"))
 
 
 def project_record(occ: DataFrame) -> DataFrame:

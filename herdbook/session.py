@@ -94,29 +94,6 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
-def materialize_bucketed(df: DataFrame, name: str, columns: list[str],
-                         buckets: int | None = None) -> tuple[DataFrame, str]:
-    """Write ``df`` as a table bucketed by ``columns`` under the shared folder; return it and its name.
-
-    A join on exactly these columns then reads this side in place: only the
-    other side is shuffled, every time the table is joined. Rows are first
-    hashed into ``buckets`` partitions so that each bucket is one file. The
-    table is external (its files are under the shared folder), so
-    :func:`forget_table` removes only its catalog entry.
-    """
-    spark = df.sparkSession
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    table = f"herdbook_{name}_{uuid.uuid4().hex}"
-    (df.repartition(buckets, *columns).write.bucketBy(buckets, *columns).format("parquet")
-     .option("path", scratch_path(spark, name)).saveAsTable(table))
-    return spark.table(table), table
-
-
-def forget_table(spark: SparkSession, table: str) -> None:
-    """Drop the catalog entry of an external table made by :func:`materialize_bucketed`."""
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-
-
 def materialize_observed(df: DataFrame, name: str, keep: Column | None = None,
                          **metrics: Column) -> tuple[DataFrame, dict]:
     """Like :func:`materialize`, also returning aggregate metrics computed during the write.

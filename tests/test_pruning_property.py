@@ -7,6 +7,7 @@ winners all occur.
 
 import datetime as dt
 import json
+import random
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -47,3 +48,22 @@ def test_pruning_matches_sequential_walk(spark, forest, partitions):
     expected = bf.traverse([(f, i, d) for f, i, _, _, d in rows])
     assert_same_rows([tuple(r) for r in kept],
                      [(r["batch_file"], r["root_pos"], r["path"], r["visit_key"]) for r in expected], "prune")
+
+
+def test_pruning_settles_long_chains_of_changes(spark):
+    """Many made-up trees over few identifiers, so that winners displace each other over many rounds."""
+    draw = random.Random(11)
+
+    def tree(depth):
+        node = {"Rgd": f"A{int(draw.paretovariate(0.6)) % 400}", "Nome": "x"}
+        for parent in ("Pai", "Mae"):
+            if depth and draw.random() < 0.7:
+                node[parent] = tree(depth - 1)
+        return node
+    rows = [(f"{i % 7}.json", i, json.dumps(tree(6))) for i in range(500)]
+    occ = importer.flatten_documents(spark.createDataFrame(rows, "batch_file string, root_pos long, doc string"))
+    places = ["batch_file", "root_pos", "path", "visit_key"]
+    assert_same_rows([tuple(r) for r in hierarchy.prune_repeats(occ).collect()],
+                     [tuple(r[c] for c in places) for r in bf.traverse(rows)], "one run")
+    expected = [tuple(r[c] for c in places) for n in range(7) for r in bf.traverse([d for d in rows if d[0] == f"{n}.json"])]
+    assert_same_rows([tuple(r) for r in hierarchy.prune_repeats(occ, per_file=True).collect()], expected, "a run per file")
