@@ -25,10 +25,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies, once if its row is repeated."""
-    groups = jaccard_join.group_similar(docs)
-    leaving = stored(groups.where("component_id < doc_id").select("doc_id").distinct(), "near-copies")
-    return join_stored(docs, leaving, "doc_id", "left_anti")
+    """Keep one row of every group of near copies: that with the smallest id; rows without an id go first.
+
+    Ids may repeat or be missing, so a row is known by its place in the files that ``docs`` is read from.
+    """
+    file, at, row = fresh_name("file"), fresh_name("at"), fresh_name("row")
+    placed = docs.withColumns({file: F.xxhash64("_metadata.file_path"), at: F.col("_metadata.row_index")})
+    # The smallest of these stays: by id, then by text, then by place.
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"), file, at)
+    groups = jaccard_join.group_similar(placed.select(order.alias(row), "text"), row)
+    leaving = stored(groups.where(F.col("component_id") < F.col(row)).select(f"{row}.{file}", f"{row}.{at}"), "near-copies")
+    return join_stored(placed, leaving, [file, at], "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
