@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from herdbook.operators.ordering import with_global_position
 from herdbook.session import materialize
+from herdbook.sources.json_arrays import LONGEST, array_elements
 
 log = logging.getLogger(__name__)
 
@@ -138,33 +139,32 @@ def read_batch_files(spark: SparkSession, folder: str) -> Delivery:
     ``batch_file, reason, elements``; the reason is 'name' if the name does not end in '.json', else 'content' if
     the text is not exactly one JSON array, else null. Rejected files yield no documents and do not hinder others.
 
-    A JSON array cannot be split before it is parsed, so each file is parsed by one task, which needs memory for that
-    file (2 GB of text at most). The elements are written once, and all later work is spread over them.
+    Files may have any size: their text is spread over tasks (see :mod:`herdbook.sources.json_arrays`). Only a single
+    element is held as one value; a file with one of more than 128 MB is rejected for its content.
     """
     allow_repeated_keys(spark)
-    reader = spark.read.format("text").option("wholetext", True)
-    paths = reader.load(folder)
+    # A longer stretch without a comma is cut off, which shows in the size of what was read.
+    texts = spark.read.options(**{"lineSep": ",", "mapreduce.input.linerecordreader.line.maxlength": LONGEST}).text(folder)
     # The listing also names empty files, which yield no rows.
-    names = [(unquote(path.rsplit("/", 1)[-1]),) for path in paths.inputFiles()]
-    listed = spark.createDataFrame(names, "batch_file string")
-    texts = paths.select(F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("batch_file"),
-                         "value").where(name_accepted(F.col("batch_file")))
-    # As for single elements, a mark after the array shows that nothing else follows it.
-    items = F.from_json(F.concat(F.lit("["), "value", F.lit(f',["{END_MARK}"]]')), "array<array<variant>>",
-                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    parsed = texts.select("batch_file", items.alias("items")).where(
-        (F.size("items") == 2) & F.col("items")[0].isNotNull())
-    # The row at position -1 stands for the file itself, so that an empty array counts as read.
-    rows = materialize(parsed.select("batch_file", F.explode(F.concat(
-        F.array(F.struct(F.lit(-1).alias("root_pos"), F.lit(None).cast("string").alias("doc"))),
-        F.transform(F.col("items")[0], lambda node, at: F.struct(
-            at.alias("root_pos"), F.coalesce(F.to_json(node), F.lit("null")).alias("doc"))))).alias("element"))
-        .select("batch_file", F.col("element.root_pos").cast("bigint").alias("root_pos"), "element.doc"), "delivered")
-    counts = rows.groupBy("batch_file").agg(F.count_if(F.col("root_pos") >= 0).alias("elements"))
+    names = [(unquote(path.rsplit("/", 1)[-1]),) for path in texts.inputFiles()]
+    listed = spark.createDataFrame(names, "batch_file string").withColumn("file", F.xxhash64("batch_file"))
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    elements, read = array_elements(texts.where(name_accepted(name)).select(
+        F.xxhash64(name).alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        F.col("_metadata.file_size").alias("file_size"), "value"))
+    node = json_element(F.col("text"))
+    rows = materialize(elements.withColumn("node", node).select(
+        "file", "root_pos", "last", F.when(F.col("node").isNotNull(), F.coalesce(F.to_json("node"), F.lit("null"))).alias("doc")),
+        "delivered")
+    counts = rows.groupBy("file").agg(
+        F.count_if(F.col("root_pos") >= 0).alias("elements"), F.bool_or("last").alias("closed"),
+        F.count_if((F.col("root_pos") >= 0) & F.col("doc").isNull()).alias("malformed"))
+    good = counts.join(read, "file").where("whole and closed and malformed = 0").select("file", "elements")
     reason = (F.when(~name_accepted(F.col("batch_file")), F.lit("name")).when(F.col("elements").isNull(), F.lit("content")))
-    files = listed.join(counts, "batch_file", "left").select(
-        "batch_file", reason.alias("reason"), F.coalesce("elements", F.lit(0)).cast("bigint").alias("elements"))
+    files = materialize(listed.join(good, "file", "left").select(
+        "file", "batch_file", reason.alias("reason"), F.coalesce("elements", F.lit(0)).cast("bigint").alias("elements")), "files")
     unknown = F.lit(None).cast("timestamp_ntz")
-    documents = rows.where("root_pos >= 0").select(
+    accepted = files.where("reason is null").select("file", "batch_file")
+    documents = rows.where("root_pos >= 0").join(F.broadcast(accepted), "file").select(
         "batch_file", "root_pos", unknown.alias("registered_at"), unknown.alias("received_at"), "doc")
-    return Delivery(documents, files)
+    return Delivery(documents, files.drop("file"))
