@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from herdbook.llm.components import connected_components
 from herdbook.llm.tables import join_stored, stored
 
-REDIRECT = r"""(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*\burl\s*=\s*["']?([^"'>\s]+)"""
-CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'>\s]+)"""
+REDIRECT = (r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*?\bcontent\s*=\s*["']?[^"'>]*?\burl\s*=\s*"""
+            r"""["']?([^"'>\s]+)""")
+CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*?["'\s]href\s*=\s*["']?([^"'>\s]+)"""
+BASE = r"""(?is)<base\b[^>]*?["'\s]href\s*=\s*["']?([^"'>\s]+)"""
 
 
 @dataclass(frozen=True)
@@ -66,16 +68,34 @@ def matching_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Colum
     return F.coalesce(*branches, F.lit(None).cast("struct<name:string,verdict:string>"))
 
 
+def resolved(target: Column, base: Column) -> Column:
+    """The address that ``target`` names on a page at ``base``, without ``.`` and ``..`` as steps of a relative path."""
+    origin = F.regexp_extract(base, "^[^/?#]*://[^/?#]*", 0)
+    path = F.regexp_extract(target, "^[^?#]*", 0)
+    rest = F.regexp_extract(target, "^[^?#]*(.*)$", 1)
+    folder = F.regexp_extract(path_of(base), "^(.*/)", 1)
+    full = F.when(F.startswith(path, F.lit("/")), path).otherwise(F.concat(F.when(folder == "", "/").otherwise(folder), path))
+    steps = F.split(F.regexp_replace(full, "/\\.{1,2}$", "$0/"), "/")
+    kept = F.aggregate(F.slice(steps, 2, F.size(steps)), F.array().cast("array<string>"), lambda done, step: F.when(
+        step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))).when(step == ".", done).otherwise(
+        F.concat(done, F.array(step))))
+    query = F.when(F.startswith(target, F.lit("?")), "").otherwise(F.regexp_extract(base, "^[^?#]*(\\?[^#]*)", 1))
+    return (F.when(F.rlike(target, F.lit("^[A-Za-z][A-Za-z0-9+.-]*:")), target)
+            .when(F.startswith(target, F.lit("//")), F.concat(F.lit("http:"), target))
+            .when(path == "", F.concat(origin, path_of(base), query, rest))
+            .otherwise(F.concat(origin, F.lit("/"), F.array_join(kept, "/"), rest)))
+
+
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """Redirect and canonical links that pages declare: ``(url, target)``; a target starting with ``/`` is completed."""
+    """Redirect and canonical links that pages declare: ``(url, target)``, with relative targets completed."""
     page = F.coalesce(F.col(html), F.lit(""))
     lower = F.lower(page)
     targets = F.array(F.when(lower.contains("http-equiv"), F.regexp_extract(page, REDIRECT, 1)),
                       F.when(lower.contains("canonical"), F.regexp_extract(page, CANONICAL, 1)))
-    links = pages.select(F.col(url).alias("url"), F.explode(targets).alias("target")).where("target <> ''")
-    origin = F.regexp_extract("url", "^[^/?#]*://[^/?#]*", 0)
-    return links.withColumn("target", F.when(F.startswith("target", F.lit("//")), F.concat(F.lit("http:"), "target"))
-                            .when(F.startswith("target", F.lit("/")), F.concat(origin, "target")).otherwise(F.col("target")))
+    base = F.when(lower.contains("<base"), F.regexp_extract(page, BASE, 1)).otherwise("")
+    links = pages.select(F.col(url).alias("url"), base.alias("base"), F.explode(targets).alias("target")).where("target <> ''")
+    links = links.withColumn("base", F.when(F.col("base") == "", F.col("url")).otherwise(resolved(F.col("base"), F.col("url"))))
+    return links.select("url", resolved(F.col("target"), F.col("base")).alias("target"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], links: DataFrame | None = None, key: str = "page_id",
@@ -98,7 +118,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], links: DataFrame | No
     judged = join_stored(judged, groups, "address", "left").withColumn(
         "alias_group", F.coalesce("alias_group", "address"))
 
-    named = links.select(F.col("target").alias("url")).withColumns(
+    named = links.select(F.explode(F.array("url", "target")).alias("url")).distinct().withColumns(
         {"own": matching_rule(host_of(F.col("url")), path_of(F.col("url")), rules), "address": address_of(F.col("url"))})
     named = join_stored(named, groups, "address", "left")
     ruled = judged.select("alias_group", "own").unionByName(named.select("alias_group", "own")).where("own is not null")

@@ -64,6 +64,20 @@ def test_blocks_follow_aliases_and_rules_come_first(table):
     assert rows[9][:3] == ("", "", None) and found.count() == len(pages)
 
 
+def test_declared_links_are_completed_and_both_ends_judged(table):
+    meta, at = '<meta content="0; url=%s" http-equiv="refresh">', "http://a.net/x/y.html?q=1"
+    targets = {"page2.html": "http://a.net/x/page2.html", "../up?u=/../b": "http://a.net/up?u=/../b", "./": "http://a.net/x/",
+               "/top/./z": "http://a.net/top/z", "?p=2": "http://a.net/x/y.html?p=2", "//b.net/c": "http://b.net/c",
+               "https://b.net/?url=c": "https://b.net/?url=c", "#part": at + "#part"}
+    pages = [(at, meta % t) for t in targets] + [("http://a.net", meta % "c"), (at, '<base href="/d/">' + meta % "e")]
+    found = url_filters.page_links(table(pages, "url string, html string")).collect()
+    assert [r["target"] for r in found] == [*targets.values(), "http://a.net/c", "http://a.net/d/e"]
+    links = table([("http://bad.com/old", "http://new.net/1")], "url string, target string")
+    judged = url_filters.judge_urls(table([(1, "http://new.net/1", None)], "page_id long, url string, html string"),
+                                    [url_filters.UrlRule("block", "bad.com")], links)
+    assert [r["verdict"] for r in judged.collect()] == ["block"]
+
+
 def test_warc_records_link_to_their_response(table, scratch_dir):
     page = "<html><head><title>A &amp; B</title></head><body><p>one<br>two &lt;é&gt;</p><script>no</script><a href='/x'>l</a>"
     message = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\n\r\n" + page.encode("latin-1")
