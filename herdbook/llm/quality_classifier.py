@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ for _number, _members in enumerate(KINDS.values()):
 #: Measures of one line; each is used for the line and for both neighbours.
 MEASURES = len(KINDS) + 5
 FEATURES = 3 * MEASURES + 1
-#: Sequences longer than this are scored in pieces that overlap by OVERLAP lines, which keeps memory bounded.
+#: Sequences longer than this are learned from and scored in pieces that overlap by OVERLAP lines, which keeps memory bounded.
 PIECE, OVERLAP = 4096, 64
 
 
@@ -114,9 +115,10 @@ def _padded(values: np.ndarray, firsts: np.ndarray, counts: np.ndarray) -> np.nd
     return filled
 
 
-def share_of_line(counts: np.ndarray) -> np.ndarray:
-    """The weight of each line when documents count equally."""
-    return np.repeat(1 / counts, counts)
+def pieces_of(firsts: np.ndarray) -> list[tuple[int, int]]:
+    """First line and end of each piece of the texts that start at ``firsts``; pieces of one text overlap."""
+    return [(s, min(s + PIECE + 2 * OVERLAP, last)) for first, last in pairwise(firsts.tolist())
+            for s in range(first, max(first + 1, last - 2 * OVERLAP), PIECE) if last > first]
 
 
 def fit(features: np.ndarray, firsts: np.ndarray, labels: np.ndarray, steps: int = 120, rate: float = 0.2,
@@ -124,34 +126,42 @@ def fit(features: np.ndarray, firsts: np.ndarray, labels: np.ndarray, steps: int
     """Fit the field to lines whose label is that of their document, by gradient ascent on the log-likelihood.
 
     ``firsts`` holds the first line of each document, with the number of lines as last. Documents count equally,
-    however long. With documents of one label only, the model scores everything alike.
+    however long; the lines at the inner ends of a long one's pieces only inform their neighbours there. With documents of
+    one label only, the model scores everything alike.
     """
-    counts = np.diff(firsts)
-    used = counts > 0
-    starts, counts, labels = firsts[:-1][used], counts[used], labels[used].astype(float)
+    documents = np.count_nonzero(np.diff(firsts))
+    starts, ends = np.array(pieces_of(firsts)).T
+    counts, text_of = ends - starts, np.searchsorted(firsts, starts, "right") - 1
+    # Half of each overlap belongs to either piece.
+    own_starts = starts + np.where(starts > firsts[text_of], OVERLAP, 0)
+    own_ends = ends - np.where(ends < firsts[text_of + 1], OVERLAP, 0)
+    lines, labels = np.diff(firsts)[text_of], labels[text_of].astype(float)
     center, scale = features.mean(0), features.std(0)
     center[-1], scale[-1] = 0, 1
     scale[scale < 1e-6] = 1
     scaled = (features - center) / scale
     weights, agree = np.zeros(features.shape[1]), 0.0
     order = np.argsort(counts, kind="stable")
-    places = [np.arange(counts[part].max()) < counts[part][:, None]
+    places = [(np.arange(counts[part].max()) < counts[part][:, None], part)
               for part in np.array_split(order, max(1, len(order) // 512)) if len(part)]
-    rows = np.concatenate([np.arange(s, s + c) for s, c in zip(starts[order], counts[order], strict=True)])
-    scaled, share, label = scaled[rows], share_of_line(counts[order]), np.repeat(labels[order], counts[order])
+    rows = np.concatenate([np.arange(s, e) for s, e in zip(starts[order], ends[order], strict=True)])
+    owned = (rows >= np.repeat(own_starts[order], counts[order])) & (rows < np.repeat(own_ends[order], counts[order]))
+    scaled, label = scaled[rows], np.repeat(labels[order], counts[order])
+    share = owned / np.repeat(lines[order], counts[order])
     first_moment, second_moment = np.zeros(len(weights) + 1), np.zeros(len(weights) + 1)
     for step in range(1, steps + 1):
         evidence, odds, apart, done = scaled @ weights, [], 0.0, 0
-        for inside in places:
-            padded = np.zeros(inside.shape)
+        for inside, part in places:
+            padded, counted = np.zeros(inside.shape), np.zeros(inside.shape)
             padded[inside] = evidence[done:done + inside.sum()]
+            counted[inside] = owned[done:done + inside.sum()]
             done += inside.sum()
             log_odds, equal = marginals(padded, inside.sum(1), agree)
             odds.append(log_odds[inside])
-            apart += (((1 - equal) * inside)[:, 1:].sum(1) / inside.sum(1)).sum()
+            apart += (((1 - equal) * counted)[:, 1:].sum(1) / lines[part]).sum()
         good = 1 / (1 + np.exp(-np.clip(np.concatenate(odds), -500, 500)))
-        pull = (share * (label - good)) @ scaled / len(starts)
-        gradient = np.append(pull - decay * weights, apart / len(starts) - decay * agree)
+        pull = (share * (label - good)) @ scaled / documents
+        gradient = np.append(pull - decay * weights, apart / documents - decay * agree)
         first_moment = 0.9 * first_moment + 0.1 * gradient
         second_moment = 0.99 * second_moment + 0.01 * gradient**2
         move = rate * (first_moment / (1 - 0.9**step)) / (np.sqrt(second_moment / (1 - 0.99**step)) + 1e-8)
@@ -165,8 +175,7 @@ def score_texts(model: LineModel, data: np.ndarray, offsets: np.ndarray) -> np.n
     scores, counts = np.zeros(len(offsets) - 1), np.diff(firsts)
     evidence = ((features - model.center) / model.scale) @ model.weights
     good = np.empty(len(evidence))
-    pieces = [(s, min(s + PIECE + 2 * OVERLAP, last)) for first, last in zip(firsts[:-1], firsts[1:], strict=True)
-              for s in range(first, max(first + 1, last - 2 * OVERLAP), PIECE) if last > first]
+    pieces = pieces_of(firsts)
     pieces.sort(key=lambda p: (p[1] - p[0], p[0]))
     for at in range(0, len(pieces), 128):
         part = np.array(pieces[at:at + 128])
@@ -187,7 +196,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
           usable: Column | None = None, max_documents: int = 4000) -> LineModel:
     """Fit a model on at most ``max_documents`` labelled documents, chosen by a hash of their key.
 
-    Only this bounded sample reaches the driver. ``usable`` restricts the rows of ``labels`` that may be learned from.
+    Only this sample reaches the driver, with all its lines (320 bytes each). ``usable`` restricts the rows of ``labels`` that may be learned from.
     Keys with several or no labels are left out.
     """
     known = labels.where(usable) if usable is not None else labels
@@ -201,7 +210,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
         for batch in batches:
             for first, data, offsets in text_groups(batch.column(0)):
                 features, _, firsts = line_features(data, offsets)
-                parts = [features[a:b][:PIECE].tobytes() for a, b in zip(firsts[:-1], firsts[1:], strict=True)]
+                parts = [features[a:b].tobytes() for a, b in zip(firsts[:-1], firsts[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([pa.array(parts, pa.binary()), batch.column(1)[first:first + len(parts)]],
                                                  ["features", "label"])
 

@@ -142,6 +142,16 @@ def test_classifier_tells_held_out_junk_apart(table):
     assert score[900] == score[901] == score[902] == 0.0
 
 
+def test_classifier_learns_from_every_line_of_long_texts(table):
+    start = "plain words in a line.\n" * 5000
+    rows = [(i, start + ("more of these words.\n" if i % 2 else "$$$ ### | LOUD\n") * 5000, "s") for i in range(4)]
+    labels = table([(i, i % 2) for i in range(4)], "doc_id long, quality int")
+    data = docs(table, rows)
+    scored = quality_classifier.score_documents(data, quality_classifier.train(data, labels)).collect()
+    score = {r["doc_id"]: r["score"] for r in scored}
+    assert min(score[1], score[3]) > max(score[0], score[2]) + 0.2
+
+
 def test_pieces_equal_the_library_and_cover_the_text(table):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     texts = [None, "", " ", "  two  spaces ", "日本 🤔 é\x00", "▁x ▁", "<s> </s>", "long" * 9000, "a\n\n b\t"]
