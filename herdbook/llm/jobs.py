@@ -11,6 +11,7 @@ from herdbook.llm import (
     hamming_index,
     jaccard_join,
     mixing,
+    packing,
     quality_classifier,
     quality_rules,
     sentencepiece_spans,
@@ -100,3 +101,10 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
                          F.sha2("token_ends", 256).alias("ends_sha256"))
+
+
+def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every piece of every document lies in the training sequences, with a checksum of its token ids."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    packed = packing.pack_documents(read_table(spark, tables_dir, "documents"), tokenizer)
+    return packed.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
