@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from herdbook.llm import (
     hamming_index,
     jaccard_join,
+    lexical_search,
     mixing,
     packing,
     quality_classifier,
@@ -108,3 +109,8 @@ def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     packed = packing.pack_documents(read_table(spark, tables_dir, "documents"), tokenizer)
     return packed.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty documents that match the words of each benchmark item best."""
+    return lexical_search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
