@@ -9,6 +9,8 @@ apart from each other; each group leaves about one sequence that isn't full.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -25,30 +27,47 @@ from herdbook.llm.tables import stored
 GROUP_TOKENS = 8 << 20
 #: Words held in memory by a worker, and the longest word held.
 HELD_WORDS, HELD_LENGTH = 400_000, 40
+#: A word of Latin letters, and marks after it that are tokens of their own.
+PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?*#&$%)]*)")
 #: Characters of text encoded together.
 GROUP_CHARACTERS = 1 << 20
 
 
 class WordEncoder:
-    """Encodes texts word by word, since no token crosses a space; words seen before are looked up."""
+    """Encodes texts word by word, since no token crosses a space; words seen before are looked up.
+
+    It is for tokenizers that drop white space, ignore case and keep a run of letters together.
+    """
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.held = {"": b""}
+        letters = self.tokenizer.normalizer.normalize_str, self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.letters = {ord(c): letters[1](letters[0](c))[0][0] for c in map(chr, range(256)) if PLAIN.fullmatch(c)}
+
+    def _plain(self, letters: str) -> bytes:
+        """Token ids of a word of Latin letters, which needs no parsing."""
+        return array("I", [token.id for token in self.tokenizer.model.tokenize(letters.translate(self.letters))]).tobytes()
+
+    def _learn(self, words: set[str]) -> None:
+        parts = {word: PLAIN.fullmatch(word) for word in words}
+        others = list({word if found is None else found[2] for word, found in parts.items()}.difference(self.held))
+        encoded = self.tokenizer.encode_batch(others, add_special_tokens=False)
+        self.held.update((word, array("I", e.ids).tobytes()) for word, e in zip(others, encoded, strict=True))
+        self.held.update((word, self._plain(found[1]) + self.held[found[2]]) for word, found in parts.items() if found)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit numbers, without special tokens added."""
         words = [text.replace("\n", " ").split(" ") for text in texts]
+        wanted = {""}.union(*words)
         if len(self.held) > HELD_WORDS:
-            self.held = {"": b""}
-        held = self.held
-        new = list(set().union(*words).difference(held))
-        encoded = self.tokenizer.encode_batch(new, add_special_tokens=False)
-        held.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(new, encoded, strict=True))
-        found = [b"".join(map(held.__getitem__, each)) for each in words]
+            self.held = {word: self.held[word] for word in wanted.intersection(self.held)}
+        new = wanted.difference(self.held)
+        self._learn(new)
+        found = [b"".join(map(self.held.__getitem__, each)) for each in words]
         for word in new:
             if len(word) > HELD_LENGTH:
-                del held[word]
+                del self.held[word]
         return found
 
 
