@@ -53,3 +53,41 @@ def animal_versions(occ: DataFrame) -> DataFrame:
     return begins.select(
         "identificador", F.row_number().over(versions).alias("version"), *STATED, F.col("received_at").alias("valid_from"),
         F.lead("received_at").over(versions).alias("valid_to"), "batch_file")
+
+
+def latest_states(questions: DataFrame, states: DataFrame, key: str, at: str) -> DataFrame:
+    """Each question with ``state``: the greatest of its ``key``'s states that isn't later than the question.
+
+    ``questions`` and ``states`` have the columns ``key`` and ``at``; ``states`` also has ``state``, whose values must grow
+    with time. A question with a null time, or before the first state, gets null. Both tables are sorted together over all
+    partitions, so a key with any number of questions is spread over many ranges. Each range answers from its own states
+    and, for its first questions, from one summary row per key and range before it.
+    """
+    question = F.struct(*[c for c in questions.columns if c not in (key, at)]).alias("_question")
+    both = states.select(key, at, "state").unionByName(questions.select(key, at, question), allowMissingColumns=True)
+    order = [key, at, F.col("_question").isNotNull()]
+    ranged = materialize(both.orderBy(*order).withColumn("_range", F.spark_partition_id()), "questions-and-states")
+    earlier = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = (ranged.groupBy(key, "_range").agg(F.max("state").alias("state"))
+              .select(key, "_range", F.max("state").over(earlier).alias("_before")).where(F.col("_before").isNotNull()))
+    so_far = Window.partitionBy("_range", key).orderBy(*order[1:]).rowsBetween(Window.unboundedPreceding, 0)
+    answered = ranged.withColumn("state", F.max("state").over(so_far)).where(F.col("_question").isNotNull())
+    return answered.join(before, [key, "_range"], "left").select(
+        key, at, "_question.*", F.coalesce("state", "_before").alias("state"))
+
+
+def states_at_registration(occ: DataFrame) -> DataFrame:
+    """What deliveries had said about each parent of a registered animal when the animal was registered.
+
+    ``occ`` holds node occurrences with ``received_at`` and ``registered_at``. One row per document and parent that its
+    top-level animal names: ``batch_file, root_pos, link, parent_id``, and ``version, nome, sexo, dataNascimento`` of the
+    parent's latest version by then, null if there was none or the registration has no time.
+    """
+    named = F.explode(F.array(*[F.struct(F.lit(link).alias("link"), F.col(parent).alias("parent_id"))
+                                for link, parent in (("Pai", "paiId"), ("Mae", "maeId"))])).alias("named")
+    questions = (occ.where(F.col("depth") == 0).select("batch_file", "root_pos", F.col("registered_at").alias("at"), named)
+                 .select("batch_file", "root_pos", "at", "named.*")
+                 .where(F.col("parent_id").isNotNull() & ~F.col("parent_id").isin("", SENTINEL_ID)))
+    states = animal_versions(occ).select(F.col("identificador").alias("parent_id"), F.col("valid_from").alias("at"),
+                                         F.struct("version", *STATED).alias("state"))
+    return latest_states(questions, states, "parent_id", "at").select("batch_file", "root_pos", "link", "parent_id", "state.*")

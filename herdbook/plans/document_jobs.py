@@ -164,6 +164,12 @@ def animal_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.animal_versions(hierarchy.flatten_documents(_docs(spark, tables_dir), carry=("received_at",)))
 
 
+def state_at_registration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What was known of each parent when its offspring was registered."""
+    return history.states_at_registration(
+        hierarchy.flatten_documents(_docs(spark, tables_dir), carry=("received_at", "registered_at")))
+
+
 def audit_sample(spark: SparkSession, tables_dir: str, seed: int = 0, rate: float = 0.01) -> DataFrame:
     """A repeatable sample of staged animals for manual checks."""
     return profiling.audit_sample(clean_records(spark, tables_dir), seed, rate)
