@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from herdbook.functions.dates import format_date_br, format_date_iso
 from herdbook.operators import graph, inbreeding, profiling, reconcile
@@ -89,3 +90,9 @@ def family_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 def inbreeding_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each registered animal's inbreeding coefficient from the whole recorded pedigree."""
     return inbreeding.inbreeding_coefficients(_registry(spark, tables_dir))
+
+
+def mating_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How inbred the offspring of every registered female and each of the twenty most used sires would be."""
+    registry = _registry(spark, tables_dir)
+    return inbreeding.mating_forecast(registry, profiling.top_sires_by_progeny(registry).select(F.col("paiId").alias("sire_id")))

@@ -8,6 +8,7 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 import brute_force as bf
 from compare import assert_same_rows
@@ -164,8 +165,8 @@ def test_no_misspelt_name_is_missed(spark):
     assert_same_rows([tuple(r) for r in got.collect()], expected, "match_unidentified")
 
 
-def model_inbreeding(rows):
-    """Kinship by its definition; rows are (animal_id, RGN, RGD, father, mother)."""
+def model_kinship(rows):
+    """Kinship by its definition; rows are (animal_id, RGN, RGD, father, mother). Null for animals with a circular pedigree."""
     parents = {}
     for _, rgn, rgd, father, mother in sorted(rows, key=lambda r: r[0]):
         if rgd or rgn:
@@ -186,11 +187,17 @@ def model_inbreeding(rows):
             return 0.0
         if a == b:
             return (1 + kinship(*parents.get(a, (None, None)))) / 2
-        if a in above[b]:
+        if a in above.get(b, ()):
             a, b = b, a
         father, mother = parents.get(a, (None, None))
         return (kinship(father, b) + kinship(mother, b)) / 2
-    return {a: None if any(x in above[x] for x in {a, *above[a]}) else kinship(*parents[a]) for a in parents}
+    circular = {a for a in above if any(x in above[x] for x in {a, *above[a]})}
+    return parents, lambda a, b, *children: None if circular & {a, b, *children} else kinship(a, b)
+
+
+def model_inbreeding(rows):
+    parents, kinship = model_kinship(rows)
+    return {a: kinship(*parents[a], a) for a in parents}
 
 
 def test_inbreeding_of_registry_matches_definition(spark, tables):
@@ -216,6 +223,32 @@ def test_inbreeding_and_cycles_of_close_kin(spark):
     assert (depth["S"], depth["C"], depth["E"], depth["M"]) == (0, 2, 3, None)
 
 
+def test_matings_of_registry_match_definition(spark, tables):
+    registry = tables["registry"]
+    _, kinship = model_kinship([(r["animal_id"], r["RGN"], r["RGD"], r["paiId"], r["maeId"]) for r in registry])
+    sires = Counter(r["paiId"] for r in registry if r["paiId"])
+    best = sorted(sires, key=lambda s: (-sires[s], s.encode()))[:20]
+    sexes = {}
+    for r in sorted(registry, key=lambda r: r["animal_id"]):
+        sexes.setdefault(r["RGD"] or r["RGN"] or None, bf.normalize(r["sexo"]))
+    females = [a for a, sex in sexes.items() if a and sex == "F"]
+    expected = [(a, s, kinship(a, s)) for a in females for s in best if a != s]
+    got = registry_jobs.mating_forecast(spark, tables["dir"]).collect()
+    assert_same_rows([tuple(r) for r in got], expected, "mating_forecast")
+
+
+def test_matings_of_close_kin(spark):
+    """A made-up herd with a daughter, half and full sisters, an inbred cow and a loop in the links."""
+    rows = [(1, "S", None, None, None), (2, "D", None, None, None), (3, "A", None, "S", "D"), (4, "B", None, "S", "D"),
+            (5, "H", None, "S", "other"), (6, "I", None, "B", "A"), (7, "L", None, "L", "A"), (8, "K", None, "L", "A")]
+    registry = registry_of(spark, rows).withColumn("sexo", F.when(F.col("RGN").isin("S", "B"), "M").otherwise(" f "))
+    sires = spark.createDataFrame([("S",), ("B",), ("unknown",), ("L",), ("A",)], "sire_id string")
+    got = {(r[0], r[1]): r[2] for r in inbreeding.mating_forecast(registry, sires).collect()}
+    _, kinship = model_kinship(rows)
+    assert got == pytest.approx({(a, s): kinship(a, s) for a in "DAHILK" for s in ("S", "B", "unknown", "L", "A") if a != s})
+    assert got["A", "S"] == 0.25 and got["H", "B"] == 0.125 and got["D", "unknown"] == 0 and got["K", "S"] is None
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = spark.createDataFrame([], schemas.REGISTRY)
     nodes = spark.createDataFrame([], "Rgn string, Rgd string, Nome string, Sexo string, DataNascimento string")
