@@ -54,9 +54,9 @@ def invalid_date_count(identified: DataFrame) -> DataFrame:
     return identified.agg(F.count_if(invalid_date_flag()).cast("bigint").alias("invalid_dates"))
 
 
-def warn_invalid_dates(identified: DataFrame) -> int:
-    """Count the identified rows with a bad date and log a warning when there are any."""
-    count = invalid_date_count(identified).first()["invalid_dates"]
+def warn_dropped_dates(observed: dict) -> int:
+    """Log how many animals were dropped for their birth date, as counted by the action that wrote the others."""
+    count = observed.get("invalid_dates") or 0
     if count:
         log.warning("%d animal(s) with an invalid birth date were dropped", count)
     return count
@@ -80,16 +80,15 @@ def dedup_business_key(df: DataFrame, order: list[str], keys=("identificador", "
     return df.groupBy(*keys).agg(first).select(*keys, *[F.col(f"_first.{c}").alias(c) for c in order + payload])
 
 
-def clean_records(flat: DataFrame, order: list[str], warn: bool = True, keep_order: bool = False,
+def clean_records(flat: DataFrame, order: list[str], keep_order: bool = False,
                   scope: tuple[str, ...] = (), observation: Observation | None = None) -> DataFrame:
     """Turn flat animal rows into staging rows.
 
     ``flat`` holds the seven record fields (dates as raw text) and the
     ``order`` columns that give the visit order. The result has the staging
-    columns (and the order columns with ``keep_order``). With ``warn`` the
-    identified rows dropped for their date are counted and logged; with an
-    ``observation`` they are counted as ``invalid_dates`` by whatever action
-    later runs the result, at no extra job. ``scope``
+    columns (and the order columns with ``keep_order``). With an
+    ``observation``, the identified rows dropped for their date are counted as
+    ``invalid_dates`` by whatever action later runs the result. ``scope``
     columns (such as ``batch_file``) are added to the deduplication key, so
     each scope is cleaned as if on its own.
     """
@@ -98,8 +97,6 @@ def clean_records(flat: DataFrame, order: list[str], warn: bool = True, keep_ord
     identified = require_identifier(df)
     if observation is not None:
         identified = identified.observe(observation, F.count_if(invalid_date_flag()).alias("invalid_dates"))
-    elif warn:
-        warn_invalid_dates(identified)
     dated = require_valid_date(identified).withColumn("nome", normalize_text("nome"))
     scoped = [F.col(c).alias(f"_scope_{c}") for c in scope]
     deduped = dedup_business_key(dated.select("*", *scoped), [c for c in order],

@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 from herdbook.functions.dates import format_date_iso, parse_date, shift_year
 from herdbook.functions.sampling import unit_draw
 from herdbook.sources.documents import MAP_OF_VARIANT, allow_repeated_keys, is_node, json_element
-from herdbook.operators.scalars import with_scalars
 
 DATE_KEY = "DataNascimento"
 SEX_KEY = "Sexo"
@@ -75,15 +74,16 @@ def perturb_category(docs: DataFrame, seed: int = 0, rate: float = SEX_RATE) ->
                                          new.alias("new_sex"), changed.alias("changed"))
 
 
-def perturbation_audit(dates: DataFrame, sexes: DataFrame) -> DataFrame:
+def perturbation_audit(docs: DataFrame, seed: int = 0) -> DataFrame:
     """One row: changed dates, changed sexes, failed dates, and the distinct failed values."""
-    date_counts = dates.agg(
+    old, _, status = date_edit(F.col("node"), seed)
+    _, _, changed = sex_edit(F.col("node"), seed)
+    edits = _object_elements(docs).select(old.alias("old_value"), status.alias("status"), changed.alias("sex_changed"))
+    return edits.agg(
         F.count_if(F.col("status") == CHANGED).cast("bigint").alias("dates_changed"),
+        F.count_if("sex_changed").cast("bigint").alias("sexes_changed"),
         F.count_if(F.col("status") == FAILED).cast("bigint").alias("dates_failed"),
         F.array_sort(F.collect_set(F.when(F.col("status") == FAILED, F.col("old_value")))).alias("failed_values"))
-    sex_counts = sexes.agg(F.count_if(F.col("changed")).cast("bigint").alias("sexes_changed"))
-    return with_scalars(date_counts, sex_counts).select("dates_changed", "sexes_changed", "dates_failed",
-                                                    "failed_values")
 
 
 def inject_divergences(docs: DataFrame, seed: int = 0, date_rate: float = DATE_RATE,

@@ -26,7 +26,7 @@ def element_outcomes(scan: DocumentScan, registry: DataFrame, manifest: DataFram
     occurrences = scan.accepted_occurrences()
     kept = prune_repeats(occurrences)
     top = F.col("path") == ""
-    staged = materialize(clean_records(flat_animal_records(occurrences, kept), ORDER, warn=False, keep_order=True)
+    staged = materialize(clean_records(flat_animal_records(occurrences, kept), ORDER, keep_order=True)
                          .where(top), "staged-elements")
     divergent = divergence_rows(staged, registry, extra=tuple(ELEMENT))
 

@@ -117,7 +117,7 @@ def flat_animal_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staging rows of one import of all documents."""
-    return importer.stage_documents(_docs(spark, tables_dir))
+    return importer.stored_staging(_docs(spark, tables_dir))
 
 
 def invalid_date_values(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ Rows equal in (batch_file, line_no) are re-sent copies and count once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from herdbook.functions import (
     empty_to_null as _empty_to_null, fill_missing as _fill_missing, normalize_text as _normalize_text,
@@ -13,6 +14,7 @@ from herdbook.functions import (
 from herdbook.functions import duckdb_sql as sql
 from herdbook.operators import cleaning
 from herdbook.plans import importer
+from herdbook.session import materialize_observed
 from herdbook.sources import tables
 
 KEY = ["batch_file", "line_no"]
@@ -122,8 +124,10 @@ def require_valid_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 def invalid_date_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many identified rows have a missing or unparseable birth date (logged when any)."""
     identified = cleaning.require_identifier(_flat(spark, tables_dir))
-    cleaning.warn_invalid_dates(identified)
-    return cleaning.invalid_date_count(identified)
+    counted, seen = materialize_observed(cleaning.invalid_date_count(identified), "invalid-dates",
+                                         invalid_dates=F.max("invalid_dates"))
+    cleaning.warn_dropped_dates(seen)
+    return counted
 
 
 def drop_sentinel_id(spark: SparkSession, tables_dir: str) -> DataFrame:

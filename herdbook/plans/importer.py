@@ -9,12 +9,13 @@ animal, because the append only adds keys that the registry lacks.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from herdbook.operators.cleaning import clean_records
+from herdbook.operators.cleaning import clean_records, warn_dropped_dates
 from herdbook.operators import hierarchy
 from herdbook.operators.hierarchy import ORDER, flat_animal_records, prune_repeats
 from herdbook.operators.reconcile import divergence_rows, new_records
@@ -38,27 +39,22 @@ def flat_records_from_documents(docs: DataFrame, per_file: bool = False,
     return flat_animal_records(occ, prune_repeats(occ, per_file=per_file))
 
 
-def stage_documents(docs: DataFrame, warn: bool = True, keep_order: bool = False,
+def stage_documents(docs: DataFrame, keep_order: bool = False,
                     scan: hierarchy.DocumentScan | None = None, observation: Observation | None = None) -> DataFrame:
     """Staging rows of one import of ``docs``: flatten, prune, clean and deduplicate."""
-    return clean_records(flat_records_from_documents(docs, scan=scan), ORDER, warn=warn, keep_order=keep_order,
-                         observation=observation)
+    return clean_records(flat_records_from_documents(docs, scan=scan), ORDER, keep_order=keep_order, observation=observation)
 
 
 def stored_staging(docs: DataFrame, keep_order: bool = False) -> DataFrame:
     """Staging rows written once, for jobs that read them several times; rows lost to bad dates are logged."""
-    invalid = Observation()
-    staged = materialize(stage_documents(docs, keep_order=keep_order, observation=invalid), "staged")
-    warn_dropped_dates(invalid)
-    return staged
+    return _stored_with_warning(lambda invalid: stage_documents(docs, keep_order=keep_order, observation=invalid))
 
 
-def warn_dropped_dates(invalid: Observation) -> int:
-    """Log how many animals the observed staging dropped for their birth date."""
-    count = invalid.get.get("invalid_dates", 0)
-    if count:
-        log.warning("%d animal(s) with an invalid birth date were dropped", count)
-    return count
+def _stored_with_warning(stage: Callable[[Observation], DataFrame]) -> DataFrame:
+    invalid = Observation()
+    staged = materialize(stage(invalid), "staged")
+    warn_dropped_dates(invalid.get)
+    return staged
 
 
 @dataclass
@@ -86,7 +82,7 @@ def import_and_reconcile(docs: DataFrame, registry_path: str, staging_root: str,
     rejected = log_rejected(scan.acceptance().where(~F.col("file_accepted")).select("batch_file", "reason"))
     invalid = Observation(f"invalid_dates_{run_id}")
     staging = staging_overwrite(stage_documents(docs, scan=scan, observation=invalid), staging_root, run_id)
-    invalid_dates = warn_dropped_dates(invalid)
+    invalid_dates = warn_dropped_dates(invalid.get)
     registry = spark.read.schema(schemas.REGISTRY).parquet(registry_path)
     divergences, seen = materialize_observed(divergence_rows(staging, registry), "divergences",
                                              rows=F.count(F.lit(1)))
@@ -133,11 +129,11 @@ def resume_import(docs: DataFrame, registry_path: str, staging_root: str, report
     return import_and_reconcile(docs, registry_path, staging_root, report_dir)
 
 
-def reconcile_flat_batch(flat: DataFrame, registry: DataFrame, warn: bool = True) -> DataFrame:
+def reconcile_flat_batch(flat: DataFrame, registry: DataFrame) -> DataFrame:
     """Clean flat batches in (batch_file, line_no) order and reconcile them with the registry."""
     order = ["batch_file", "line_no"]
     deduped = flat.dropDuplicates(order)
-    staged = clean_records(deduped, order, warn=warn)
+    staged = _stored_with_warning(lambda invalid: clean_records(deduped, order, observation=invalid))
     return divergence_rows(staged, registry)
 
 
@@ -150,4 +146,4 @@ def stage_documents_per_file(scan: hierarchy.DocumentScan, files: DataFrame) ->
     """
     occ = scan.accepted_occurrences().join(files.select("batch_file"), "batch_file", "left_semi")
     flat = flat_animal_records(occ, prune_repeats(occ, per_file=True))
-    return clean_records(flat, ORDER, warn=False, scope=("batch_file",))
+    return clean_records(flat, ORDER, scope=("batch_file",))

@@ -36,8 +36,7 @@ def perturb_category(spark: SparkSession, tables_dir: str, seed: int = 0, rate:
 
 def perturbation_audit(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
     """Counts of planted changes and the date values that could not be moved."""
-    docs = _docs(spark, tables_dir)
-    return perturb.perturbation_audit(perturb.perturb_dates(docs, seed), perturb.perturb_category(docs, seed))
+    return perturb.perturbation_audit(_docs(spark, tables_dir), seed)
 
 
 def write_injected(docs: DataFrame, out_dir: str, seed: int = 0) -> DataFrame:

@@ -165,6 +165,6 @@ def read_batch_files(spark: SparkSession, folder: str) -> Delivery:
         "file", "batch_file", reason.alias("reason"), F.coalesce("elements", F.lit(0)).cast("bigint").alias("elements")), "files")
     unknown = F.lit(None).cast("timestamp_ntz")
     accepted = files.where("reason is null").select("file", "batch_file")
-    documents = rows.where("root_pos >= 0").join(F.broadcast(accepted), "file").select(
+    documents = rows.where("root_pos >= 0").join(accepted, "file").select(
         "batch_file", "root_pos", unknown.alias("registered_at"), unknown.alias("received_at"), "doc")
     return Delivery(documents, files.drop("file"))

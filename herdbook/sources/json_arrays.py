@@ -110,11 +110,11 @@ def array_elements(stretches: DataFrame) -> tuple[DataFrame, DataFrame]:
     state = chunks.drop("text").withColumn("inside", _before(F.col("quotes")) % 2 == 1)
     state = state.withColumn("depth", _before(F.when(F.col("inside"), F.col("deeper_inside")).otherwise(F.col("deeper"))))
     place = ["file", "start", "number"]
-    parts = materialize(chunks.select(*place, "text").join(F.broadcast(state.select(*place, "inside", "depth")), place)
+    parts = materialize(chunks.select(*place, "text").join(state.select(*place, "inside", "depth"), place)
                         .mapInArrow(_cut_chunks, "file long, start long, number long, part long, ended boolean, text binary"),
                         "parts")
     ends = parts.groupBy(place).agg(F.count_if("ended").alias("ends"))
-    parts = parts.join(F.broadcast(ends.select(*place, _before(F.col("ends")).alias("earlier"))), place).withColumn(
+    parts = parts.join(ends.select(*place, _before(F.col("ends")).alias("earlier")), place).withColumn(
         "root_pos", F.col("earlier") + F.col("part"))
 
     crossing = (F.col("part") == 0) | ~F.col("ended")
