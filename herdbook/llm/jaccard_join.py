@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from herdbook.llm.components import connected_components
-from herdbook.llm.tables import join_stored, stored
+from herdbook.llm.tables import drop_stored, join_shuffled, stored
 from herdbook.llm.text_bytes import mix, text_groups, word_hashes
+from herdbook.operators.graph import connected_components
 
 #: Hash ranges in which the sets' sizes are compared before the sets themselves.
 RANGES = 16
@@ -56,24 +56,27 @@ def least_overlap(size: Column, percent: int) -> Column:
 
 
 def _sets_of(docs: DataFrame, words: int, eighths: int = 8) -> DataFrame:
-    """``(key, digest, n, hashes)`` for each row of ``docs(key, text)``: the n-grams whose hashes lie in the first eighths."""
+    """``(key, set_id, n, hashes)`` for each row of ``docs(key, text)``: the n-grams whose hashes lie in the first eighths.
+
+    Equal sets have equal ids. Sets, like n-grams, are told apart by 64-bit hashes.
+    """
     limit = np.uint64((eighths << 61) - 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in text_groups(batch.column(1)):
                 sets = shingle_sets(data, offsets, words)
-                ids = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
+                ids = np.frombuffer(b"".join(hashlib.blake2b(s.tobytes(), digest_size=8).digest() for s in sets), np.int64)
                 sizes = np.array([len(s) for s in sets])
                 sets = [s[:np.searchsorted(s, limit, "right")] for s in sets]
                 ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[first:first + len(sets)], pa.array(ids, pa.binary()), pa.array(sizes, pa.int64()),
+                    [batch.column(0)[first:first + len(sets)], pa.array(ids), pa.array(sizes, pa.int64()),
                      pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))],
-                    ["key", "digest", "n", "hashes"])
+                    ["key", "set_id", "n", "hashes"])
 
     kind = docs.schema["key"].dataType.simpleString()
-    return docs.select("key", "text").mapInArrow(run, f"key {kind}, digest binary, n long, hashes array<long>")
+    return docs.select("key", "text").mapInArrow(run, f"key {kind}, set_id long, n long, hashes array<long>")
 
 
 def _may_link(percent: int) -> Column:
@@ -92,19 +95,27 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         return sets.select(F.col("set_id").alias(name), F.col("n").alias(f"{prefix}_n"), F.col("shared").alias(prefix))
 
     common = F.size(F.array_intersect("a", "b"))
-    return (pairs.join(side("src", "a"), "src").join(side("dst", "b"), "dst")
+    return (join_shuffled(join_shuffled(pairs, side("src", "a"), "src"), side("dst", "b"), "dst")
             .where((100 + percent) * common >= percent * (F.col("a_n") + F.col("b_n"))).select("src", "dst"))
 
 
+def _groups_of(links: DataFrame) -> DataFrame:
+    return connected_components(links.select(F.col("src").alias("a"), F.col("dst").alias("b"))).select(
+        F.col("node").alias("set_id"), "component")
+
+
 def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
-    """Links between different sets ``(set_id, n, hashes)``: enough of them to connect every group of linked sets."""
-    entries = sets.select("set_id", F.explode("hashes").alias("hash"))
-    counts = stored(entries.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1"), "ngram-counts")
-    ranked = join_stored(entries, counts, "hash").groupBy("set_id").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("times", "hash"))), lambda x: x["hash"]).alias("shared"))
+    """Links between different sets ``(set_id, n, hashes)``: enough of them to connect every group of linked sets.
+
+    A set may be there several times; its n-grams then only come a little later in the common order.
+    """
+    entries = sets.select("set_id", "n", F.explode("hashes").alias("hash"))
+    counts = entries.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1")
+    ranked = join_shuffled(entries, counts, "hash").groupBy("set_id", "n").agg(
+        F.transform(F.sort_array(F.collect_set(F.struct("times", "hash"))), lambda x: x["hash"]).alias("shared"))
     spread = F.transform(F.sequence(F.lit(0), F.lit(RANGES - 1)), lambda k: F.size(
         F.filter("shared", lambda x: x.bitwiseAND(RANGES - 1) == k)))
-    ranked = stored(ranked.join(sets.select("set_id", "n"), "set_id").withColumn("spread", spread), "ranked-sets")
+    ranked = stored(ranked.withColumn("spread", spread), "ranked-sets")
 
     # n-grams of one set alone come first in the order; they take places in the prefix but link nothing
     alone = F.col("n") - F.size("shared")
@@ -122,20 +133,24 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
              .select(F.col("a_set_id").alias("src"), F.col("b_set_id").alias("dst")).distinct())
     links = stored(_linked(pairs, ranked, percent), "links")
 
-    groups = stored(connected_components(links), "first-groups").select(F.col("node").alias("set_id"), "component")
-    grouped = places.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    groups = stored(_groups_of(links), "first-groups")
+    grouped = join_shuffled(places, groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     grouped = stored(grouped, "grouped-prefixes")
+    drop_stored(places, groups)
     mixed = grouped.groupBy("hash").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                         F.min(F.struct("alone", "set_id", "component"))["component"].alias("main"))
     mixed = stored(mixed.where("low <> high").select("hash", "main"), "mixed-ngrams")
-    open_places = stored(join_stored(grouped, mixed, "hash"), "open-prefixes")
+    open_places = stored(join_shuffled(grouped, mixed, "hash"), "open-prefixes")
+    drop_stored(grouped, mixed)
     apart = entry(open_places.where("component <> main"), "a", "component")
     rest = (apart.join(entry(open_places, "b", "component", "main"), "hash").where("a_component <> b_component")
             .where((F.col("b_component") == F.col("b_main")) | (F.col("a_set_id") < F.col("b_set_id")))
             .where(_may_link(percent))
             .select(F.least("a_set_id", "b_set_id").alias("src"), F.greatest("a_set_id", "b_set_id").alias("dst"))
             .distinct())
-    return links.unionByName(_linked(rest, ranked, percent))
+    found = stored(links.unionByName(_linked(rest, ranked, percent)), "all-links")
+    drop_stored(links, ranked, open_places)
+    return found
 
 
 def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5,
@@ -148,26 +163,24 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", word
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     signed = stored(_sets_of(rows, words, FIRST_LOOK), "shingle-samples")
-    classes = signed.where("n > 0").groupBy("digest").agg(F.min("key").alias("key"))
-    classes = stored(classes.withColumn("set_id", F.monotonically_increasing_id()), "distinct-sets")
+    named = stored(signed.select("key", "set_id", "n"), "document-sets")
+    classes = stored(named.where("n > 0").groupBy("set_id", "n").agg(F.min("key").alias("key")), "distinct-sets")
 
     # A linked set lacks few of its partner's n-grams. If more of those seen here occur in no other set, it has no partner.
-    # (A row that is there twice only makes its n-grams look shared, which leaves nothing out.)
-    seen = join_stored(signed.where("n > 0"), classes, ["digest", "key"]).select("set_id", "n", "hashes")
-    entries = seen.select("set_id", F.explode("hashes").alias("hash"))
-    met = stored(entries.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1").select("hash"), "shared-ngrams")
-    shared = join_stored(entries, met, "hash", "left_semi").groupBy("set_id").agg(F.count("*").alias("shared"))
-    unshared = F.size("hashes") - F.coalesce("shared", F.lit(0))
-    chosen = seen.join(shared, "set_id", "left").where(unshared <= F.col("n") - least_overlap(F.col("n"), percent))
-    chosen = stored(chosen.select("set_id").distinct().join(classes, "set_id"), "candidates")
-    texts = join_stored(rows, stored(chosen.select("key").distinct(), "candidate-keys"), "key", "left_semi")
-    sets = join_stored(_sets_of(texts, words), chosen, ["digest", "key"])
-    sets = stored(sets.select("set_id", "n", "hashes").dropDuplicates(["set_id"]), "candidate-sets")
-
-    groups = connected_components(similar_sets(sets, percent)).select(F.col("node").alias("set_id"), "component")
-    named = stored(classes.join(groups, "set_id"), "linked-sets")
-    smallest = named.groupBy("component").agg(F.min("key").alias("component_id"))
-    linked = named.join(smallest, "component").select("set_id", "component_id")
-    alone = classes.join(linked, "set_id", "left").select("digest", F.coalesce("component_id", "key").alias("component_id"))
-    return join_stored(signed.select("key", "n", "digest"), stored(alone, "set-groups"), "digest", "left").select(
+    entries = signed.select("set_id", F.explode("hashes").alias("hash"))
+    owners = entries.groupBy("hash").agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("last")).where("set_id = last")
+    unshared = stored(owners.groupBy("set_id").agg(F.count("*").alias("unshared")), "unshared-ngrams")
+    drop_stored(signed)
+    chosen = join_shuffled(classes, unshared, "set_id", "left").where(
+        F.coalesce("unshared", F.lit(0)) <= F.col("n") - least_overlap(F.col("n"), percent))
+    texts = join_shuffled(rows, chosen.select("key").distinct(), "key", "left_semi")
+    sets = stored(_sets_of(texts, words).drop("key"), "candidate-sets")
+
+    links = similar_sets(sets, percent)
+    linked = stored(join_shuffled(classes, _groups_of(links), "set_id"), "linked-sets")
+    drop_stored(unshared, sets, links)
+    smallest = linked.groupBy("component").agg(F.min("key").alias("component_id"))
+    linked = linked.join(smallest, "component").select("set_id", "component_id")
+    groups = join_shuffled(classes, linked, "set_id", "left").select("set_id", F.coalesce("component_id", "key").alias("component_id"))
+    return join_shuffled(named, groups, "set_id", "left").select(
         F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", "key").alias("component_id"))

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from herdbook.session import scratch_path
+from herdbook.session import discard, scratch_path
 
 #: Largest measured size, in bytes of Parquet, of a table that is sent to every executor.
 BROADCAST_BYTES = 24 << 20
@@ -37,6 +37,17 @@ def join_stored(large: DataFrame, small: DataFrame, on: str | list[str], how: st
     return large.join(small, on, how)
 
 
+def join_shuffled(large: DataFrame, other: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join with a table that grows with the corpus: never sent to all executors, so the plan is the same at every size."""
+    return large.join(other.hint("merge"), on, how)
+
+
+def drop_stored(*tables: DataFrame) -> None:
+    """Delete tables made by :func:`stored` that nothing reads any more."""
+    for table in tables:
+        discard(table)
+
+
 def fresh_name(prefix: str) -> str:
     """A column name that no caller's column can clash with."""
     return f"_{prefix}_{uuid.uuid4().hex[:8]}"

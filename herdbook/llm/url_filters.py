@@ -15,8 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from herdbook.llm.components import connected_components
 from herdbook.llm.tables import join_stored, stored
+from herdbook.operators.graph import connected_components
 
 REDIRECT = (r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*?\bcontent\s*=\s*["']?[^"'>]*?\burl\s*=\s*"""
             r"""["']?([^"'>\s]+)""")
@@ -53,7 +53,7 @@ def path_of(url: Column) -> Column:
 
 def address_of(url: Column) -> Column:
     """The address without the parts that do not name another page; null without a host."""
-    host = F.regexp_replace(host_of(url), "^(www|m)\\.", "")
+    host = F.regexp_replace(host_of(url), "^(www|m)\\.(?=[^.]+\\.[^.])", "")
     query = F.regexp_replace(F.regexp_extract(url, "://[^?#]*\\?([^#]*)", 1), "(^|&)(utm_[^=&]*|ref|fbclid|gclid)(=[^&]*)?(?=&|$)", "")
     query = F.btrim(query, F.lit("&"))
     path = F.regexp_replace(path_of(url), "/+$", "")
@@ -108,8 +108,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], links: DataFrame | No
     """
     links = page_links(pages, url, html) if links is None else links
     links = stored(links.select("url", "target").where("url is not null and target is not null").distinct(), "links")
-    edges = links.select(address_of(F.col("url")).alias("src"), address_of(F.col("target")).alias("dst"))
-    groups = connected_components(edges).select(F.col("node").alias("address"), F.col("component").alias("alias_group"))
+    edges = links.select(address_of(F.col("url")).alias("a"), address_of(F.col("target")).alias("b"))
+    groups = connected_components(edges.dropna()).select(F.col("node").alias("address"), F.col("component").alias("alias_group"))
     groups = stored(groups, "alias-groups")
 
     judged = pages.select(F.col(key).alias("key"), F.col(url).alias("url")).withColumns(

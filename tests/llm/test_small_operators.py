@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from herdbook.llm import hamming_index, mixing, quality_classifier, sentencepiece_spans, sharding, url_filters, warc
 
@@ -64,6 +65,12 @@ def test_blocks_follow_aliases_and_rules_come_first(table):
     assert rows[9][:3] == ("", "", None) and found.count() == len(pages)
 
 
+def test_a_prefix_is_only_dropped_before_a_full_host(table):
+    addresses = {"http://m.com/x": "m.com/x", "http://www.com/x": "www.com/x", "http://www.a.com/x": "a.com/x", "http://m.a.b.com": "a.b.com"}
+    found = table([(u,) for u in addresses], "url string").select(url_filters.address_of(F.col("url"))).collect()
+    assert [r[0] for r in found] == list(addresses.values())
+
+
 def test_declared_links_are_completed_and_both_ends_judged(table):
     meta, at = '<meta content="0; url=%s" http-equiv="refresh">', "http://a.net/x/y.html?q=1"
     targets = {"page2.html": "http://a.net/x/page2.html", "../up?u=/../b": "http://a.net/up?u=/../b", "./": "http://a.net/x/",
