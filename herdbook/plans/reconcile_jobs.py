@@ -186,6 +186,12 @@ def consolidated_animals(spark: SparkSession, tables_dir: str) -> DataFrame:
                                              tables.flat_records(spark, tables_dir), _registry(spark, tables_dir))
 
 
+def consolidated_pedigree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One father and one mother per animal, from everything that documents, flat batches and registry say."""
+    return consolidation.consolidate_pedigree(importer.flatten_documents(tables.pedigree_docs(spark, tables_dir)),
+                                              tables.flat_records(spark, tables_dir), _registry(spark, tables_dir))
+
+
 def unidentified_animal_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registered animals that nodes without identifier probably stand for, despite misspelt names."""
     occurrences = importer.flatten_documents(tables.pedigree_docs(spark, tables_dir))

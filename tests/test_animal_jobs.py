@@ -65,6 +65,28 @@ def test_consolidated_animals_match_model(spark, tables):
     assert_same_rows([tuple(r) for r in got.collect()], expected, "consolidated_animals")
 
 
+def test_consolidated_pedigree_matches_model(spark, tables):
+    records = [((r["RGD_raw"], r["RGN"]), r["paiId"], r["maeId"]) for r in bf.flatten(tables["docs"])]
+    records += [((r["RGD"], r["RGN"]), r["paiId"], r["maeId"]) for r in [
+        *{(r["batch_file"], r["line_no"]): r for r in tables["flat"]}.values(), *tables["registry"]]]
+    records = [([i for i in ids if i not in (None, "", "nan")], parents) for ids, *parents in records]
+    group = {}
+    for ids, _ in records:
+        merged = set().union(*(group.get(i, {i}) for i in ids))
+        for i in merged:
+            group[i] = merged
+    key = {i: min(members, key=str.encode) for i, members in group.items()}
+    named = {k: (Counter(), Counter()) for k in key.values()}
+    for ids, parents in records:
+        for parent, counts in zip(parents, named[key[ids[0]]] if ids else ()):
+            if parent not in (None, "", "nan") and key.get(parent, parent) != key[ids[0]]:
+                counts[key.get(parent, parent)] += 1
+    expected = [(k, *(min(c, key=lambda p: (-c[p], p.encode()), default=None) for c in sides), *map(len, sides))
+                for k, sides in named.items()]
+    got = reconcile_jobs.consolidated_pedigree(spark, tables["dir"])
+    assert_same_rows([tuple(r) for r in got.collect()], expected, "consolidated_pedigree")
+
+
 def test_receipts_match_model(spark, tables):
     elements = bf.elements(tables["docs"])
     accepted = bf.accepted_files(elements)
