@@ -45,6 +45,10 @@ class LineModel:
     scale: np.ndarray
 
 
+#: Knows of nothing that speaks against a line.
+UNTAUGHT = LineModel(np.append(np.zeros(FEATURES - 1), 50.0), 0.0, np.zeros(FEATURES), np.ones(FEATURES))
+
+
 def line_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Features of all lines with a word: (features, lengths in bytes, for each text the index of its first line).
 
@@ -197,7 +201,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     """Fit a model on at most ``max_documents`` labelled documents, chosen by a hash of their key.
 
     Only this sample reaches the driver, with all its lines (320 bytes each). ``usable`` restricts the rows of ``labels`` that may be learned from.
-    Keys with several or no labels are left out.
+    Keys with several or no labels are left out. If nothing is left to learn from, all texts with a word will score 1.
     """
     known = labels.where(usable) if usable is not None else labels
     known = (known.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).dropna().groupBy("key")
@@ -216,7 +220,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
 
     rows = [r for r in sample.mapInArrow(measured, "features binary, label int").collect() if r["features"]]
     if not rows:
-        raise ValueError("no labelled document has a word to learn from")
+        return UNTAUGHT
     rows.sort(key=lambda r: bytes(r["features"]))
     features = [np.frombuffer(r["features"]).reshape(-1, FEATURES) for r in rows]
     return fit(np.concatenate(features), np.cumsum([0, *map(len, features)]), np.array([r["label"] for r in rows]))
