@@ -2,7 +2,7 @@
 
 Each source gets a mean repetition rate that brings its expected share of the output to its weight. A document's
 number of copies is drawn from the Poisson distribution with that mean, by inverting the distribution at a uniform
-number hashed from the document's key: the same seed gives the same corpus, on any cluster.
+number hashed from the document's key and text: the same seed gives the same corpus, on any cluster.
 """
 
 from __future__ import annotations
@@ -68,12 +68,12 @@ def _with_steps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, key: str = "doc_id",
                 source: str = "source", temperature: float = 0.5, epochs: float = 1.0, seed: int = 0,
-                copy_column: str = "copy_no") -> DataFrame:
+                copy_column: str = "copy_no", text: str = "text") -> DataFrame:
     """Replicate or drop documents so that sources reach their weights, in a random global order.
 
     All columns of ``docs`` stay; ``copy_column`` numbers the copies of a row from 0 (a column of that name is
-    replaced). Rows with the same key and source get the same number of copies. Copies are spread by a hash of key
-    and copy number and ordered by it, so neighbours in the output are unrelated whatever the input's order.
+    replaced). Rows with the same key, text and source get the same number of copies. Copies are spread by a hash of key,
+    text and copy number and ordered by it, so neighbours in the output are unrelated whatever the input's order.
     """
     rates = repetition_rates(docs, weights, source, temperature, epochs).withColumn("source", source_key(F.col("source")))
     rates = stored(rates.mapInPandas(
@@ -81,10 +81,10 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, key
     name, first, steps, draw, order = (fresh_name(x) for x in ("source", "first", "steps", "draw", "order"))
     rates = rates.select(F.col("source").alias(name), F.col("first").alias(first), F.col("steps").alias(steps))
     joined = join_stored(docs.withColumn(name, source_key(F.col(source))), rates, name)
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key)), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key), F.col(text)), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
     copies = F.col(first) + F.size(F.filter(F.col(steps), lambda p: p < F.col(draw)))
     kept = joined.withColumn(draw, uniform).withColumn(copy_column, copies).where(F.col(copy_column) > 0)
     repeated = kept.withColumn(copy_column, F.explode(F.sequence(F.lit(0).cast("long"), F.col(copy_column) - 1)))
     spread = repeated.drop(name, first, steps, draw).withColumn(
-        order, F.xxhash64(F.lit(seed + 1), F.col(key), F.col(copy_column)))
+        order, F.xxhash64(F.lit(seed + 1), F.col(key), F.col(text), F.col(copy_column)))
     return spread.repartition(order).sortWithinPartitions(order).drop(order)
