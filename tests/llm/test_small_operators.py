@@ -1,7 +1,13 @@
 """Operators on small tables made up for the test, with nulls, repeats and clashing columns."""
 
+import gzip
+import hashlib
+import math
 import os
+import time
+import zlib
 from collections import Counter
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
@@ -34,6 +40,36 @@ def test_mixing_reaches_the_weights(table):
     assert mixing.mix_sources(docs(table, [])).count() == 0
 
 
+def test_copies_follow_the_distribution_row_by_row(table):
+    """The number of copies is the first whose cumulative probability reaches the row's draw; rows without an id have their own."""
+    rows = [(i if i % 2 else None, f"text {i}", "s") for i in range(3000)]
+    data = docs(table, rows)
+    copies = Counter(r["text"] for r in mixing.mix_sources(data, epochs=1.7, seed=5).collect())
+    draws = data.select("text", F.shiftrightunsigned(F.xxhash64(F.lit(5), "doc_id", "text"), 11).alias("draw")).collect()
+    for text, draw in draws:
+        wanted, below = 0, math.exp(-1.7)
+        while below < (draw + 0.5) / 2**53:
+            wanted += 1
+            below += math.exp(-1.7) * 1.7**wanted / math.factorial(wanted)
+        assert copies[text] == wanted
+    assert abs(copies.total() - 5100) < 300
+
+
+def test_slots_are_claimed_in_turns():
+    """Shards take turns; each takes the first free slot of its own order."""
+    names, size = ["a", "b", "c"], 13
+    orders = []
+    for name in names:
+        start, step = (int.from_bytes(hashlib.sha256(name.encode()).digest()[i:i + 8], "big") for i in (0, 8))
+        orders.append([(start + i * (step % (size - 1) + 1)) % size for i in range(size)])
+    assert all(sorted(order) == list(range(size)) for order in orders)
+    table, turn = [None] * size, 0
+    while None in table:
+        table[next(slot for slot in orders[turn % 3] if table[slot] is None)] = turn % 3
+        turn += 1
+    assert list(sharding.fill_slots(names, size)) == table
+
+
 def test_shards_are_even_and_stable(table):
     names = [f"s{i}" for i in range(50)]
     before, after = sharding.fill_slots(names), sharding.fill_slots(names[:-1])
@@ -109,6 +145,29 @@ def test_warc_records_link_to_their_response(table, scratch_dir):
     assert read == 4
 
 
+def test_compressed_and_chunked_pages_are_read():
+    page = "<p>" + "línea " * 50 + "</p>"
+    packed = gzip.compress(page.encode())
+    chunks = b"".join(b"%x;x=1\r\n%s\r\n" % (len(packed[i:i + 20]), packed[i:i + 20]) for i in range(0, len(packed), 20)) + b"0\r\n\r\n"
+    head = b"HTTP/1.1 200 OK\r\ncontent-encoding: %s\r\nTransfer-Encoding: %s\r\n\r\n"
+    for message in (head % (b"gzip", b"chunked") + chunks, head % (b"GZIP", b"") + packed, head % (b"deflate", b"") + zlib.compress(page.encode()),
+                    head % (b"identity", b"chunked") + page.encode()):
+        assert warc.split_response(message)[1] == page
+    assert warc.split_response(head % (b"gzip", b"chunked") + chunks)[2] == packed
+    assert warc.split_response(head % (b"gzip", b"") + packed[:60])[1] == page[:len(warc.split_response(head % (b"gzip", b"") + packed[:60])[1])]
+    assert warc.split_response(head % (b"br", b"") + packed)[1] == warc.split_response(head % (b"gzip", b"") + b"no")[1] == ""
+
+
+def test_pages_with_open_ends_take_linear_time():
+    whole = "<!-- a > b --><p>x<SCRIPT>no</script >y</P>1 < 2<a\nhref=b>z</a><title>t</title>"
+    assert (warc.Page(whole).text, warc.Page(whole).links, warc.Page(whole).title()) == ("x y\n1 < 2zt", ["b"], "t")
+    assert warc.Page("<title>a\nb</title> <a").title() == "a b"
+    started = time.process_time()
+    for part in ("<!-- x ", "<script>x ", "<a href ", "<title>x ", "</script ", "<head", "< ", "<a href=x>", "<!-- <script> <a "):
+        warc.Page(part * 100_000).title()
+    assert time.process_time() - started < 20
+
+
 def test_index_finds_every_code_in_the_radius_and_most_neighbours(table):
     draw = np.random.default_rng(1)
     codes = draw.integers(0, 256, (3000, 4), dtype=np.uint8)
@@ -134,6 +193,31 @@ def test_index_finds_every_code_in_the_radius_and_most_neighbours(table):
     assert hamming_index.nearest_neighbours(few.limit(0), few["vec_id"] == 0).count() == 0
 
 
+def test_marginals_equal_those_over_all_labellings():
+    draw = np.random.default_rng(4)
+    lengths, agree = np.array([1, 2, 5, 6]), 0.7
+    evidence = np.where(np.arange(6) < lengths[:, None], draw.normal(size=(4, 6)), 0)
+    odds, equal = quality_classifier.marginals(evidence, lengths, agree)
+    for chain, length in enumerate(lengths):
+        weights = {labels: np.exp(sum(e for e, good in zip(evidence[chain], labels) if good)
+                                  + agree * sum(a == b for a, b in pairwise(labels))) for labels in product((0, 1), repeat=length)}
+        total = sum(weights.values())
+        for line in range(length):
+            good = sum(w for labels, w in weights.items() if labels[line]) / total
+            assert np.isclose(1 / (1 + np.exp(-odds[chain, line])), good)
+            if line:
+                assert np.isclose(equal[chain, line], sum(w for x, w in weights.items() if x[line] == x[line - 1]) / total)
+
+
+def test_without_labels_nothing_speaks_against_a_text(table):
+    data = docs(table, [(1, "some words\nMORE $$$", "s"), (2, "", "s")])
+    labels = table([(1, 1)], "doc_id long, quality int")
+    for known in (labels.limit(0), labels.where("doc_id = 2")):
+        scored = quality_classifier.score_documents(data, quality_classifier.train(data, known)).collect()
+        assert {r["doc_id"]: round(r["score"], 6) for r in scored} == {1: 1.0, 2: 0.0}
+    assert quality_classifier.score_documents(data.limit(0), quality_classifier.train(data.limit(0), labels)).count() == 0
+
+
 def test_classifier_tells_held_out_junk_apart(table):
     draw = np.random.default_rng(2)
     def made_up(good):
