@@ -45,3 +45,11 @@ def streaming_divergence_alerts(spark: SparkSession, tables_dir: str) -> DataFra
     registry = tables.registry_animals(spark, tables_dir)
     stream.start_divergence_alerts(spark, table_path(tables_dir, "pedigree_docs"), registry, out).awaitTermination()
     return stream.alerts(spark, out)
+
+
+def divergence_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When and by which file each disagreement with the registry arose, and what settled it."""
+    out = _out(spark, "divergence_cases")
+    registry = tables.registry_animals(spark, tables_dir)
+    stream.start_divergence_cases(spark, table_path(tables_dir, "pedigree_docs"), registry, out).awaitTermination()
+    return stream.divergence_cases(spark, out)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from herdbook.functions.dates import parse_date
 from herdbook.functions.identifiers import resolve_identifier
 from herdbook.functions.text import normalize_text
+from herdbook.operators.cases import divergence_cases as cases_of, statements_about
 from herdbook.operators.hierarchy import ORDER, scan_documents
 from herdbook.operators.reconcile import date_flag, sex_flag
 from herdbook.sources import schemas
@@ -191,3 +192,39 @@ def alerts(spark: SparkSession, out_dir: str, before: int | None = None) -> Data
     """All alerts so far, or those of the micro-batches before the given one."""
     rows = spark.read.schema(ALERT_SCHEMA + ", batch bigint").parquet(f"{out_dir}/alerts")
     return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
+
+
+# ---------------------------------------------------------------------------------------------
+# Cases of disagreement with the registry.
+
+CASE_SCHEMA = ("animal_id bigint, field string, case_no int, opened_at timestamp_ntz, opened_by string, "
+               "settled_at timestamp_ntz, settled_by string, batch bigint")
+STATEMENT_SCHEMA = ("animal_id bigint, field string, received_at timestamp_ntz, batch_file string, root_pos bigint, "
+                    "path string, differs boolean, batch bigint")
+
+
+def start_divergence_cases(spark: SparkSession, source: str, registry: DataFrame, out_dir: str,
+                           files_per_batch: int | None = None):
+    """Start keeping cases up to date; returns the streaming query.
+
+    Each micro-batch adds what its documents state about registered animals to ``<out_dir>/statements``, and writes the
+    cases of these animals anew to ``<out_dir>/cases``. Earlier documents aren't read again, only the short statements
+    about the same animals, which must be there because documents may arrive in any order.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        new = statements_about(scan_documents(batch, carry=("received_at",)).occurrences, registry)
+        new.write.mode("overwrite").parquet(f"{out_dir}/statements/batch={batch_id}")
+        known = session.read.schema(STATEMENT_SCHEMA).parquet(f"{out_dir}/statements").where(F.col("batch") <= batch_id)
+        touched = known.where(F.col("batch") == batch_id).select("animal_id").distinct()
+        found = cases_of(known.join(touched, "animal_id", "left_semi").drop("batch"))
+        found.write.mode("overwrite").parquet(f"{out_dir}/cases/batch={batch_id}")
+
+    return _run_batches(read_document_stream(spark, source, files_per_batch), f"{out_dir}/checkpoint", write)
+
+
+def divergence_cases(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All cases so far: those that the latest micro-batch about each animal has written."""
+    rows = spark.read.schema(CASE_SCHEMA).parquet(f"{out_dir}/cases")
+    latest = rows.groupBy("animal_id").agg(F.max("batch").alias("batch"))
+    return rows.join(latest, ["animal_id", "batch"]).select(*[c.split()[0] for c in CASE_SCHEMA.split(", ")[:-1]])
