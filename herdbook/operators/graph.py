@@ -89,15 +89,19 @@ def longest_chains(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
         discard(before)
 
 
-def pedigree_cycles(registry: DataFrame) -> DataFrame:
-    """Animals that are their own ancestor, with the length of the shortest cycle.
+def cyclic_core(edges: DataFrame) -> DataFrame:
+    """The ``child, parent`` edges that lie on a cycle or between two cycles.
 
-    Animals that reach no cycle are peeled off first, then those that no cycle
-    leads to; only what remains between cycles is walked.
+    Animals that reach no cycle are peeled off first, then those that no cycle leads to.
     """
-    _, above = longest_chains(pedigree_edges(registry))
+    _, above = longest_chains(edges)
     _, between = longest_chains(above.select(F.col("parent").alias("child"), F.col("child").alias("parent")))
-    closure = closure_of(between.select(F.col("parent").alias("child"), F.col("child").alias("parent")))
+    return between.select(F.col("parent").alias("child"), F.col("child").alias("parent"))
+
+
+def pedigree_cycles(registry: DataFrame) -> DataFrame:
+    """Animals that are their own ancestor, with the length of the shortest cycle."""
+    closure = closure_of(cyclic_core(pedigree_edges(registry)))
     return (closure.where(F.col("identificador") == F.col("ancestor_id"))
             .select("identificador", F.col("generations").alias("cycle_length")))
 

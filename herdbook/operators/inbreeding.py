@@ -20,11 +20,11 @@ from herdbook.session import discard, materialize
 
 
 def recorded_parents(registry: DataFrame) -> DataFrame:
-    """``animal, father, mother`` per non-empty identifier, from its registry row with the smallest id."""
+    """``animal, father, mother, born`` per non-empty identifier, from its registry row with the smallest id."""
     rows = registry.select(empty_to_null(resolve_identifier("RGD", "RGN")).alias("animal"), F.struct(
-        "animal_id", empty_to_null("paiId").alias("father"), empty_to_null("maeId").alias("mother")).alias("row"))
+        "animal_id", empty_to_null("paiId").alias("father"), empty_to_null("maeId").alias("mother"), F.to_date("dataNascimento").alias("born")).alias("row"))
     return (rows.where(F.col("animal").isNotNull()).groupBy("animal").agg(F.min("row").alias("row"))
-            .select("animal", "row.father", "row.mother"))
+            .select("animal", "row.father", "row.mother", "row.born"))
 
 
 @dataclass

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdbook.functions.dates import format_date_br, format_date_iso
-from herdbook.operators import graph, inbreeding, profiling, reconcile
+from herdbook.operators import graph, inbreeding, profiling, reconcile, repairs
 from herdbook.functions import duckdb_sql as sql
+from herdbook.session import materialize, scratch_path
 from herdbook.sources import tables
 
 # Reference SQL (DuckDB) for the jobs below, over the table views.
@@ -96,3 +97,11 @@ def mating_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How inbred the offspring of every registered female and each of the twenty most used sires would be."""
     registry = _registry(spark, tables_dir)
     return inbreeding.mating_forecast(registry, profiling.top_sires_by_progeny(registry).select(F.col("paiId").alias("sire_id")))
+
+
+def pedigree_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parent links to drop so that no animal is its own ancestor or at least as old as a parent; writes the repaired registry."""
+    registry = _registry(spark, tables_dir)
+    dropped = materialize(repairs.pedigree_repairs(registry), "dropped-links")
+    repairs.without_links(registry, dropped).write.parquet(scratch_path(spark, "repaired-registry"))
+    return dropped
