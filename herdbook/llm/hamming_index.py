@@ -11,11 +11,12 @@ closer than in a sample, so recall is higher there.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,8 +24,8 @@ from herdbook.llm.tables import stored
 
 #: Bits of a substring; its index has a list of rows for each of the 256 values.
 SUBSTRING = 8
-#: Vectors indexed together, and queries that are looked up in such a block together.
-BLOCK_ROWS, BLOCK_QUERIES = 20_000, 5_000
+#: Vectors indexed together.
+BLOCK_ROWS = 20_000
 
 
 @dataclass(frozen=True)
@@ -95,10 +96,10 @@ def flips(reach: int) -> np.ndarray:
                     dtype=np.uint8)
 
 
-def search_block(coder: BinaryCoder, ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
-                 count: int) -> pd.DataFrame:
-    """The ``count`` nearest rows of the block for each query; where the radius holds fewer, it is widened."""
-    index, found = SubstringIndex(coder.encode(vectors)), []
+def search_block(coder: BinaryCoder, index: SubstringIndex, ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray,
+                 queries: np.ndarray, count: int) -> pa.RecordBatch:
+    """The ``count`` nearest rows of an indexed block for each query; where the radius holds fewer, it is widened."""
+    found = []
     for query_id, query, code in zip(query_ids, queries, coder.encode(queries), strict=True):
         radius, own = coder.radius, (ids == query_id).sum()
         rows = index.within(code, radius)
@@ -108,8 +109,8 @@ def search_block(coder: BinaryCoder, ids: np.ndarray, vectors: np.ndarray, query
         rows = rows[ids[rows] != query_id]
         scores = distances(vectors[rows], query)
         best = np.lexsort((ids[rows], scores))[:count]
-        found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[rows][best], "score": scores[best]}))
-    return pd.concat(found)
+        found.append((np.full(len(best), query_id), ids[rows][best], scores[best]))
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], ["query_id", "vec_id", "score"])
 
 
 def usable(vector: Column) -> Column:
@@ -138,24 +139,28 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, key: str = "vec_id",
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(max_sample).select("vector").toPandas()["vector"]
     coder = learn(np.stack(sample), count)
     blocks = -(-total // BLOCK_ROWS)
-    asking = -(-rows.where("asks").count() // BLOCK_QUERIES)
-
-    def every(n: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(max(n, 1) - 1)))
-
-    def part(n: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(max(n, 1))).cast("int")
-
-    indexed = rows.select("vec_id", "vector", part(blocks).alias("block"), every(asking).alias("asking"))
-    asked = rows.where("asks").select("vec_id", "vector", F.pmod(F.xxhash64(F.lit(1), "vec_id"), F.lit(max(asking, 1)))
-                                      .cast("int").alias("asking"), every(blocks).alias("block"))
-
-    def search(data: pd.DataFrame, questions: pd.DataFrame) -> pd.DataFrame:
-        if not len(data) or not len(questions):
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        return search_block(coder, data["vec_id"].to_numpy(), np.stack(data["vector"]),
-                            questions["vec_id"].to_numpy(), np.stack(questions["vector"]), count)
-
-    found = indexed.groupBy("block", "asking").cogroup(asked.groupBy("block", "asking")).applyInPandas(search, result)
+    columns = ["asks", "vec_id", "vector"]
+    indexed = rows.select(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"), F.lit(False).alias("asks"), *columns[1:])
+    asked = rows.where("asks").select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"), *columns)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each block's vectors come first and are indexed once; its queries follow."""
+        block, held, index = None, [], None
+        for batch in filter(len, batches):
+            of, asks, ids = (batch.column(c).to_numpy(zero_copy_only=False) for c in range(3))
+            vectors = batch.column(3).flatten().to_numpy().reshape(-1, size)
+            edges = np.flatnonzero((of[1:] != of[:-1]) | (asks[1:] != asks[:-1])) + 1
+            for first, last in pairwise([0, *edges.tolist(), len(of)]):
+                if of[first] != block:
+                    block, held, index = of[first], [], None
+                if not asks[first]:
+                    held.append((ids[first:last], vectors[first:last]))
+                elif held:
+                    if index is None:
+                        held = [tuple(np.concatenate(part) for part in zip(*held, strict=True))]
+                        index = SubstringIndex(coder.encode(held[0][1]))
+                    yield search_block(coder, index, *held[0], ids[first:last], vectors[first:last], count)
+
+    found = indexed.unionByName(asked).repartition("block").sortWithinPartitions("block", "asks").mapInArrow(search, result)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")

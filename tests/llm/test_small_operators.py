@@ -168,7 +168,8 @@ def test_pages_with_open_ends_take_linear_time():
     assert time.process_time() - started < 20
 
 
-def test_index_finds_every_code_in_the_radius_and_most_neighbours(table):
+def test_index_finds_every_code_in_the_radius_and_most_neighbours(table, monkeypatch):
+    monkeypatch.setattr(hamming_index, "BLOCK_ROWS", 700)
     draw = np.random.default_rng(1)
     codes = draw.integers(0, 256, (3000, 4), dtype=np.uint8)
     index = hamming_index.SubstringIndex(codes)
