@@ -17,7 +17,7 @@ DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 def tables(table, scratch_dir):
     """Writes documents and labels as a folder of tables."""
     def write(docs, labels):
-        rows = [(i, text, "en", source, text and len(text)) for i, text, source in docs]
+        rows = [(i, text, "en", source, None if text is None else len(text)) for i, text, source in docs]
         table(rows, DOCS).write.parquet(f"{scratch_dir}/documents.parquet")
         table(labels, "doc_id long, quality int, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
         return scratch_dir
@@ -44,7 +44,7 @@ def test_rejected_documents_go(spark, tables):
 
 def test_later_copies_of_passages_are_cut(spark, table):
     draw = random.Random(2)
-    passage, own = prose(draw), [prose(draw, 2) for _ in range(4)]
+    passage, own = prose(draw), [prose(draw, 2) + end for end in "1234"]
     rows = [(3, own[0] + passage), (1, passage + own[1]), (2, passage), (None, own[2] + passage), (4, own[3]), (5, None), (6, " ")]
     docs = table([(i, t, "en", "s", 0) for i, t in rows], DOCS)
     cut = {r["doc_id"]: r for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
