@@ -28,7 +28,7 @@ TOKEN_SPLIT = r"\s+"
 def _tokens(name_col) -> F.Column:
     """Name features: the distinct words, and the endings of the first word marked as such."""
     words = F.filter(F.split(normalize_text(name_col), TOKEN_SPLIT), lambda t: t != F.lit(""))
-    first = F.element_at(words, 1)
+    first = F.get(words, 0)  # null for a blank name
     endings = F.array(F.concat(F.lit("~1:"), F.substring(first, -1, 1)),
                       F.concat(F.lit("~2:"), F.substring(first, -2, 2)))
     return F.array_distinct(F.concat(words, F.filter(endings, lambda t: t.isNotNull())))

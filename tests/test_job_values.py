@@ -78,3 +78,13 @@ def test_missing_sex_comes_from_role_first_then_name(spark):
         "SIRE": ("", "M", "pedigree"), "DAM": ("MACHO", "F", "pedigree"), "X": ("?", "F", "name"),
         "Y": ("", "M", "name"), "Z": ("", "F", "name")}
     assert got["SIRE"]["confidence"] == 1 and all(0.5 < got[k]["confidence"] < 1 for k in "XYZ")
+
+
+def test_missing_sex_of_animals_without_a_name(spark):
+    """Made-up rows: blank names have no words, so only the share of each sex speaks."""
+    registry = spark.createDataFrame([(i, f"N{i}", None, name, sex, None, None, None) for i, (name, sex) in enumerate(
+        [(" ", "F"), ("", "F"), ("LUA", "F"), ("VENTO", "M")])], schemas.REGISTRY)
+    staged = spark.createDataFrame([("X", "", "", None, None)],
+                                   "identificador string, nome string, sexo string, paiId string, maeId string")
+    row = inference.infer_missing_sex(staged, registry).first()
+    assert (row["sexo_inferred"], row["method"], round(row["confidence"], 6)) == ("F", "name", 0.75)
