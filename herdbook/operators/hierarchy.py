@@ -31,6 +31,8 @@ log = logging.getLogger(__name__)
 # Keys of an animal node.
 PARENT_KEYS = {"0": "Pai", "1": "Mae"}
 NODE_FIELDS = ["Rgn", "Rgd", "Nome", "Sexo", "DataNascimento"]
+NODE_TYPE = "struct<{}, {}>".format(", ".join(f"{field}: string" for field in NODE_FIELDS), ", ".join(
+    f"{key}: struct<Rgd: string, Rgn: string>" for key in PARENT_KEYS.values()))
 
 # Parts of the key given to a node without identifier: TEMP_<name>_<date>,
 # with these stand-ins for an absent name or date and for a JSON null.
@@ -41,6 +43,9 @@ JSON_NULL_TEXT = "None"
 
 ORDER = ["batch_file", "root_pos", "path"]
 
+# Most re-sent elements whose hashes (8 bytes each) are sent to every executor.
+MOST_REPEATED = 1_000_000
+
 
 def _json_path(rel: str) -> str:
     return "$" + "".join("." + PARENT_KEYS[step] for step in rel)
@@ -50,36 +55,40 @@ def _paths(min_len: int, max_len: int) -> list[str]:
     return ["".join(p) for n in range(min_len, max_len + 1) for p in itertools.product("01", repeat=n)]
 
 
-def _text(node: Column, key: str) -> Column:
-    return F.try_variant_get(node, f"$.{key}", "string")
-
-
-def node_identifier(node: Column) -> Column:
-    """Rgd when it is a non-empty value, else Rgn as it is; null for a missing or empty node."""
-    return resolve_identifier(_text(node, "Rgd"), _text(node, "Rgn"))
-
+def _nodes(node: Column, rels: list[str], depth: int) -> Column:
+    """The animals at the given relative paths below ``node``, as an array of structs.
 
-def _key_part(node: Column, key: str, absent: str) -> Column:
-    raw = F.try_variant_get(node, f"$.{key}", "variant")
-    return (F.when(raw.isNull(), F.lit(absent))
-            .when(F.is_variant_null(raw), F.lit(JSON_NULL_TEXT))
-            .otherwise(_text(node, key)))
-
-
-def visit_key_of(node: Column) -> Column:
-    """Key under which traversal treats a node as already seen.
-
-    The identifier when it is non-empty, else TEMP_<Nome>_<DataNascimento> from
-    the raw values, with 'SEM_NOME' / '' for absent keys and 'None' for JSON null.
+    ``visit_key`` is the key under which traversal treats an animal as already seen: its identifier when non-empty, else
+    TEMP_<Nome>_<DataNascimento> from the raw values, with 'SEM_NOME' / '' for absent keys and 'None' for JSON null.
+    All fields of an animal are read in one cast. What that does not tell (whether a node without any known field is
+    empty, whether a missing name is absent or a JSON null) is looked up only where it matters.
     """
-    ident = node_identifier(node)
-    temp = F.concat(F.lit(TEMP_PREFIX), _key_part(node, "Nome", ABSENT_NAME), F.lit("_"),
-                    _key_part(node, "DataNascimento", ABSENT_DATE))
-    return F.when(ident.isNotNull() & (ident != F.lit("")), ident).otherwise(temp)
-
-
-def _parent_id(node: Column, key: str) -> Column:
-    return node_identifier(F.try_variant_get(node, f"$.{key}", "variant"))
+    def raw(found: Column, key: str = "") -> Column:
+        return F.try_variant_get(node, F.concat(found["at"], F.lit(key)), "variant")
+
+    def key_part(found: Column, key: str, absent: str) -> Column:
+        missing = F.when(F.is_variant_null(raw(found, f".{key}")), F.lit(JSON_NULL_TEXT)).otherwise(F.lit(absent))
+        return F.coalesce(found["n"][key], missing)
+
+    def is_present(found: Column) -> Column:
+        fields = [found["n"][field].isNotNull() for field in [*NODE_FIELDS, *PARENT_KEYS.values()]]
+        return found["n"].isNotNull() & (reduce(lambda x, y: x | y, fields) | is_node(raw(found)))
+
+    def row(found: Column) -> Column:
+        n = found["n"]
+        ident, father, mother = (resolve_identifier(x["Rgd"], x["Rgn"]) for x in (n, n["Pai"], n["Mae"]))
+        temp = F.concat(F.lit(TEMP_PREFIX), key_part(found, "Nome", ABSENT_NAME), F.lit("_"),
+                        key_part(found, "DataNascimento", ABSENT_DATE))
+        has_parents = reduce(lambda x, y: x | y, [
+            n[key].isNotNull() & is_node(raw(found, f".{key}")) for key in PARENT_KEYS.values()])
+        return F.struct(
+            found["rel"].alias("rel"), *[n[field].alias(field) for field in NODE_FIELDS],
+            father.alias("paiId"), mother.alias("maeId"), F.when(ident != F.lit(""), ident).otherwise(temp).alias("visit_key"),
+            F.when((F.length(found["rel"]) == depth) & has_parents, F.to_json(raw(found))).alias("cont"))
+
+    found = F.array(*[F.struct(F.lit(rel).alias("rel"), F.lit(_json_path(rel)).alias("at"),
+                               F.try_variant_get(node, _json_path(rel), NODE_TYPE).alias("n")) for rel in rels])
+    return F.transform(F.filter(found, is_present), row)
 
 
 def _unroll(anchors: DataFrame, rels: list[str], depth: int, carry: tuple[str, ...],
@@ -90,31 +99,17 @@ def _unroll(anchors: DataFrame, rels: list[str], depth: int, carry: tuple[str, .
     row with a null ``path`` and its element ``status``, so that element
     classes and file acceptance come from the same single parse.
     """
-    candidates = F.array(*[
-        F.struct(F.lit(r).alias("rel"), F.try_variant_get(F.col("node"), _json_path(r), "variant").alias("n"))
-        for r in rels])
-    present = F.filter(candidates, lambda x: is_node(x["n"]))
+    present = _nodes(F.col("node"), rels, depth)
     if with_status:
-        status_row = F.array(F.struct(F.lit(None).cast("string").alias("rel"),
-                                      F.lit(None).cast("variant").alias("n")))
-        present = F.concat(status_row, present)
+        fields = ["rel", *NODE_FIELDS, "paiId", "maeId", "visit_key", "cont"]
+        present = F.concat(F.array(F.struct(*[F.lit(None).cast("string").alias(f) for f in fields])), present)
     exploded = anchors.select("batch_file", "root_pos", *carry, "prefix", *(["status"] if with_status else []),
                               F.inline(present))
-    n = F.col("n")
-    has_parents = is_node(F.try_variant_get(n, "$.Pai", "variant")) | is_node(
-        F.try_variant_get(n, "$.Mae", "variant"))
     path = F.concat(F.col("prefix"), F.col("rel"))
     return exploded.select(
         "batch_file", "root_pos", *carry,
         *([F.when(F.col("rel").isNull(), F.col("status")).alias("status")] if with_status else []),
-        path.alias("path"),
-        F.length(path).alias("depth"),
-        *[_text(n, f).alias(f) for f in NODE_FIELDS],
-        _parent_id(n, "Pai").alias("paiId"),
-        _parent_id(n, "Mae").alias("maeId"),
-        visit_key_of(n).alias("visit_key"),
-        F.when((F.length(F.col("rel")) == depth) & has_parents, F.to_json(n)).alias("cont"),
-    )
+        path.alias("path"), F.length(path).alias("depth"), *NODE_FIELDS, "paiId", "maeId", "visit_key", "cont")
 
 
 def _deeper_passes(first: DataFrame, deeper: int, carry: tuple[str, ...], generations: int) -> list[DataFrame]:
@@ -125,7 +120,7 @@ def _deeper_passes(first: DataFrame, deeper: int, carry: tuple[str, ...], genera
         anchors = chunk.where(F.col("cont").isNotNull()).select(
             "batch_file", "root_pos", *carry, F.col("path").alias("prefix"),
             F.parse_json(F.col("cont")).alias("node"))
-        rows = _unroll(anchors, _paths(1, generations), generations, carry).dropDuplicates(ORDER)
+        rows = _unroll(anchors, _paths(1, generations), generations, carry)
         chunk, metrics = materialize_observed(rows, "occurrences", deeper=F.count_if(F.col("cont").isNotNull()))
         parts.append(chunk.drop("cont"))
         pending = metrics["deeper"]
@@ -173,6 +168,21 @@ class DocumentScan:
         return self.occurrences.join(rejected, "batch_file", "left_anti")
 
 
+def _element_hash() -> Column:
+    return F.xxhash64("batch_file", "root_pos")
+
+
+def _repeated_elements(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Hashes (``element``) of the elements that were sent more than once, and how many there are.
+
+    Only these have copies to drop, so all other nodes are written without being shuffled. An element that shares its
+    hash with another is merely checked for copies in vain.
+    """
+    counted = docs.groupBy(_element_hash().alias("element")).agg(F.count("*").alias("copies")).where("copies > 1")
+    repeated, seen = materialize_observed(counted.select("element"), "repeated-elements", rows=F.count(F.lit(1)))
+    return repeated, seen["rows"]
+
+
 def scan_documents(docs: DataFrame, carry: tuple[str, ...] = (), generations_per_pass: int = 4) -> DocumentScan:
     """Parse every document once into node occurrences and element classes.
 
@@ -182,11 +192,19 @@ def scan_documents(docs: DataFrame, carry: tuple[str, ...] = (), generations_per
     table and the JSON text is never parsed or shuffled twice.
     """
     source = docs.select("batch_file", "root_pos", *carry, "doc")
-    anchors = parse_elements(source).select("batch_file", "root_pos", *carry, "status", F.lit("").alias("prefix"),
-                                            "node")
-    # Copies are dropped after flattening, from rows much narrower than the documents.
-    rows = _unroll(anchors, _paths(0, generations_per_pass), generations_per_pass, carry,
-                   with_status=True).dropDuplicates(ORDER)
+
+    def unrolled(elements: DataFrame) -> DataFrame:
+        anchors = parse_elements(elements).select("batch_file", "root_pos", *carry, "status", F.lit("").alias("prefix"),
+                                                  "node")
+        return _unroll(anchors, _paths(0, generations_per_pass), generations_per_pass, carry, with_status=True)
+
+    repeated, sent = _repeated_elements(source)
+    if sent > MOST_REPEATED:
+        rows = unrolled(source).dropDuplicates(ORDER)
+    else:
+        element, repeated = _element_hash() == F.col("element"), F.broadcast(repeated)
+        rows = unrolled(source.join(repeated, element, "left_anti")).unionByName(
+            unrolled(source.join(repeated, element, "left_semi")).dropDuplicates(ORDER))
     first, metrics = materialize_observed(rows, "occurrences", deeper=F.count_if(F.col("cont").isNotNull()))
     nodes = first.where(F.col("path").isNotNull())
     parts = [nodes.drop("cont", "status"),

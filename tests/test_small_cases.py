@@ -150,6 +150,29 @@ def test_deep_tree_is_flattened_completely(spark):
     assert occ.agg(F.max("depth")).first()[0] == 10
 
 
+def test_nodes_with_few_or_odd_fields(spark):
+    """Elements made up for the test: which parents count as animals, and how missing names enter their keys."""
+    nodes = [{"Raca": "x"}, {"Nome": None}, {"Rgn": "A", "Pai": {}, "Mae": "x"}, {"Rgn": "B", "Pai": {"Rgn": None}, "Mae": [1]}]
+    docs = spark.createDataFrame([("a.json", i, None, None, json.dumps(n)) for i, n in enumerate(nodes)], DOCS_SCHEMA)
+    rows = hierarchy.flatten_documents(docs).select("root_pos", "path", "visit_key").collect()
+    assert sorted(map(tuple, rows)) == [(0, "", "TEMP_SEM_NOME_"), (1, "", "TEMP_None_"), (2, "", "A"), (3, "", "B"),
+                                        (3, "0", "TEMP_SEM_NOME_")]
+
+
+def test_only_repeated_elements_are_searched_for_copies(spark, monkeypatch):
+    """Documents made up for the test; one was sent three times."""
+    docs = spark.createDataFrame([("a.json", i, None, None, json.dumps({"Rgn": str(i), "Pai": {"Rgn": "P"}}))
+                                  for i in (0, 1, 1, 1, 2)], DOCS_SCHEMA)
+    repeated, count = hierarchy._repeated_elements(docs)
+    assert count == repeated.count() == 1
+    expected = [(i, path) for i in range(3) for path in ("", "0")]
+    for most in (hierarchy.MOST_REPEATED, 0):
+        monkeypatch.setattr(hierarchy, "MOST_REPEATED", most)
+        scan = hierarchy.scan_documents(docs)
+        assert sorted(map(tuple, scan.occurrences.select("root_pos", "path").collect())) == expected
+        assert scan.elements.count() == 3
+
+
 def test_parse_date_cases(spark):
     values = ["2020-05-17", "2020-05-17T08:30:00.250-03:00", "2020-05-17 08:30", "2020-05-17T08:30:00Z",
               "2015-02-30T00:00:00", "0001-01-01T00:00:00", "17/05/2020", "", None, "not-a-date",
