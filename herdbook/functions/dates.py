@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 # ISO 8601 birth dates: a day, optionally a time (hh:mm, hh:mm:ss or
 # hh:mm:ss.fraction) after 'T' or a space, optionally a 'Z' or a +hh:mm/-hh:mm
-# offset after the time. The offset is ignored: the written wall time is kept.
-ISO_DATE = (r"^\d{4}-\d{2}-\d{2}"
-            r"(?:[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?(?:Z|[+-]\d{2}:\d{2})?)?\z")
+# offset after the time. The offset is ignored: the written wall time, group 1, is kept.
+ISO_DATE = (r"^(?=.{10}(?:[T ]|\z))(\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?)"
+            r"(?:Z|[+-]\d{2}:\d{2})?\z")
 
 # Days that a nanosecond timestamp can hold; dates outside are treated as
 # placeholders (such as 0001-01-01) and rejected.
@@ -21,10 +21,6 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _int(text: Column) -> Column:
-    return text.try_cast("int")
-
-
 def parse_date(c, check_range: bool = True) -> Column:
     """Parse ISO 8601 text into a TIMESTAMP_NTZ, or null when it is not one.
 
@@ -32,24 +28,12 @@ def parse_date(c, check_range: bool = True) -> Column:
     Impossible days such as 30 February, day-first dates, junk and '' give
     null, and so do days outside the valid range unless ``check_range`` is off.
     """
-    s = _col(c)
-    has_time = F.length(s) >= 16
-    has_seconds = F.length(s) >= 19
-    has_seconds = has_seconds & (F.substring(s, 17, 1) == F.lit(":"))
-    fraction = F.regexp_extract(s, r"^.{19}\.(\d+)", 1)
-    micros = F.rpad(F.substring(fraction, 1, 6), 6, "0")
-    seconds = F.when(has_seconds, F.concat(F.substring(s, 18, 2), F.lit("."), micros)).otherwise(F.lit("0"))
-    hour = F.when(has_time, _int(F.substring(s, 12, 2))).otherwise(F.lit(0))
-    minute = F.when(has_time, _int(F.substring(s, 15, 2))).otherwise(F.lit(0))
-    second = seconds.try_cast("decimal(8,6)")
-    ts = F.try_make_timestamp_ntz(
-        _int(F.substring(s, 1, 4)), _int(F.substring(s, 6, 2)), _int(F.substring(s, 9, 2)),
-        hour, minute, second)
-    day = F.to_date(ts)
-    ok = s.rlike(ISO_DATE) & (hour < 24) & (minute < 60) & (second < 60)
-    if check_range:
-        ok = ok & (day >= F.lit(FIRST_VALID_DAY).cast("date")) & (day <= F.lit(LAST_VALID_DAY).cast("date"))
-    return F.when(ok, ts)
+    ts = F.regexp_extract(_col(c), ISO_DATE, 1).try_cast("timestamp_ntz")
+    if not check_range:
+        return ts
+    first = F.lit(FIRST_VALID_DAY).cast("timestamp_ntz")
+    end = F.date_add(F.lit(LAST_VALID_DAY).cast("date"), 1).cast("timestamp_ntz")
+    return F.get(F.filter(F.array(ts), lambda t: (t >= first) & (t < end)), 0)  # so that ``ts`` is computed once
 
 
 def shift_year(c, years: int = 2) -> Column:
