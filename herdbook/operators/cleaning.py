@@ -96,8 +96,13 @@ def clean_records(flat: DataFrame, order: list[str], keep_order: bool = False,
           .withColumn("RGD", F.nullif(F.col("RGD"), F.lit(""))))
     identified = require_identifier(df)
     if observation is not None:
-        identified = identified.observe(observation, F.count_if(invalid_date_flag()).alias("invalid_dates"))
-    dated = require_valid_date(identified).withColumn("nome", normalize_text("nome"))
+        # Counted on the parsed dates, so that each text is parsed once.
+        parsed = identified.withColumn("dataNascimento", parse_date("dataNascimento"))
+        dated = (parsed.observe(observation, F.count_if(F.col("dataNascimento").isNull()).alias("invalid_dates"))
+                 .where(F.col("dataNascimento").isNotNull()))
+    else:
+        dated = require_valid_date(identified)
+    dated = dated.withColumn("nome", normalize_text("nome"))
     scoped = [F.col(c).alias(f"_scope_{c}") for c in scope]
     deduped = dedup_business_key(dated.select("*", *scoped), [c for c in order],
                                  keys=(*[f"_scope_{c}" for c in scope], "identificador", "nome"))

@@ -21,9 +21,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from herdbook.functions.identifiers import resolve_identifier
-from herdbook.session import discard, materialize, materialize_observed
+from herdbook.session import materialize, materialize_observed
 from herdbook.sources.documents import file_acceptance, is_node, parse_elements
 
 log = logging.getLogger(__name__)
@@ -236,9 +237,27 @@ def first_occurrence(occ: DataFrame, per_file: bool = False) -> DataFrame:
             .select("visit_key", "first.batch_file", "first.root_pos", "first.path"))
 
 
-def _enclosing() -> Column:
-    """Place of the enclosing occurrence; null for a root."""
-    return F.when(F.length("path") > 0, F.struct("batch_file", "root_pos", parent_path(F.col("path")).alias("path")))
+def _judge(unsettled: DataFrame, first: DataFrame) -> DataFrame:
+    """Find the occurrences that are certainly kept, and drop those that certainly are not.
+
+    ``first`` holds the first unsettled occurrence of each key. Such an occurrence is kept (``wins``) if everything
+    unsettled that encloses it in its document is the first of its key, too. What lies below a ``lost`` one is dropped.
+    Subtrees are found by one sorted pass over each document: the paths below ``p`` are those between ``p`` and ``p2``.
+    """
+    rows = unsettled.select(*ORDER, "visit_key", "lost", F.lit(False).alias("mark")).unionByName(
+        first.select(*ORDER, "visit_key", F.lit(False).alias("lost"), F.lit(True).alias("mark")))
+    document = Window.partitionBy("batch_file", "root_pos").orderBy("path", F.desc("mark"))
+
+    def below(condition: Column) -> Column:
+        end = F.max(F.when(condition, F.concat("path", F.lit("2"))))
+        return F.coalesce(end.over(document.rowsBetween(Window.unboundedPreceding, -1)) > F.col("path"), F.lit(False))
+
+    marked = F.lag("mark", 1, False).over(document) & (F.lag("path").over(document) == F.col("path"))
+    encloses = F.coalesce(F.lead("path").over(document).startswith(F.col("path")), F.lit(False))
+    placed = rows.withColumns({"is_first": marked, "encloses": encloses})
+    judged = placed.withColumns({
+        "wins": F.col("is_first") & ~below(~F.col("mark") & ~F.col("is_first")), "hidden": below(F.col("lost"))})
+    return judged.where(~F.col("mark") & ~F.col("hidden")).select(*ORDER, "visit_key", "lost", "encloses", "wins")
 
 
 def prune_repeats(occ: DataFrame, per_file: bool = False) -> DataFrame:
@@ -246,59 +265,27 @@ def prune_repeats(occ: DataFrame, per_file: bool = False) -> DataFrame:
 
     An occurrence is kept when its enclosing occurrence is kept (or it is a
     root) and no earlier kept occurrence has its visit_key; a skipped
-    occurrence hides its subtree but claims no key. Computed as a fixed point:
-    every key is won by its first occurrence among the reachable ones, and the
-    reachable ones are the roots and what lies directly below a winner.
+    occurrence hides its subtree but claims no key.
 
-    Each key starts with its first occurrence of all. Rounds write only the
-    keys won by another one, and after the first round they look only at keys
-    with an occurrence below one that has just won or lost.
+    Works in rounds over what is still unsettled. Each round settles the keys whose first occurrence is certainly
+    reached, drops their other occurrences with all that lies below them, and leaves the rest to the next round. The
+    first unsettled occurrence of all is always settled, and most keys are in the first round, so later ones are small.
     Returns ``batch_file, root_pos, path, visit_key``.
     """
     group = ["visit_key"] + (["batch_file"] if per_file else [])
-    place = F.struct(*ORDER)
-    first = materialize(first_occurrence(occ, per_file), "first-occurrences")
-    marked = materialize(
-        occ.select(*ORDER, "visit_key", _enclosing().alias("parent"))
-        .join(first.select(place.alias("parent"), F.lit(True).alias("below_first")), "parent", "left")
-        .select(*ORDER, "visit_key", (F.col("parent").isNull() | F.col("below_first").isNotNull()).alias("reached")),
-        "positions")
-
-    def winners_of(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*group).agg(F.min(place).alias("initial"), F.min(F.when(F.col("reached"), place)).alias("now"))
-
-    def write_corrections(decided: DataFrame) -> tuple[DataFrame, int]:
-        moved = ~F.col("now").eqNullSafe(F.col("before"))
-        written, seen = materialize_observed(
-            decided.withColumn("moved", moved), "corrections", changed=F.count_if("moved"),
-            keep=F.col("moved") | ~F.col("now").eqNullSafe(F.col("initial")))
-        return written, seen["changed"]
-
-    corrections, changed = write_corrections(winners_of(marked).withColumn("before", F.col("initial")))
-    rounds = 1
-    while changed:
-        swapped = corrections.where("moved").select(F.explode(F.array("before", "now")).alias("parent"))
-        affected = marked.withColumn("parent", _enclosing()).join(swapped, "parent").select(*group).distinct()
-        current = corrections.where(~F.col("now").eqNullSafe(F.col("initial"))).select(F.inline(F.array(
-            F.struct(F.col("initial").alias("parent"), F.lit(False).alias("wins")),
-            F.struct(F.col("now").alias("parent"), F.lit(True).alias("wins"))))).where("parent is not null")
-        rows = (marked.join(affected, group, "left_semi").withColumn("parent", _enclosing()).join(current, "parent", "left")
-                .withColumn("reached", F.coalesce("wins", "reached")))
-        known = corrections.select(*group, F.col("initial").alias("start"), F.col("now").alias("prior"),
-                                   F.lit(True).alias("known"))
-        decided = winners_of(rows).withColumn("touched", F.lit(True)).join(known, group, "full_outer").select(
-            *group, F.coalesce("initial", "start").alias("initial"),
-            F.when(F.col("touched"), F.col("now")).otherwise(F.col("prior")).alias("now"),
-            F.when(F.col("known"), F.col("prior")).otherwise(F.col("initial")).alias("before"))
-        last = corrections
-        corrections, changed = write_corrections(decided)
-        discard(last)
-        rounds += 1
-    log.info("prune_repeats: fixed point after %d round(s)", rounds)
-    corrected = corrections.select(*group, "now", F.lit(True).alias("corrected"))
-    won = F.when(F.col("corrected"), F.col("now")).otherwise(F.col("initial"))
-    return (first.select(*group, place.alias("initial")).join(corrected, group, "left")
-            .select(won.alias("place"), "visit_key").where("place is not null").select("place.*", "visit_key"))
+    unsettled, left, kept = occ.select(*ORDER, "visit_key", F.lit(False).alias("lost")), 1, []
+    while left:
+        judged = materialize(_judge(unsettled, first_occurrence(unsettled.where(~F.col("lost")), per_file)), "judged")
+        kept.append(judged.where("wins").select(*ORDER, "visit_key"))
+        settled = kept[-1].select(*group, F.lit(True).alias("settled"))
+        rest = judged.where(~F.col("wins")).join(settled, group, "left").withColumn(
+            "lost", F.col("lost") | F.col("settled").isNotNull())
+        unsettled, seen = materialize_observed(
+            rest.select(*ORDER, "visit_key", "lost", "encloses"), "unsettled", keep=~F.col("lost") | F.col("encloses"),
+            left=F.count_if(~F.col("lost")))
+        left = seen["left"]
+    log.info("prune_repeats: settled after %d round(s)", len(kept))
+    return reduce(lambda x, y: x.unionByName(y), kept)
 
 
 def project_record(occ: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 """Work that has to stay spread over tasks, however small its tables look."""
 
 import datetime as dt
+import json
 import os
 
-from herdbook.operators import name_matching
+from herdbook.operators import hierarchy, name_matching
+from herdbook.plans import importer
 from herdbook.sources import sinks
 
 
@@ -31,3 +33,22 @@ def test_parts_of_names_are_never_broadcast(spark):
     pairs = name_matching._shared_parts(nodes, registered, 3)
     assert pairs.count() == 1
     assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
+def test_later_pruning_rounds_read_only_what_is_unsettled(spark, monkeypatch):
+    """Animals made up for the test: only E, first met below a repeated B, takes more than one round."""
+    def animal(name, father=None):
+        return {"Rgd": name, "Nome": name} | ({"Pai": father} if father else {})
+    roots = [animal("A", animal("B", animal("C"))), animal("D", animal("B", animal("E"))), animal("E")]
+    roots += [animal(f"X{i}", animal(f"Y{i}", animal(f"Z{i}"))) for i in range(100)]
+    occ = importer.flatten_documents(spark.createDataFrame(
+        [("a.json", i, json.dumps(root)) for i, root in enumerate(roots)], "batch_file string, root_pos long, doc string"))
+    read, write = [], hierarchy.materialize_observed
+
+    def recorded(df, *args, **metrics):
+        read.append(spark.read.parquet(*df.inputFiles()).count())
+        return write(df, *args, **metrics)
+    monkeypatch.setattr(hierarchy, "materialize_observed", recorded)
+    kept = {(row.root_pos, row.visit_key) for row in hierarchy.prune_repeats(occ).collect()}
+    assert len(kept) == 305 and (2, "E") in kept and (1, "E") not in kept
+    assert len(read) > 1 and all(rows < 10 for rows in read[1:])
