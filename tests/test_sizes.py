@@ -9,13 +9,17 @@ from herdbook.plans import importer
 from herdbook.sources import sinks
 
 
-def test_reports_of_many_runs_are_written_by_many_tasks(spark, scratch_dir):
-    """Divergences made up for the test, one for each of 40 files."""
+def divergences_of_runs(spark, runs):
+    """Divergences made up for the test, one for each of some files."""
     day = dt.date(2020, 1, 1)
-    rows = spark.createDataFrame(
-        [(f"A{i}", "LUA", day, "F", day, "M", 0, 1, "Sexo", f"{i}.json") for i in range(40)],
+    return spark.createDataFrame(
+        [(f"A{i}", "LUA", day, "F", day, "M", 0, 1, "Sexo", f"{i}.json") for i in runs],
         "Identificador string, nome string, DataNascimento_Banco date, Sexo_Banco string, DataNascimento_Importacao date, "
         "Sexo_Importacao string, Divergencia_DataNascimento int, Divergencia_Sexo int, CamposDivergentes string, run string")
+
+
+def test_reports_of_many_runs_are_written_by_many_tasks(spark, scratch_dir):
+    rows = divergences_of_runs(spark, range(40))
     sinks.write_reports_by_run(rows, f"{scratch_dir}/reports")
     tasks = {}
     for folder, _, files in os.walk(f"{scratch_dir}/reports"):
@@ -26,6 +30,17 @@ def test_reports_of_many_runs_are_written_by_many_tasks(spark, scratch_dir):
     assert all(len(parts) == 40 and len(set(parts)) > 1 for parts in tasks.values())
 
 
+def test_written_reports_are_looked_up_once_for_several_calls(spark, scratch_dir, monkeypatch):
+    out = f"{scratch_dir}/reports"
+    sinks.write_reports_by_run(divergences_of_runs(spark, [0]), out)
+    written = sinks.written_reports(spark, out)
+    monkeypatch.setattr(sinks, "written_reports", None)  # any further look would fail
+    for runs in ([0, 1], [2]):
+        sinks.write_reports_by_run(divergences_of_runs(spark, runs), out, written)
+    files = [folder for folder, _, names in os.walk(out) for name in names if name.startswith("part-")]
+    assert len(files) == len(set(files)) == 9
+
+
 def test_parts_of_names_are_never_broadcast(spark):
     """Names made up for the test."""
     nodes = spark.createDataFrame([(dt.date(2020, 1, 1), "ESTRELA")], "birth date, name string")
