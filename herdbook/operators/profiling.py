@@ -70,17 +70,20 @@ def batch_quality_summary(docs: DataFrame, scan: DataFrame, occurrences: DataFra
 def identifier_conflicts(occurrences: DataFrame) -> DataFrame:
     """Identifiers whose copies disagree on normalized name, birth day or normalized sex.
 
-    Distinct counts are computed by Spark's two-phase distinct aggregation:
-    (identifier, value) pairs are reduced before the identifier is grouped,
-    so a very frequent animal does not load one task with all its copies.
+    Equal statements about an animal are counted first, so a very frequent
+    animal does not load one task with all its copies. Distinct values are
+    then counted only for identifiers with more than one statement: no other
+    can disagree, and these are few.
     """
     ident = resolve_identifier("Rgd", "Rgn")
     rows = occurrences.select(ident.alias("identificador"), normalize_text("Nome").alias("n"),
                               F.to_date(parse_date("DataNascimento")).alias("d"),
                               normalize_text("Sexo").alias("s"))
     rows = rows.where(F.col("identificador").isNotNull() & (F.col("identificador") != F.lit("")))
-    counted = rows.groupBy("identificador").agg(
-        F.count("*").cast("bigint").alias("occurrences"),
+    stated = rows.groupBy("identificador", "n", "d", "s").agg(F.count("*").alias("times"))
+    several = stated.withColumn("statements", F.count("*").over(Window.partitionBy("identificador"))).where("statements > 1")
+    counted = several.groupBy("identificador").agg(
+        F.sum("times").cast("bigint").alias("occurrences"),
         F.count_distinct("n").cast("bigint").alias("names"),
         (F.count_distinct("d") + F.max(F.col("d").isNull().cast("int"))).cast("bigint").alias("dates"),
         F.count_distinct("s").cast("bigint").alias("sexes"))

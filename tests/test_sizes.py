@@ -4,7 +4,7 @@ import datetime as dt
 import json
 import os
 
-from herdbook.operators import hierarchy, name_matching
+from herdbook.operators import hierarchy, name_matching, profiling
 from herdbook.plans import importer
 from herdbook.sources import sinks
 
@@ -41,6 +41,18 @@ def test_written_reports_are_looked_up_once_for_several_calls(spark, scratch_dir
     assert len(files) == len(set(files)) == 9
 
 
+def test_values_are_counted_only_for_animals_with_several_statements(spark):
+    """Animals made up for the test."""
+    nodes = spark.createDataFrame([("A", "x", "F"), ("A", "X ", "F"), ("B", "x", "F"), ("B", "x", "M"), ("B", "x", "M")],
+                                  "Rgd string, Nome string, Sexo string").selectExpr(
+        "*", "string(null) AS Rgn", "string(null) AS DataNascimento")
+    conflicts = profiling.identifier_conflicts(nodes)
+    assert [tuple(row) for row in conflicts.collect()] == [("B", 3, 1, 1, 2)]
+    # Counting distinct values of several columns copies each row; the plan lists the last step first.
+    plan = conflicts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Expand") < plan.index("Window")
+
+
 def test_parts_of_names_are_never_broadcast(spark):
     """Names made up for the test."""
     nodes = spark.createDataFrame([(dt.date(2020, 1, 1), "ESTRELA")], "birth date, name string")
