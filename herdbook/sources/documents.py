@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from herdbook.operators.ordering import with_global_position
 from herdbook.session import materialize
-from herdbook.sources.json_arrays import LONGEST, array_elements
+from herdbook.sources import json_arrays
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +29,9 @@ OBJECT, EMPTY, OTHER, MALFORMED = "object", "empty", "other", "malformed"
 
 END_MARK = "end-of-element"
 
+# Files of up to so many bytes are read and parsed as one value each, longer ones in parts.
+WHOLE = 8 << 20
+
 # File names that the import accepts end in exactly this suffix.
 ACCEPTED_SUFFIX = ".json"
 
@@ -132,6 +135,22 @@ class Delivery:
     files: DataFrame
 
 
+def _element_text(node: Column) -> Column:
+    return F.coalesce(F.to_json(node), F.lit("null"))
+
+
+def _whole_arrays(files: DataFrame) -> DataFrame:
+    """Elements of ``files(file, value)`` that are one JSON array each: ``file, root_pos, last, doc``.
+
+    Every such file also has a row that marks its end, at position -1; any other file has no row.
+    """
+    items = json_element(F.col("value")).try_cast(T.ArrayType(T.VariantType()))
+    end = F.struct(F.lit(-1).cast("bigint").alias("root_pos"), F.lit(True).alias("last"), F.lit(None).cast("string").alias("doc"))
+    rows = F.transform(items, lambda node, place: F.struct(
+        place.cast("bigint").alias("root_pos"), F.lit(False).alias("last"), _element_text(node).alias("doc")))
+    return files.select("file", F.inline(F.concat(F.array(end), rows)))
+
+
 def read_batch_files(spark: SparkSession, folder: str) -> Delivery:
     """Read a folder of delivered batch files, each one JSON array, into the document table's shape.
 
@@ -139,23 +158,26 @@ def read_batch_files(spark: SparkSession, folder: str) -> Delivery:
     ``batch_file, reason, elements``; the reason is 'name' if the name does not end in '.json', else 'content' if
     the text is not exactly one JSON array, else null. Rejected files yield no documents and do not hinder others.
 
-    Files may have any size: their text is spread over tasks (see :mod:`herdbook.sources.json_arrays`). Only a single
-    element is held as one value; a file with one of more than 128 MB is rejected for its content.
+    Files may have any size: the text of long ones is spread over tasks (see :mod:`herdbook.sources.json_arrays`), and only
+    a single element of them is held as one value; a file with one of more than 128 MB is rejected for its content.
     """
     allow_repeated_keys(spark)
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    short = F.col("_metadata.file_size") <= min(WHOLE, json_arrays.LONGEST)
     # A longer stretch without a comma is cut off, which shows in the size of what was read.
-    texts = spark.read.options(**{"lineSep": ",", "mapreduce.input.linerecordreader.line.maxlength": LONGEST}).text(folder)
+    texts = spark.read.options(**{"lineSep": ",", "mapreduce.input.linerecordreader.line.maxlength": json_arrays.LONGEST}).text(folder)
     # The listing also names empty files, which yield no rows.
     names = [(unquote(path.rsplit("/", 1)[-1]),) for path in texts.inputFiles()]
     listed = spark.createDataFrame(names, "batch_file string").withColumn("file", F.xxhash64("batch_file"))
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    elements, read = array_elements(texts.where(name_accepted(name)).select(
+    elements, read = json_arrays.array_elements(texts.where(name_accepted(name) & ~short).select(
         F.xxhash64(name).alias("file"), F.col("_metadata.file_block_start").alias("start"),
         F.col("_metadata.file_size").alias("file_size"), "value"))
-    node = json_element(F.col("text"))
-    rows = materialize(elements.withColumn("node", node).select(
-        "file", "root_pos", "last", F.when(F.col("node").isNotNull(), F.coalesce(F.to_json("node"), F.lit("null"))).alias("doc")),
-        "delivered")
+    in_parts = materialize(elements.withColumn("node", json_element(F.col("text"))).select(
+        "file", "root_pos", "last", F.when(F.col("node").isNotNull(), _element_text(F.col("node"))).alias("doc")), "delivered")
+    files = spark.read.option("wholetext", True).text(folder).where(name_accepted(name) & short)
+    whole = materialize(_whole_arrays(files.select(F.xxhash64(name).alias("file"), "value")), "delivered")
+    read = read.unionByName(whole.where("last").select("file", F.lit(True).alias("whole")))
+    rows = in_parts.unionByName(whole)
     counts = rows.groupBy("file").agg(
         F.count_if(F.col("root_pos") >= 0).alias("elements"), F.bool_or("last").alias("closed"),
         F.count_if((F.col("root_pos") >= 0) & F.col("doc").isNull()).alias("malformed"))
@@ -164,7 +186,7 @@ def read_batch_files(spark: SparkSession, folder: str) -> Delivery:
     files = materialize(listed.join(good, "file", "left").select(
         "file", "batch_file", reason.alias("reason"), F.coalesce("elements", F.lit(0)).cast("bigint").alias("elements")), "files")
     unknown = F.lit(None).cast("timestamp_ntz")
-    accepted = files.where("reason is null").select("file", "batch_file")
+    accepted = F.broadcast(files.where("reason is null").select("file", "batch_file"))
     documents = rows.where("root_pos >= 0").join(accepted, "file").select(
         "batch_file", "root_pos", unknown.alias("registered_at"), unknown.alias("received_at"), "doc")
     return Delivery(documents, files.drop("file"))
