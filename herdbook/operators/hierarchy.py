@@ -161,11 +161,11 @@ class DocumentScan:
         """Occurrences of accepted files.
 
         Every occurrence's file has an acceptance row, so this removes the rejected
-        files rather than keeping the accepted ones: the rejected set is small,
-        and adaptive execution broadcasts it from its measured size instead of
-        shuffling every occurrence by file name.
+        files rather than keeping the accepted ones. Their names are written first:
+        Spark then knows that they are few and broadcasts them, instead of shuffling
+        every occurrence by file name, which puts a large file in one task.
         """
-        rejected = self.acceptance().where(~F.col("file_accepted")).select("batch_file")
+        rejected = materialize(self.acceptance().where(~F.col("file_accepted")).select("batch_file"), "rejected")
         return self.occurrences.join(rejected, "batch_file", "left_anti")
 
 

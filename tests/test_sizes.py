@@ -79,3 +79,17 @@ def test_later_pruning_rounds_read_only_what_is_unsettled(spark, monkeypatch):
     kept = {(row.root_pos, row.visit_key) for row in hierarchy.prune_repeats(occ).collect()}
     assert len(kept) == 305 and (2, "E") in kept and (1, "E") not in kept
     assert len(read) > 1 and all(rows < 10 for rows in read[1:])
+
+
+def test_occurrences_are_not_shuffled_to_leave_out_rejected_files(spark):
+    """Elements made up for the test, in more files than may be broadcast, one of them rejected."""
+    docs = spark.createDataFrame([(f"{i * 7919 ** 4}.json{'' if i else '.bak'}", 0, f'{{"Rgd": "A{i}"}}') for i in range(2000)],
+                                 "batch_file string, root_pos int, doc string")
+    scan = hierarchy.scan_documents(docs)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "5000")
+    try:
+        accepted = scan.accepted_occurrences()
+        assert "BroadcastHashJoin" in accepted._jdf.queryExecution().executedPlan().toString()
+        assert accepted.count() == 1999
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
