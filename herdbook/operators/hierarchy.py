@@ -184,6 +184,17 @@ def _repeated_elements(docs: DataFrame) -> tuple[DataFrame, int]:
     return repeated, seen["rows"]
 
 
+def distinct_elements(docs: DataFrame) -> DataFrame:
+    """``docs`` without re-sent copies. Only elements that were sent more than once are shuffled."""
+    place = ["batch_file", "root_pos"]
+    repeated, sent = _repeated_elements(docs)
+    if sent > MOST_REPEATED:
+        return docs.dropDuplicates(place)
+    element, repeated = _element_hash() == F.col("element"), F.broadcast(repeated)
+    return docs.join(repeated, element, "left_anti").unionByName(
+        docs.join(repeated, element, "left_semi").dropDuplicates(place))
+
+
 def scan_documents(docs: DataFrame, carry: tuple[str, ...] = (), generations_per_pass: int = 4) -> DocumentScan:
     """Parse every document once into node occurrences and element classes.
 

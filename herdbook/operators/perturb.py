@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from herdbook.functions.dates import format_date_iso, parse_date, shift_year
 from herdbook.functions.sampling import unit_draw
+from herdbook.operators.hierarchy import distinct_elements
 from herdbook.sources.documents import MAP_OF_VARIANT, allow_repeated_keys, is_node, json_element
 
 DATE_KEY = "DataNascimento"
@@ -95,7 +96,7 @@ def inject_divergences(docs: DataFrame, seed: int = 0, date_rate: float = DATE_R
     non-ASCII text (its keys come out sorted).
     """
     allow_repeated_keys(docs.sparkSession)
-    deduped = docs.select("batch_file", "root_pos", "doc").dropDuplicates(["batch_file", "root_pos"])
+    deduped = distinct_elements(docs.select("batch_file", "root_pos", "doc"))
     node = json_element(F.col("doc"))
     elements = deduped.withColumn("node", node).withColumn("_object", is_node(F.col("node")))
     _, new_date, status = date_edit(F.col("node"), seed, date_rate)

@@ -93,3 +93,13 @@ def test_occurrences_are_not_shuffled_to_leave_out_rejected_files(spark):
         assert accepted.count() == 1999
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_documents_sent_once_are_not_shuffled_before_errors_are_planted(spark):
+    """Elements made up for the test; one was sent twice."""
+    docs = spark.createDataFrame([("a.json", i, "{}") for i in (0, 1, 1, 2)], "batch_file string, root_pos int, doc string")
+    distinct = hierarchy.distinct_elements(docs)
+    assert sorted(row["root_pos"] for row in distinct.collect()) == [0, 1, 2]
+    # Only what follows the semi-join is grouped, so the copies are dropped on that side alone.
+    plan = distinct._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("LeftAnti") < plan.index("Aggregate") < plan.index("LeftSemi")
