@@ -44,6 +44,14 @@ JSON_NULL_TEXT = "None"
 
 ORDER = ["batch_file", "root_pos", "path"]
 
+# Column that numbers the written occurrences, in the order in which they lie in their files.
+PLACE = "place"
+# Bits by which the numbers of one pass over the documents are apart from those of the next.
+PASS_BITS = 55
+
+# Most 64-bit words that are sent to every executor to mark the kept occurrences, one bit for each.
+MOST_WORDS = 4_000_000
+
 # Most re-sent elements whose hashes (8 bytes each) are sent to every executor.
 MOST_REPEATED = 1_000_000
 
@@ -113,6 +121,13 @@ def _unroll(anchors: DataFrame, rels: list[str], depth: int, carry: tuple[str, .
         path.alias("path"), F.length(path).alias("depth"), *NODE_FIELDS, "paiId", "maeId", "visit_key", "cont")
 
 
+def _stored_occurrences(rows: DataFrame, number: int = 0) -> tuple[DataFrame, int]:
+    """The occurrences that pass ``number`` found, written with their places, and how many have deeper ancestors."""
+    placed = rows.withColumn(PLACE, F.monotonically_increasing_id() + F.lit(number << PASS_BITS))
+    stored, metrics = materialize_observed(placed, "occurrences", deeper=F.count_if(F.col("cont").isNotNull()))
+    return stored, metrics["deeper"]
+
+
 def _deeper_passes(first: DataFrame, deeper: int, carry: tuple[str, ...], generations: int) -> list[DataFrame]:
     """Further passes for nodes below the first ``generations`` generations."""
     parts = []
@@ -122,9 +137,8 @@ def _deeper_passes(first: DataFrame, deeper: int, carry: tuple[str, ...], genera
             "batch_file", "root_pos", *carry, F.col("path").alias("prefix"),
             F.parse_json(F.col("cont")).alias("node"))
         rows = _unroll(anchors, _paths(1, generations), generations, carry)
-        chunk, metrics = materialize_observed(rows, "occurrences", deeper=F.count_if(F.col("cont").isNotNull()))
+        chunk, pending = _stored_occurrences(rows, len(parts) + 1)
         parts.append(chunk.drop("cont"))
-        pending = metrics["deeper"]
     return parts
 
 
@@ -133,7 +147,7 @@ def pedigree_flatten(roots: DataFrame, carry: tuple[str, ...] = (), generations_
 
     ``roots`` holds ``batch_file, root_pos, *carry, node`` (a Variant object).
     Rows are ``batch_file, root_pos, *carry, path, depth, Rgn, Rgd, Nome, Sexo,
-    DataNascimento, paiId, maeId, visit_key``. Re-sent copies of a root (equal
+    DataNascimento, paiId, maeId, visit_key, place``. Re-sent copies of a root (equal
     ``batch_file, root_pos``) count once. Parents that are absent, null, {} or
     not objects are skipped with no subtree. Any depth is reached: each pass
     unrolls ``generations_per_pass`` generations, and nodes at the last one
@@ -141,8 +155,8 @@ def pedigree_flatten(roots: DataFrame, carry: tuple[str, ...] = (), generations_
     """
     anchors = roots.select("batch_file", "root_pos", *carry, F.lit("").alias("prefix"), "node")
     rows = _unroll(anchors, _paths(0, generations_per_pass), generations_per_pass, carry).dropDuplicates(ORDER)
-    first, metrics = materialize_observed(rows, "occurrences", deeper=F.count_if(F.col("cont").isNotNull()))
-    parts = [first.drop("cont"), *_deeper_passes(first, metrics["deeper"], carry, generations_per_pass)]
+    first, deeper = _stored_occurrences(rows)
+    parts = [first.drop("cont"), *_deeper_passes(first, deeper, carry, generations_per_pass)]
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
@@ -217,10 +231,10 @@ def scan_documents(docs: DataFrame, carry: tuple[str, ...] = (), generations_per
         element, repeated = _element_hash() == F.col("element"), F.broadcast(repeated)
         rows = unrolled(source.join(repeated, element, "left_anti")).unionByName(
             unrolled(source.join(repeated, element, "left_semi")).dropDuplicates(ORDER))
-    first, metrics = materialize_observed(rows, "occurrences", deeper=F.count_if(F.col("cont").isNotNull()))
+    first, deeper = _stored_occurrences(rows)
     nodes = first.where(F.col("path").isNotNull())
     parts = [nodes.drop("cont", "status"),
-             *_deeper_passes(nodes, metrics["deeper"], carry, generations_per_pass)]
+             *_deeper_passes(nodes, deeper, carry, generations_per_pass)]
     elements = first.where(F.col("path").isNull()).select("batch_file", "root_pos", "status")
     return DocumentScan(reduce(lambda x, y: x.unionByName(y), parts), elements)
 
@@ -248,15 +262,15 @@ def first_occurrence(occ: DataFrame, per_file: bool = False) -> DataFrame:
             .select("visit_key", "first.batch_file", "first.root_pos", "first.path"))
 
 
-def _judge(unsettled: DataFrame, first: DataFrame) -> DataFrame:
+def _judge(unsettled: DataFrame, first: DataFrame, carry: tuple[str, ...]) -> DataFrame:
     """Find the occurrences that are certainly kept, and drop those that certainly are not.
 
     ``first`` holds the first unsettled occurrence of each key. Such an occurrence is kept (``wins``) if everything
     unsettled that encloses it in its document is the first of its key, too. What lies below a ``lost`` one is dropped.
     Subtrees are found by one sorted pass over each document: the paths below ``p`` are those between ``p`` and ``p2``.
     """
-    rows = unsettled.select(*ORDER, "visit_key", "lost", F.lit(False).alias("mark")).unionByName(
-        first.select(*ORDER, "visit_key", F.lit(False).alias("lost"), F.lit(True).alias("mark")))
+    rows = unsettled.select(*ORDER, "visit_key", *carry, "lost", F.lit(False).alias("mark")).unionByName(
+        first.select(*ORDER, "visit_key", F.lit(False).alias("lost"), F.lit(True).alias("mark")), allowMissingColumns=True)
     document = Window.partitionBy("batch_file", "root_pos").orderBy("path", F.desc("mark"))
 
     def below(condition: Column) -> Column:
@@ -268,10 +282,10 @@ def _judge(unsettled: DataFrame, first: DataFrame) -> DataFrame:
     placed = rows.withColumns({"is_first": marked, "encloses": encloses})
     judged = placed.withColumns({
         "wins": F.col("is_first") & ~below(~F.col("mark") & ~F.col("is_first")), "hidden": below(F.col("lost"))})
-    return judged.where(~F.col("mark") & ~F.col("hidden")).select(*ORDER, "visit_key", "lost", "encloses", "wins")
+    return judged.where(~F.col("mark") & ~F.col("hidden")).select(*ORDER, "visit_key", *carry, "lost", "encloses", "wins")
 
 
-def prune_repeats(occ: DataFrame, per_file: bool = False) -> DataFrame:
+def prune_repeats(occ: DataFrame, per_file: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """Occurrences kept by the first-visit rule with subtree pruning.
 
     An occurrence is kept when its enclosing occurrence is kept (or it is a
@@ -281,18 +295,18 @@ def prune_repeats(occ: DataFrame, per_file: bool = False) -> DataFrame:
     Works in rounds over what is still unsettled. Each round settles the keys whose first occurrence is certainly
     reached, drops their other occurrences with all that lies below them, and leaves the rest to the next round. The
     first unsettled occurrence of all is always settled, and most keys are in the first round, so later ones are small.
-    Returns ``batch_file, root_pos, path, visit_key``.
+    Returns ``batch_file, root_pos, path, visit_key`` and the ``carry`` columns of ``occ``.
     """
     group = ["visit_key"] + (["batch_file"] if per_file else [])
-    unsettled, left, kept = occ.select(*ORDER, "visit_key", F.lit(False).alias("lost")), 1, []
+    unsettled, left, kept = occ.select(*ORDER, "visit_key", *carry, F.lit(False).alias("lost")), 1, []
     while left:
-        judged = materialize(_judge(unsettled, first_occurrence(unsettled.where(~F.col("lost")), per_file)), "judged")
-        kept.append(judged.where("wins").select(*ORDER, "visit_key"))
+        judged = materialize(_judge(unsettled, first_occurrence(unsettled.where(~F.col("lost")), per_file), carry), "judged")
+        kept.append(judged.where("wins").select(*ORDER, "visit_key", *carry))
         settled = kept[-1].select(*group, F.lit(True).alias("settled"))
         rest = judged.where(~F.col("wins")).join(settled, group, "left").withColumn(
             "lost", F.col("lost") | F.col("settled").isNotNull())
         unsettled, seen = materialize_observed(
-            rest.select(*ORDER, "visit_key", "lost", "encloses"), "unsettled", keep=~F.col("lost") | F.col("encloses"),
+            rest.select(*ORDER, "visit_key", *carry, "lost", "encloses"), "unsettled", keep=~F.col("lost") | F.col("encloses"),
             left=F.count_if(~F.col("lost")))
         left = seen["left"]
     log.info("prune_repeats: settled after %d round(s)", len(kept))
@@ -306,7 +320,24 @@ def project_record(occ: DataFrame) -> DataFrame:
                       F.col("DataNascimento").alias("dataNascimento"), "paiId", "maeId")
 
 
+def kept_occurrences(occ: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows of ``occ`` whose ``place`` is in ``kept``.
+
+    Most occurrences are not kept, and with all their fields they are the largest table of an import. So they stay where
+    they are: one bit for each says whether it is kept. Only if even these bits are too many, the rows are shuffled.
+    """
+    word, bit = F.shiftright(PLACE, 6).alias("word"), (F.col(PLACE) % 64).cast("int")
+    bits = kept.groupBy(word).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("bits"))
+    marks, seen = materialize_observed(bits, "kept-places", words=F.count(F.lit(1)))
+    if seen["words"] > MOST_WORDS:
+        return occ.join(kept.select(PLACE), PLACE, "left_semi")
+    marked = occ.join(F.broadcast(marks), F.shiftright(PLACE, 6) == F.col("word"))
+    return marked.where(F.getbit("bits", bit) == 1).drop("word", "bits")
+
+
 def flat_animal_records(occ: DataFrame, kept: DataFrame | None = None) -> DataFrame:
-    """Flat rows of the occurrences that the traversal keeps (pruning applied)."""
-    kept = prune_repeats(occ) if kept is None else kept
-    return project_record(occ.join(kept.select(*ORDER), ORDER, "left_semi"))
+    """Flat rows of the occurrences that the traversal keeps (pruning applied).
+
+    ``kept`` is what :func:`prune_repeats` gave for ``occ`` with its ``place`` carried along.
+    """
+    return project_record(kept_occurrences(occ, prune_repeats(occ, carry=(PLACE,)) if kept is None else kept))

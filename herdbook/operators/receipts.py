@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from herdbook.functions.dates import parse_date
 from herdbook.functions.identifiers import resolve_identifier
 from herdbook.operators.cleaning import SENTINEL_ID, clean_records
-from herdbook.operators.hierarchy import ORDER, DocumentScan, flat_animal_records, prune_repeats
+from herdbook.operators.hierarchy import ORDER, PLACE, DocumentScan, flat_animal_records, prune_repeats
 from herdbook.operators.reconcile import divergence_rows, new_records
 from herdbook.session import materialize
 from herdbook.sources.documents import OBJECT
@@ -24,7 +24,7 @@ def element_outcomes(scan: DocumentScan, registry: DataFrame, manifest: DataFram
     the registry, or 'confirmed'. ``registry`` is the registry before the import.
     """
     occurrences = scan.accepted_occurrences()
-    kept = prune_repeats(occurrences)
+    kept = prune_repeats(occurrences, carry=(PLACE,))
     top = F.col("path") == ""
     staged = materialize(clean_records(flat_animal_records(occurrences, kept), ORDER, keep_order=True)
                          .where(top), "staged-elements")

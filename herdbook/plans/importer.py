@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from herdbook.operators.cleaning import clean_records, warn_dropped_dates
 from herdbook.operators import hierarchy
-from herdbook.operators.hierarchy import ORDER, flat_animal_records, prune_repeats
+from herdbook.operators.hierarchy import ORDER, PLACE, flat_animal_records, prune_repeats
 from herdbook.operators.reconcile import divergence_rows, new_records
 from herdbook.session import materialize, materialize_observed, new_run_id
 from herdbook.sources import schemas
@@ -36,7 +36,7 @@ def flat_records_from_documents(docs: DataFrame, per_file: bool = False,
                                 scan: hierarchy.DocumentScan | None = None) -> DataFrame:
     """Flat rows kept by the first-visit rule with subtree pruning, in ORDER columns."""
     occ = (scan or hierarchy.scan_documents(docs)).accepted_occurrences()
-    return flat_animal_records(occ, prune_repeats(occ, per_file=per_file))
+    return flat_animal_records(occ, prune_repeats(occ, per_file=per_file, carry=(PLACE,)))
 
 
 def stage_documents(docs: DataFrame, keep_order: bool = False,
@@ -145,5 +145,5 @@ def stage_documents_per_file(scan: hierarchy.DocumentScan, files: DataFrame) ->
     Rows carry ``batch_file``.
     """
     occ = scan.accepted_occurrences().join(files.select("batch_file"), "batch_file", "left_semi")
-    flat = flat_animal_records(occ, prune_repeats(occ, per_file=True))
+    flat = flat_animal_records(occ, prune_repeats(occ, per_file=True, carry=(PLACE,)))
     return clean_records(flat, ORDER, scope=("batch_file",))

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+from functools import reduce
 
 from herdbook.operators import hierarchy, name_matching, profiling
 from herdbook.plans import importer
@@ -103,3 +104,22 @@ def test_documents_sent_once_are_not_shuffled_before_errors_are_planted(spark):
     # Only what follows the semi-join is grouped, so the copies are dropped on that side alone.
     plan = distinct._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("LeftAnti") < plan.index("Aggregate") < plan.index("LeftSemi")
+
+
+def test_fields_of_kept_animals_are_read_without_shuffling_all(spark, monkeypatch):
+    """Animals made up for the test: each tree is deeper than one pass over the documents goes, and the last repeats the first."""
+    def line(name):
+        return {"Rgd": f"{name}0", "Pai": reduce(lambda father, i: {"Rgd": f"{name}{i}", "Pai": father}, range(9, 0, -1), {})}
+    docs = [("a.json", i, json.dumps(line(name))) for i, name in enumerate([*(f"N{k}-" for k in range(50)), "N0-"])]
+    occ = hierarchy.scan_documents(spark.createDataFrame(docs, "batch_file string, root_pos long, doc string")).occurrences
+    assert occ.count() == 510
+    expected = sorted(f"N{k}-{i}" for k in range(50) for i in range(10))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        flat = hierarchy.flat_animal_records(occ)
+        assert "Exchange hashpartitioning" not in flat._jdf.queryExecution().executedPlan().toString()
+        assert sorted(row["RGD"] for row in flat.collect()) == expected
+        monkeypatch.setattr(hierarchy, "MOST_WORDS", 0)
+        assert sorted(row["RGD"] for row in hierarchy.flat_animal_records(occ).collect()) == expected
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
